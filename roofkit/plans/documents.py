@@ -88,3 +88,26 @@ def landed_rejections(site_files: DataFrame) -> DataFrame:
     return (docs.select("path", "landed_at", reason.alias("reason"),
                         F.when(F.col("parsed"), F.col("version")).alias("version"))
             .where(F.col("reason").isNotNull()))
+
+
+# Reference SQL (DuckDB) used by the tests: accepted, distinct stored documents
+# and their buildings and planes, as common table expressions.
+ACCEPTED_DOCUMENTS_SQL = """
+docs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file) AS rn
+    FROM site_models WHERE version IN ('v1', 'v2', 'v3')) WHERE rn = 1),
+bld AS (
+  SELECT * FROM (
+    SELECT source_file, id, installationId, dateCreated, version, externalSiteModelSourceId,
+           unnest(siteModel.buildings) AS b,
+           generate_subscripts(siteModel.buildings, 1) - 1 AS building_pos
+    FROM docs) WHERE b IS NOT NULL),
+pln AS (
+  SELECT * FROM (
+    SELECT source_file, id, installationId, dateCreated, version, externalSiteModelSourceId,
+           building_pos, b.isPrimaryBuilding AS is_primary_building,
+           b.totalRoofArea AS total_roof_area,
+           unnest(b.mountingPlanes) AS p, generate_subscripts(b.mountingPlanes, 1) - 1 AS plane_pos
+    FROM bld) WHERE p IS NOT NULL)
+"""

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from roofkit.functions.clean import (AZIMUTH_RANGE, PITCH_RANGE, clamp, double_of,
                                      nullify_sentinels, to_double)
-from roofkit.plans.documents import DOCUMENT_COLUMNS, document_key
+from roofkit.plans.documents import ACCEPTED_DOCUMENTS_SQL, DOCUMENT_COLUMNS, document_key
 
 DOC_FIELDS = [src for src, _ in DOCUMENT_COLUMNS]
 
@@ -51,7 +51,7 @@ def plane_rows(docs: DataFrame) -> DataFrame:
     area_type = _leaf_type(docs, "buildings", "totalRoofArea")
     return (building_rows(docs)
             .select(key, *DOC_FIELDS, "building_pos",
-                    F.col("b.isPrimaryBuilding").cast("boolean").alias("is_primary_building"),
+                    F.col("b.isPrimaryBuilding").try_cast("boolean").alias("is_primary_building"),
                     double_of(F.col("b.totalRoofArea"), area_type).alias("total_roof_area"),
                     F.posexplode("b.mountingPlanes").alias("plane_pos", "p"))
             .where(F.col("p").isNotNull()))
@@ -291,3 +291,123 @@ def correct_angles(docs: DataFrame) -> DataFrame:
     rows = _pair_slots(planes, key)
     return rows.select(key, "building_pos", "plane_pos", "ring_kind", "ring_pos", "edge_pos",
                        "penetration_pos", "pen_edge_pos", "pitch_angle", "azimuth_angle")
+
+
+def _clean_sql(expr: str) -> str:
+    return f"CASE WHEN {expr} IN ('', 'None', 'none') THEN NULL ELSE {expr} END"
+
+
+def _number_sql(expr: str) -> str:
+    trimmed = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_matches({trimmed}, "
+            f"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+            f"THEN TRY_CAST({trimmed} AS DOUBLE) END")
+
+
+# Reference SQL (DuckDB): one row per plane, text cleaned.
+MOUNTING_PLANES_SQL = "WITH " + ACCEPTED_DOCUMENTS_SQL + f"""
+SELECT source_file, {_clean_sql('id')} AS site_id, {_clean_sql('installationId')} AS installation_id,
+       {_clean_sql('dateCreated')} AS date_created, {_clean_sql('version')} AS version,
+       {_clean_sql('externalSiteModelSourceId')} AS external_source_id,
+       is_primary_building,
+       CASE WHEN isnan(total_roof_area) THEN NULL ELSE total_roof_area END AS total_roof_area,
+       building_pos, plane_pos, {_clean_sql('p.id')} AS plane_id,
+       CASE WHEN isnan(p.area) THEN NULL ELSE p.area END AS area,
+       {_clean_sql('p.pitchAngle')} AS pitch_angle, {_clean_sql('p.azimuthAngle')} AS azimuth_angle,
+       {_clean_sql('p.roofMaterialType')} AS roof_material_type
+FROM pln
+"""
+
+_SLOTS_SQL = """
+ext AS (
+  SELECT * FROM (SELECT source_file, building_pos, plane_pos, 'exterior' AS ring_kind, 0 AS ring_pos,
+                        unnest(p.polygon.exteriorRing.edges) AS e,
+                        generate_subscripts(p.polygon.exteriorRing.edges, 1) - 1 AS edge_pos,
+                        NULL::VARCHAR AS winding_direction FROM pln) WHERE e IS NOT NULL),
+irings AS (
+  SELECT * FROM (SELECT source_file, building_pos, plane_pos, unnest(p.polygon.interiorRings) AS r,
+                        generate_subscripts(p.polygon.interiorRings, 1) - 1 AS ring_pos FROM pln)
+  WHERE r IS NOT NULL),
+intr AS (
+  SELECT * FROM (SELECT source_file, building_pos, plane_pos, 'interior' AS ring_kind, ring_pos,
+                        unnest(r.edges) AS e, generate_subscripts(r.edges, 1) - 1 AS edge_pos,
+                        r.windingDirection AS winding_direction FROM irings) WHERE e IS NOT NULL),
+ring_slots AS (
+  SELECT source_file, building_pos, plane_pos, ring_kind, ring_pos, edge_pos, e.id AS edge_id,
+         winding_direction FROM ext
+  UNION ALL
+  SELECT source_file, building_pos, plane_pos, ring_kind, ring_pos, edge_pos, e.id AS edge_id,
+         winding_direction FROM intr),
+pens AS (
+  SELECT * FROM (SELECT source_file, building_pos, plane_pos, unnest(p.penetrations) AS pe,
+                        generate_subscripts(p.penetrations, 1) - 1 AS penetration_pos FROM pln)
+  WHERE pe IS NOT NULL),
+pen_slots AS (
+  SELECT source_file, building_pos, plane_pos, penetration_pos, pe.id AS penetration_id,
+         pe.obstructionId AS obstruction_id, pen_edge_pos, e.id AS pen_edge_id
+  FROM (SELECT *, unnest(pe.ring.edges) AS e, generate_subscripts(pe.ring.edges, 1) - 1 AS pen_edge_pos
+        FROM pens) WHERE e IS NOT NULL),
+mpt AS (
+  SELECT pln.source_file, {site_id} AS site_id, pln.building_pos, pln.plane_pos,
+         {plane_id} AS plane_id, is_primary_building,
+         CASE WHEN isnan(total_roof_area) THEN NULL ELSE total_roof_area END AS total_roof_area,
+         {material} AS roof_material_type,
+         CASE WHEN isnan(p.area) THEN NULL ELSE p.area END AS area,
+         {pitch} AS pitch_angle, {azimuth} AS azimuth_angle,
+         rs.ring_kind, rs.ring_pos, rs.edge_pos, rs.edge_id, rs.winding_direction,
+         ps.penetration_pos, ps.penetration_id, ps.obstruction_id, ps.pen_edge_pos, ps.pen_edge_id
+  FROM pln
+  LEFT JOIN ring_slots rs USING (source_file, building_pos, plane_pos)
+  LEFT JOIN pen_slots ps USING (source_file, building_pos, plane_pos))
+""".format(site_id=_clean_sql("id"), plane_id=_clean_sql("p.id"),
+           material=_clean_sql("p.roofMaterialType"), pitch=_clean_sql("p.pitchAngle"),
+           azimuth=_clean_sql("p.azimuthAngle"))
+
+_DOCS_SQL = ACCEPTED_DOCUMENTS_SQL
+
+# Reference SQL (DuckDB): the mounting-plane table as joins of slot tables.
+MOUNTING_PLANE_TABLE_SQL = "WITH " + _DOCS_SQL + "," + _SLOTS_SQL + "SELECT * FROM mpt"
+
+# Reference SQL (DuckDB): corrected angles per mounting-plane table row.
+CORRECT_ANGLES_SQL = "WITH " + _DOCS_SQL + "," + _SLOTS_SQL + f"""
+SELECT source_file, building_pos, plane_pos, ring_kind, ring_pos, edge_pos, penetration_pos,
+       pen_edge_pos,
+       CASE WHEN {_number_sql('pitch_angle')} > 45 THEN 45.0
+            WHEN {_number_sql('pitch_angle')} < 30 THEN 30.0
+            ELSE {_number_sql('pitch_angle')} END AS pitch_angle,
+       CASE WHEN {_number_sql('azimuth_angle')} > 270 THEN 270.0
+            WHEN {_number_sql('azimuth_angle')} < 90 THEN 90.0
+            ELSE {_number_sql('azimuth_angle')} END AS azimuth_angle
+FROM mpt
+"""
+
+# Reference SQL (DuckDB): per-plane edge counts and table rows.
+PLANE_EDGE_COUNTS_SQL = "WITH " + _DOCS_SQL + "," + _SLOTS_SQL + f"""
+SELECT pln.source_file, pln.building_pos, pln.plane_pos, {_clean_sql('p.id')} AS plane_id,
+       (SELECT count(*) FROM ext WHERE ext.source_file = pln.source_file
+          AND ext.building_pos = pln.building_pos AND ext.plane_pos = pln.plane_pos)::INT AS exterior_edges,
+       (SELECT count(*) FROM intr WHERE intr.source_file = pln.source_file
+          AND intr.building_pos = pln.building_pos AND intr.plane_pos = pln.plane_pos)::INT AS interior_edges,
+       (SELECT count(*) FROM pen_slots s WHERE s.source_file = pln.source_file
+          AND s.building_pos = pln.building_pos AND s.plane_pos = pln.plane_pos)::INT AS penetration_edges,
+       (SELECT count(*) FROM mpt WHERE mpt.source_file = pln.source_file
+          AND mpt.building_pos = pln.building_pos AND mpt.plane_pos = pln.plane_pos)::BIGINT AS table_rows
+FROM pln
+"""
+
+# Reference SQL (DuckDB): edges of each plane outline.
+PLANE_EXTERIOR_EDGES_SQL = "WITH " + _DOCS_SQL + "," + _SLOTS_SQL + f"""
+SELECT ext.source_file, {_clean_sql('pln.id')} AS site_id, ext.building_pos, ext.plane_pos,
+       {_clean_sql('pln.p.id')} AS plane_id, edge_pos, e.id AS edge_id,
+       e.start.x AS start_x, e.start.y AS start_y, e.start.z AS start_z,
+       e."end".x AS end_x, e."end".y AS end_y, e."end".z AS end_z
+FROM ext JOIN pln USING (source_file, building_pos, plane_pos)
+"""
+
+# Reference SQL (DuckDB): edges of each penetration ring.
+PENETRATION_EDGES_SQL = "WITH " + _DOCS_SQL + "," + _SLOTS_SQL + f"""
+SELECT s.source_file, {_clean_sql('pln.id')} AS site_id, s.building_pos, s.plane_pos,
+       {_clean_sql('pln.p.id')} AS plane_id, penetration_pos, penetration_id, obstruction_id,
+       pen_edge_pos, pen_edge_id AS edge_id
+FROM pen_slots s JOIN pln USING (source_file, building_pos, plane_pos)
+"""

@@ -22,6 +22,7 @@ def build_session(master: str | None = None, app_name: str = "roofkit",
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -59,3 +60,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A fixed folder under the shared checkpoint root where a job's outputs live.
+
+    Re-running the job replaces what it wrote there before.
+    """
+    return f"{checkpoint_root(spark)}/outputs/{name}"
