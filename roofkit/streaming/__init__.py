@@ -1,0 +1 @@
+"""Continuous ingestion of landed site-model files with Structured Streaming."""
