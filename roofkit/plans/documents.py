@@ -37,7 +37,7 @@ def accepted_documents(site_models: DataFrame) -> DataFrame:
     The version filter runs first, so it is pushed into the parquet scan and
     copies of rejected documents are never counted or shuffled.
     """
-    return stored_documents(site_models.where(is_supported_version("version")))
+    return stored_documents(site_models.where(F.col("version").isin(*SUPPORTED_VERSIONS)))
 
 
 def rejected_documents(site_models: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ from roofkit.plans import planes as P
 from roofkit.plans import relational as R
 from roofkit.plans import reports as Q
 from roofkit.plans import stats as S
-from roofkit.sources.tables import SITE_MODELS, read_table
+from roofkit.sources.tables import SITE_MODELS, read_site_models, read_table
 
 
-def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.accepted_documents(read_table(spark, data_dir, SITE_MODELS))
+def _accepted(spark: SparkSession, data_dir: str, geometry: bool = True) -> DataFrame:
+    """Accepted distinct documents; ``geometry=False`` skips reading edge end points."""
+    return D.accepted_documents(read_site_models(spark, data_dir, geometry=geometry))
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +33,16 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mounting_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per mounting plane of each accepted document."""
-    return P.mounting_planes(_accepted(spark, data_dir))
+    return P.mounting_planes(_accepted(spark, data_dir, geometry=False))
 
 
 def mounting_plane_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ring-edge x penetration-edge rows per plane (the main output)."""
-    return P.mounting_plane_table(_accepted(spark, data_dir))
+    return P.mounting_plane_table(_accepted(spark, data_dir, geometry=False))
 
 
 def penetration_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.penetration_edges(_accepted(spark, data_dir))
+    return P.penetration_edges(_accepted(spark, data_dir, geometry=False))
 
 
 def plane_exterior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +50,15 @@ def plane_exterior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plane_interior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.plane_interior_edges(_accepted(spark, data_dir))
+    return P.plane_interior_edges(_accepted(spark, data_dir, geometry=False))
 
 
 def plane_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.plane_edge_counts(_accepted(spark, data_dir))
+    return P.plane_edge_counts(_accepted(spark, data_dir, geometry=False))
 
 
 def correct_angles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.correct_angles(_accepted(spark, data_dir))
+    return P.correct_angles(_accepted(spark, data_dir, geometry=False))
 
 
 def building_polygon_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +66,11 @@ def building_polygon_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def building_interior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.building_interior_edges(_accepted(spark, data_dir))
+    return B.building_interior_edges(_accepted(spark, data_dir, geometry=False))
 
 
 def building_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.building_entities(_accepted(spark, data_dir))
+    return B.building_entities(_accepted(spark, data_dir, geometry=False))
 
 
 def obstruction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,48 +90,48 @@ def obstruction_table_keep_edgeless(spark: SparkSession, data_dir: str) -> DataF
 
 
 def has_obstruction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.has_obstruction(_accepted(spark, data_dir))
+    return O.has_obstruction(_accepted(spark, data_dir, geometry=False))
 
 
 def obstruction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.obstruction_profile(O.obstruction_rows(_accepted(spark, data_dir)))
+    return O.obstruction_profile(O.obstruction_rows(_accepted(spark, data_dir, geometry=False)))
 
 
 def roof_material_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area statistics per material and site, planes weighted by table rows."""
-    return S.roof_material_stats(_accepted(spark, data_dir), grain="edge")
+    return S.roof_material_stats(_accepted(spark, data_dir, geometry=False), grain="edge")
 
 
 def roof_material_stats_by_plane(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.roof_material_stats(_accepted(spark, data_dir), grain="plane")
+    return S.roof_material_stats(_accepted(spark, data_dir, geometry=False), grain="plane")
 
 
 def approx_roof_material_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.approx_roof_material_quantiles(_accepted(spark, data_dir))
+    return S.approx_roof_material_quantiles(_accepted(spark, data_dir, geometry=False))
 
 
 def site_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.site_entities(_accepted(spark, data_dir))
+    return R.site_entities(_accepted(spark, data_dir, geometry=False))
 
 
 def penetration_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.penetration_entities(_accepted(spark, data_dir))
+    return R.penetration_entities(_accepted(spark, data_dir, geometry=False))
 
 
 def penetration_obstruction_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.penetration_obstruction_join(_accepted(spark, data_dir))
+    return R.penetration_obstruction_join(_accepted(spark, data_dir, geometry=False))
 
 
 def orphan_obstruction_refs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.orphan_obstruction_refs(_accepted(spark, data_dir))
+    return R.orphan_obstruction_refs(_accepted(spark, data_dir, geometry=False))
 
 
 def duplicate_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.duplicate_entity_ids(_accepted(spark, data_dir))
+    return R.duplicate_entity_ids(_accepted(spark, data_dir, geometry=False))
 
 
 def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.site_summary(_accepted(spark, data_dir))
+    return R.site_summary(_accepted(spark, data_dir, geometry=False))
 
 
 def relational_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,15 +148,15 @@ def version_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_site_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.repeated_site_ids(_accepted(spark, data_dir))
+    return Q.repeated_site_ids(_accepted(spark, data_dir, geometry=False))
 
 
 def sentinel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.sentinel_counts(_accepted(spark, data_dir))
+    return Q.sentinel_counts(_accepted(spark, data_dir, geometry=False))
 
 
 def angle_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.angle_range_report(_accepted(spark, data_dir))
+    return Q.angle_range_report(_accepted(spark, data_dir, geometry=False))
 
 
 def mounting_plane_path_export(spark: SparkSession, data_dir: str) -> DataFrame:
