@@ -231,3 +231,139 @@ def integrity_summary(roof_planes: DataFrame, roof_edges: DataFrame,
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the export tables, used by the tests as a second,
+# independent statement of each job's result.
+
+def _describe_sql(source: str) -> str:
+    stats = []
+    for m in ("total_roof_area", "area"):
+        stats += [f"count({m}) AS {m}_count", f"avg({m}) AS {m}_mean",
+                  f"stddev_samp({m}) AS {m}_std", f"min({m}) AS {m}_min",
+                  f"quantile_cont({m}, 0.25) AS {m}_p25", f"quantile_cont({m}, 0.5) AS {m}_p50",
+                  f"quantile_cont({m}, 0.75) AS {m}_p75", f"max({m}) AS {m}_max"]
+    return (f"SELECT roof_material_type, site_id, {', '.join(stats)} FROM {source} "
+            "WHERE roof_material_type IS NOT NULL GROUP BY roof_material_type, site_id")
+
+
+_LATEST_CTE = """lp AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY plane_key ORDER BY exported_at DESC) AS rn
+    FROM roof_planes) WHERE rn = 1)"""
+
+_TABLE_CTE = _LATEST_CTE + """,
+de AS (SELECT DISTINCT * FROM roof_edges),
+fmpt AS (
+  SELECT lp.plane_key, lp.site_id, lp.plane_id,
+         CASE WHEN lp.roof_material_type IN ('', 'None', 'none') THEN NULL
+              ELSE lp.roof_material_type END AS roof_material_type,
+         lp.area, lp.total_roof_area, r.ring_kind, r.ring_pos, r.edge_pos, r.edge_id,
+         p.ring_pos AS pen_ring_pos, p.edge_pos AS pen_edge_pos, p.penetration_id,
+         p.obstruction_id, p.edge_id AS pen_edge_id
+  FROM lp
+  LEFT JOIN (SELECT * FROM de WHERE ring_kind IN ('exterior', 'interior')) r USING (plane_key)
+  LEFT JOIN (SELECT * FROM de WHERE ring_kind = 'penetration') p USING (plane_key))"""
+
+_RINGS_CTE = """rings AS (
+  SELECT plane_key, ring_pos, arg_min_null(site_id, edge_pos) AS site_id,
+         arg_min_null(penetration_id, edge_pos) AS penetration_id,
+         arg_min_null(obstruction_id, edge_pos) AS obstruction_id
+  FROM roof_edges WHERE ring_kind = 'penetration' GROUP BY plane_key, ring_pos)"""
+
+_NUMBER = ("CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
+           "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+           "THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END")
+
+FLAT_LATEST_PLANES_SQL = f"WITH {_LATEST_CTE} SELECT * FROM lp"
+
+FLAT_DISTINCT_EDGES_SQL = "SELECT DISTINCT * FROM roof_edges"
+
+FLAT_ORPHAN_EDGES_SQL = """
+SELECT plane_key, min(site_id) AS site_id, count(*) AS edges
+FROM (SELECT DISTINCT plane_key, ring_kind, ring_pos, edge_pos, site_id FROM roof_edges)
+WHERE plane_key NOT IN (SELECT plane_key FROM roof_planes)
+GROUP BY plane_key"""
+
+FLAT_PLANE_RING_EDGES_SQL = f"""WITH {_LATEST_CTE}
+SELECT lp.plane_key, lp.site_id, lp.plane_id, r.ring_kind, r.ring_pos, r.edge_pos, r.edge_id,
+       r.winding_direction
+FROM lp LEFT JOIN (SELECT DISTINCT * FROM roof_edges WHERE ring_kind IN ('exterior', 'interior')) r
+USING (plane_key)"""
+
+FLAT_MOUNTING_PLANE_TABLE_SQL = f"WITH {_TABLE_CTE} SELECT * FROM fmpt"
+
+FLAT_MATERIAL_STATS_SQL = f"WITH {_TABLE_CTE} {_describe_sql('fmpt')}"
+
+FLAT_MATERIAL_STATS_BY_PLANE_SQL = f"""WITH {_LATEST_CTE},
+cl AS (SELECT site_id, area, total_roof_area,
+              CASE WHEN roof_material_type IN ('', 'None', 'none') THEN NULL
+                   ELSE roof_material_type END AS roof_material_type FROM lp)
+{_describe_sql('cl')}"""
+
+FLAT_CORRECT_ANGLES_SQL = f"""WITH {_LATEST_CTE},
+n AS (SELECT plane_key, {_NUMBER.format(c='pitch_angle')} AS p,
+             {_NUMBER.format(c='azimuth_angle')} AS a FROM lp)
+SELECT plane_key,
+       CASE WHEN p > 45 THEN 45.0 WHEN p < 30 THEN 30.0 ELSE p END AS pitch_angle,
+       CASE WHEN a > 270 THEN 270.0 WHEN a < 90 THEN 90.0 ELSE a END AS azimuth_angle
+FROM n"""
+
+FLAT_PENETRATION_OBSTRUCTIONS_SQL = f"""WITH {_RINGS_CTE}
+SELECT r.plane_key, r.ring_pos, r.site_id, r.penetration_id, r.obstruction_id,
+       o.obstruction_key, o.shape_type, o.feature_name, o.radius
+FROM rings r LEFT JOIN roof_obstructions o
+  ON o.site_id = r.site_id AND o.obstruction_id = r.obstruction_id"""
+
+FLAT_PLANE_EDGE_COUNTS_SQL = f"""WITH {_LATEST_CTE},
+c AS (SELECT plane_key,
+             count(*) FILTER (WHERE ring_kind = 'exterior') AS e,
+             count(*) FILTER (WHERE ring_kind = 'interior') AS i,
+             count(*) FILTER (WHERE ring_kind = 'penetration') AS p
+      FROM (SELECT DISTINCT plane_key, ring_kind, ring_pos, edge_pos FROM roof_edges)
+      GROUP BY plane_key)
+SELECT lp.plane_key, lp.site_id, coalesce(e, 0) AS exterior_edges,
+       coalesce(i, 0) AS interior_edges, coalesce(p, 0) AS penetration_edges,
+       greatest(1, coalesce(e, 0) + coalesce(i, 0)) * greatest(1, coalesce(p, 0)) AS table_rows
+FROM lp LEFT JOIN c USING (plane_key)"""
+
+FLAT_HAS_OBSTRUCTION_SQL = """
+SELECT obstruction_key, site_id, obstruction_id, radius,
+       coalesce(radius > 0 AND NOT isnan(radius), false) AS has_obstruction
+FROM roof_obstructions"""
+
+FLAT_OBSTRUCTION_PROFILE_SQL = """
+WITH c AS (SELECT CASE WHEN shape_type IN ('', 'None', 'none') THEN NULL ELSE shape_type END AS shape_type,
+                  CASE WHEN feature_name IN ('', 'None', 'none') THEN NULL ELSE feature_name END
+                    AS feature_name, radius FROM roof_obstructions)
+SELECT shape_type, feature_name, count(*) AS obstructions,
+       count(*) FILTER (WHERE radius = 0) AS zero_radius, min(radius) AS radius_min,
+       max(radius) AS radius_max
+FROM c GROUP BY shape_type, feature_name"""
+
+FLAT_INTEGRITY_SUMMARY_SQL = f"""WITH {_RINGS_CTE},
+slots AS (SELECT DISTINCT plane_key, ring_kind, ring_pos, edge_pos FROM roof_edges)
+SELECT 'plane_rows_repeated' AS "check",
+       (SELECT count(*) FROM roof_planes) - (SELECT count(*) FROM (SELECT DISTINCT * FROM roof_planes))
+         AS violations
+UNION ALL SELECT 'planes_reexported', (SELECT count(*) FROM (SELECT plane_key FROM roof_planes
+         GROUP BY plane_key HAVING count(DISTINCT exported_at) > 1))
+UNION ALL SELECT 'edge_rows_repeated', (SELECT count(*) FROM roof_edges) - (SELECT count(*) FROM slots)
+UNION ALL SELECT 'orphan_edge_slots', (SELECT count(*) FROM slots
+         WHERE plane_key NOT IN (SELECT plane_key FROM roof_planes))
+UNION ALL SELECT 'planes_without_edges', (SELECT count(DISTINCT plane_key) FROM roof_planes
+         WHERE plane_key NOT IN (SELECT plane_key FROM roof_edges))
+UNION ALL SELECT 'null_obstruction_refs', (SELECT count(*) FROM rings WHERE obstruction_id IS NULL)
+UNION ALL SELECT 'orphan_penetration_rings', (SELECT count(*) FROM rings r WHERE obstruction_id IS NOT NULL
+         AND NOT EXISTS (SELECT 1 FROM roof_obstructions o
+                         WHERE o.site_id = r.site_id AND o.obstruction_id = r.obstruction_id))
+UNION ALL SELECT 'duplicate_obstruction_ids', (SELECT count(*) FROM (SELECT site_id, obstruction_id
+         FROM roof_obstructions GROUP BY site_id, obstruction_id HAVING count(*) > 1))"""
+
+CSV_ROUND_TRIP_SQL = """
+SELECT plane_key, nullif(site_id, '') AS site_id, building_pos, is_primary_building,
+       total_roof_area, nullif(plane_id, '') AS plane_id, area,
+       nullif(pitch_angle, '') AS pitch_angle, nullif(azimuth_angle, '') AS azimuth_angle,
+       nullif(roof_material_type, '') AS roof_material_type, exported_at
+FROM roof_planes"""
