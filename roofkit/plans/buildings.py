@@ -51,3 +51,38 @@ def building_entities(docs: DataFrame) -> DataFrame:
         element_count(F.col("b.mountingPlanes")).alias("planes"),
         element_count(F.col("b.polygon.exteriorRing.edges")).alias("exterior_edges"),
         element_count(F.col("b.polygon.interiorRings")).alias("interior_rings"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored documents, used by the tests.
+
+def _with_docs(body: str) -> str:
+    from roofkit.plans.documents import ACCEPTED_DOCUMENTS_SQL
+    return "WITH " + ACCEPTED_DOCUMENTS_SQL + body
+
+
+BUILDING_POLYGON_EDGES_SQL = _with_docs("""
+SELECT source_file, id AS site_id, installationId AS installation_id, building_pos, edge_pos,
+       e.id AS edge_id, e.start.x AS start_x, e.start.y AS start_y, e.start.z AS start_z,
+       e."end".x AS end_x, e."end".y AS end_y, e."end".z AS end_z
+FROM (SELECT source_file, id, installationId, building_pos,
+             unnest(b.polygon.exteriorRing.edges) AS e,
+             generate_subscripts(b.polygon.exteriorRing.edges, 1) - 1 AS edge_pos FROM bld)
+WHERE e IS NOT NULL""")
+
+BUILDING_INTERIOR_EDGES_SQL = _with_docs(""",
+rings AS (SELECT * FROM (SELECT source_file, id, building_pos, unnest(b.polygon.interiorRings) AS r,
+                                generate_subscripts(b.polygon.interiorRings, 1) - 1 AS ring_pos
+                         FROM bld) WHERE r IS NOT NULL)
+SELECT source_file, id AS site_id, building_pos, ring_pos, r.windingDirection AS winding_direction,
+       edge_pos, e.id AS edge_id
+FROM (SELECT *, unnest(r.edges) AS e, generate_subscripts(r.edges, 1) - 1 AS edge_pos FROM rings)
+WHERE e IS NOT NULL""")
+
+BUILDING_ENTITIES_SQL = _with_docs("""
+SELECT source_file, id AS site_id, building_pos, b.isPrimaryBuilding AS is_primary_building,
+       CASE WHEN isnan(b.totalRoofArea) THEN NULL ELSE b.totalRoofArea END AS total_roof_area,
+       coalesce(len(b.mountingPlanes), 0)::INT AS planes,
+       coalesce(len(b.polygon.exteriorRing.edges), 0)::INT AS exterior_edges,
+       coalesce(len(b.polygon.interiorRings), 0)::INT AS interior_rings
+FROM bld""")

@@ -114,7 +114,8 @@ def roof_material_stats_from_documents(docs: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- schema drift
 
-_NO_PATHS = F.array().cast("array<string>")
+def _no_paths() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _contains_struct(dt: T.DataType) -> bool:
@@ -130,17 +131,17 @@ def _unknown_in(raw: Column, dt: T.DataType, prefix: str) -> Column:
     if isinstance(dt, T.StructType):
         obj = F.from_json(raw, "map<string,string>")
         known = [f.name for f in dt.fields]
-        keys = F.coalesce(F.map_keys(obj), _NO_PATHS)
+        keys = F.coalesce(F.map_keys(obj), _no_paths())
         parts = [F.transform(F.filter(keys, lambda k: ~k.isin(*known)),
                              lambda k: F.concat(F.lit(prefix), k))]
         for f in dt.fields:
             if _contains_struct(f.dataType):
                 parts.append(_unknown_in(obj[f.name], f.dataType, f"{prefix}{f.name}."))
-        return F.concat(*[F.coalesce(p, _NO_PATHS) for p in parts])
+        return F.concat(*[F.coalesce(p, _no_paths()) for p in parts])
     if isinstance(dt, T.ArrayType):
-        items = F.coalesce(F.from_json(raw, "array<string>"), _NO_PATHS)
+        items = F.coalesce(F.from_json(raw, "array<string>"), _no_paths())
         return F.flatten(F.transform(items, lambda e: _unknown_in(e, dt.elementType, prefix)))
-    return _NO_PATHS
+    return _no_paths()
 
 
 def unknown_field_paths(body: Column, schema: T.StructType = STORED_DOCUMENT) -> Column:

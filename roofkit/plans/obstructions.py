@@ -106,3 +106,68 @@ def obstruction_profile(obstructions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("obstructions"),
         F.count(F.when(F.col("radius") == 0, F.lit(1))).alias("zero_radius"),
         F.min("radius").alias("radius_min"), F.max("radius").alias("radius_max"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored documents, used by the tests.
+
+def _c(expr: str) -> str:
+    return f"CASE WHEN {expr} IN ('', 'None', 'none') THEN NULL ELSE {expr} END"
+
+
+_OBSTRUCTIONS_CTE = """,
+obs AS (
+  SELECT * FROM (
+    SELECT source_file, id, installationId, dateCreated, version, externalSiteModelSourceId,
+           unnest(siteModel.obstructions) AS o,
+           generate_subscripts(siteModel.obstructions, 1) - 1 AS obstruction_pos
+    FROM docs) WHERE o IS NOT NULL),
+oedges AS (
+  SELECT * FROM (
+    SELECT source_file, obstruction_pos, unnest(o.ring.edges) AS e,
+           generate_subscripts(o.ring.edges, 1) - 1 AS edge_pos FROM obs) WHERE e IS NOT NULL)
+"""
+
+
+def _docs_sql() -> str:
+    from roofkit.plans.documents import ACCEPTED_DOCUMENTS_SQL
+    return "WITH " + ACCEPTED_DOCUMENTS_SQL + _OBSTRUCTIONS_CTE
+
+
+_OBS_COLUMNS = (f"obs.source_file, {_c('id')} AS site_id, {_c('installationId')} AS installation_id, "
+                f"{_c('dateCreated')} AS date_created, {_c('version')} AS version, "
+                f"{_c('externalSiteModelSourceId')} AS external_source_id, obs.obstruction_pos, "
+                f"{_c('o.id')} AS obstruction_id, {_c('o.shapeType')} AS shape_type, "
+                f"{_c('o.featureName')} AS feature_name, "
+                "CASE WHEN isnan(o.radius) THEN NULL ELSE o.radius END AS radius, "
+                "o.center.x AS center_x, o.center.y AS center_y, o.center.z AS center_z")
+
+OBSTRUCTION_ROWS_SQL = _docs_sql() + f"""
+SELECT {_OBS_COLUMNS}, coalesce(len(o.ring.edges), 0)::INT AS edge_count FROM obs"""
+
+OBSTRUCTION_EDGES_SQL = _docs_sql() + f"""
+SELECT obs.source_file, {_c('id')} AS site_id, obs.obstruction_pos, {_c('o.id')} AS obstruction_id,
+       oedges.edge_pos, e.id AS edge_id, e.start.x AS start_x, e.start.y AS start_y,
+       e.start.z AS start_z, e."end".x AS end_x, e."end".y AS end_y, e."end".z AS end_z
+FROM obs JOIN oedges USING (source_file, obstruction_pos)"""
+
+OBSTRUCTION_TABLE_KEEP_EDGELESS_SQL = _docs_sql() + f"""
+SELECT {_OBS_COLUMNS}, oedges.edge_pos, oedges.e.id AS edge_id
+FROM obs LEFT JOIN oedges USING (source_file, obstruction_pos)"""
+
+OBSTRUCTION_TABLE_SQL = OBSTRUCTION_TABLE_KEEP_EDGELESS_SQL + """
+WHERE obs.source_file IN (SELECT source_file FROM oedges)"""
+
+HAS_OBSTRUCTION_SQL = _docs_sql() + f"""
+SELECT source_file, obstruction_pos, {_c('o.id')} AS obstruction_id,
+       CASE WHEN isnan(o.radius) THEN NULL ELSE o.radius END AS radius,
+       coalesce(o.radius > 0 AND NOT isnan(o.radius), false) AS has_obstruction
+FROM obs"""
+
+OBSTRUCTION_PROFILE_SQL = _docs_sql() + f""",
+r AS (SELECT {_c('o.shapeType')} AS shape_type, {_c('o.featureName')} AS feature_name,
+             CASE WHEN isnan(o.radius) THEN NULL ELSE o.radius END AS radius FROM obs)
+SELECT shape_type, feature_name, count(*) AS obstructions,
+       count(*) FILTER (WHERE radius = 0) AS zero_radius, min(radius) AS radius_min,
+       max(radius) AS radius_max
+FROM r GROUP BY shape_type, feature_name"""

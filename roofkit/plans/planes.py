@@ -411,3 +411,10 @@ SELECT s.source_file, {_clean_sql('pln.id')} AS site_id, s.building_pos, s.plane
        pen_edge_pos, pen_edge_id AS edge_id
 FROM pen_slots s JOIN pln USING (source_file, building_pos, plane_pos)
 """
+
+# Reference SQL (DuckDB): edges of each hole in a plane.
+PLANE_INTERIOR_EDGES_SQL = "WITH " + _DOCS_SQL + "," + _SLOTS_SQL + f"""
+SELECT intr.source_file, {_clean_sql('pln.id')} AS site_id, intr.building_pos, intr.plane_pos,
+       {_clean_sql('pln.p.id')} AS plane_id, ring_pos, winding_direction, edge_pos, e.id AS edge_id
+FROM intr JOIN pln USING (source_file, building_pos, plane_pos)
+"""

@@ -209,3 +209,57 @@ def relational_model(docs: DataFrame, output_dir: str | None = None) -> DataFram
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored documents, used by the tests.
+
+def _sql(body: str) -> str:
+    from roofkit.plans.documents import ACCEPTED_DOCUMENTS_SQL
+    return "WITH " + ACCEPTED_DOCUMENTS_SQL + """,
+pens AS (SELECT * FROM (SELECT source_file, id, building_pos, plane_pos, unnest(p.penetrations) AS pe,
+                               generate_subscripts(p.penetrations, 1) - 1 AS penetration_pos FROM pln)
+         WHERE pe IS NOT NULL),
+obs AS (SELECT * FROM (SELECT source_file, unnest(siteModel.obstructions) AS o,
+                              generate_subscripts(siteModel.obstructions, 1) - 1 AS obstruction_pos
+                       FROM docs) WHERE o IS NOT NULL)
+""" + body
+
+
+def _c(expr: str) -> str:
+    return f"CASE WHEN {expr} IN ('', 'None', 'none') THEN NULL ELSE {expr} END"
+
+
+SITE_ENTITIES_SQL = _sql(f"""
+SELECT source_file, {_c('id')} AS site_id, {_c('installationId')} AS installation_id,
+       {_c('dateCreated')} AS date_created, {_c('version')} AS version,
+       {_c('externalSiteModelSourceId')} AS external_source_id,
+       coalesce(len(siteModel.buildings), 0)::INT AS buildings,
+       coalesce(len(siteModel.obstructions), 0)::INT AS obstructions, landed_at
+FROM docs""")
+
+PENETRATION_ENTITIES_SQL = _sql("""
+SELECT source_file, id AS site_id, building_pos, plane_pos, penetration_pos, pe.id AS penetration_id,
+       pe.obstructionId AS obstruction_id, coalesce(len(pe.ring.edges), 0)::INT AS edges
+FROM pens""")
+
+PENETRATION_OBSTRUCTION_JOIN_SQL = _sql("""
+SELECT pens.source_file, building_pos, plane_pos, penetration_pos, pe.id AS penetration_id,
+       pe.obstructionId AS obstruction_id, obs.obstruction_pos, o.shapeType AS shape_type,
+       o.featureName AS feature_name, CASE WHEN isnan(o.radius) THEN NULL ELSE o.radius END AS radius
+FROM pens LEFT JOIN obs ON obs.source_file = pens.source_file AND o.id = pe.obstructionId""")
+
+ORPHAN_OBSTRUCTION_REFS_SQL = _sql("""
+SELECT source_file, id AS site_id, building_pos, plane_pos, penetration_pos, pe.id AS penetration_id,
+       pe.obstructionId AS obstruction_id
+FROM pens WHERE pe.obstructionId IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM obs WHERE obs.source_file = pens.source_file AND o.id = pe.obstructionId)""")
+
+DUPLICATE_ENTITY_IDS_SQL = _sql("""
+SELECT source_file, entity, entity_id, count(*) AS occurrences FROM (
+  SELECT source_file, 'plane' AS entity, p.id AS entity_id FROM (
+    SELECT source_file, unnest(b.mountingPlanes) AS p FROM bld)
+  UNION ALL
+  SELECT source_file, 'obstruction', o.id FROM (SELECT source_file, unnest(siteModel.obstructions) AS o FROM docs))
+WHERE entity_id IS NOT NULL
+GROUP BY source_file, entity, entity_id HAVING count(*) > 1""")

@@ -107,3 +107,25 @@ def angle_range_report(docs: DataFrame) -> DataFrame:
         _count(planes, lambda p: F.coalesce(angle(p, "azimuthAngle") < alo, F.lit(False))).alias("azimuth_below"),
         _count(planes, lambda p: F.coalesce(angle(p, "azimuthAngle") > ahi, F.lit(False))).alias("azimuth_above"))
     return out.where(F.col("planes") > 0)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored documents, used by the tests.
+
+_ALL_DOCS = """WITH alld AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY source_file) AS rn
+                              FROM site_models) WHERE rn = 1)"""
+
+VERSION_GATE_SQL = _ALL_DOCS + """
+SELECT source_file, id AS site_id, version, coalesce(version IN ('v1', 'v2', 'v3'), false) AS accepted
+FROM alld"""
+
+VERSION_DISTRIBUTION_SQL = _ALL_DOCS + """
+SELECT version, count(*) AS documents, count(DISTINCT id) AS sites,
+       coalesce(version IN ('v1', 'v2', 'v3'), false) AS accepted
+FROM alld GROUP BY version"""
+
+REPEATED_SITE_IDS_SQL = _ALL_DOCS + """
+SELECT id AS site_id, count(*) AS files, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at
+FROM alld WHERE version IN ('v1', 'v2', 'v3') GROUP BY id HAVING count(*) > 1"""

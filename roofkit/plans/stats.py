@@ -48,3 +48,26 @@ def approx_roof_material_quantiles(docs: DataFrame, accuracy: int = 10_000) -> D
     rows = (mounting_plane_rows(docs).where(F.col("roof_material_type").isNotNull())
             .select(*GROUP_KEYS, "area"))
     return approx_quartiles(rows, GROUP_KEYS, "area", accuracy=accuracy)
+
+
+def _describe_sql(source: str) -> str:
+    stats = []
+    for m in MEASURES:
+        stats += [f"count({m}) AS {m}_count", f"avg({m}) AS {m}_mean",
+                  f"stddev_samp({m}) AS {m}_std", f"min({m}) AS {m}_min",
+                  f"quantile_cont({m}, 0.25) AS {m}_p25", f"quantile_cont({m}, 0.5) AS {m}_p50",
+                  f"quantile_cont({m}, 0.75) AS {m}_p75", f"max({m}) AS {m}_max"]
+    return (f"SELECT roof_material_type, site_id, {', '.join(stats)} FROM {source} "
+            "WHERE roof_material_type IS NOT NULL GROUP BY roof_material_type, site_id")
+
+
+def _reference_sql():
+    from roofkit.plans import planes
+    table = planes.MOUNTING_PLANE_TABLE_SQL.replace("SELECT * FROM mpt", _describe_sql("mpt"))
+    by_plane = "WITH mp AS (" + planes.MOUNTING_PLANES_SQL + ") " + _describe_sql("mp")
+    return table, by_plane
+
+
+# Reference SQL (DuckDB): statistics described directly over the multiplied
+# mounting-plane table rows, and over one row per plane.
+ROOF_MATERIAL_STATS_SQL, ROOF_MATERIAL_STATS_BY_PLANE_SQL = _reference_sql()
