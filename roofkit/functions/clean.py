@@ -86,3 +86,9 @@ def non_null_count(c: Column | str) -> Column:
     """Number of non-null array elements; 0 for a null array."""
     c = _col(c)
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(F.filter(c, lambda x: x.isNotNull())))
+
+
+def nullify_empty_arrays(c: Column | str) -> Column:
+    """Turn an empty array into null; other arrays (and null) are kept."""
+    c = _col(c)
+    return F.when(F.size(c) > 0, c)

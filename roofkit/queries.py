@@ -323,3 +323,36 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "csv_round_trip")
     write_csv(planes, path)
     return read_csv(spark, path, planes.schema)
+
+
+# ------------------------------------------------- join forms, shapes, folders
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the three main flat tables."""
+    from roofkit.operators.shapes import table_shapes as shapes
+    docs = _accepted(spark, data_dir)
+    return shapes({"mounting_planes": P.mounting_plane_table(docs),
+                   "obstructions": O.obstruction_table(docs),
+                   "building_polygons": B.building_polygon_edges(docs)})
+
+
+def join_plane_ring_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roofkit.plans import joins
+    return joins.plane_ring_edges(_accepted(spark, data_dir))
+
+
+def join_penetration_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roofkit.plans import joins
+    return joins.mounting_plane_table(_accepted(spark, data_dir))
+
+
+def join_obstruction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roofkit.plans import joins
+    return joins.obstruction_table(_accepted(spark, data_dir))
+
+
+def json_dir_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan report for a folder of landed JSON files, one document per file."""
+    from roofkit.plans import landing as L
+    from roofkit.sources.landing import read_json_dir
+    return L.json_scan(read_json_dir(spark, folder))
