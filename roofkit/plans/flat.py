@@ -5,11 +5,12 @@ row per ring edge (``roof_edges``, the largest table) and one row per
 obstruction (``roof_obstructions``).  Planes are re-exported with corrections
 and some rows repeat exactly.
 
-Everything that combines planes and edges is keyed by ``plane_key``.  The edge
-table is hash-partitioned on ``plane_key`` once; de-duplication of edge slots,
-per-plane counts and the joins to planes all reuse that partitioning, and since
-a plane holds at most a few hundred edges the hot site (a tenth of all rows)
-spreads over many partitions.
+Everything that combines planes and edges is keyed by ``plane_key``.  Copies
+are removed with map-side partial aggregation before any shuffle; per-plane
+counts are partial aggregates too, and the joins to planes are equi-joins on
+``plane_key``, which spreads the hot site (a tenth of all rows) over many
+partitions because a plane holds at most a few hundred edges.  Exact
+statistics use one weighted row per plane instead of the multiplied rows.
 """
 
 from __future__ import annotations
@@ -45,10 +46,11 @@ def merge_plane_exports(current: DataFrame | None, exports: DataFrame) -> DataFr
 def distinct_edges(roof_edges: DataFrame) -> DataFrame:
     """One row per edge slot (plane_key, ring_kind, ring_pos, edge_pos).
 
-    Rows sharing a slot are identical copies.  The result is hash-partitioned
-    by ``plane_key`` so that later per-plane work needs no further shuffle.
+    Rows sharing a slot are identical copies.  The de-duplication is a hash
+    aggregate with a map-side partial step, so copies collapse inside each
+    input task before anything is shuffled, however many copies one slot has.
     """
-    return roof_edges.repartition("plane_key").dropDuplicates(EDGE_SLOT)
+    return roof_edges.dropDuplicates(EDGE_SLOT)
 
 
 def orphan_edges(edges: DataFrame, roof_planes: DataFrame) -> DataFrame:
@@ -95,28 +97,43 @@ def mounting_plane_table(roof_planes: DataFrame, roof_edges: DataFrame) -> DataF
                     "pen_edge_id"))
 
 
+KINDS = ("exterior", "interior", "penetration")
+
+
+def edge_counts(roof_edges: DataFrame) -> DataFrame:
+    """Distinct edge slots per plane_key and ring kind, one row per plane_key."""
+    return distinct_edges(roof_edges).groupBy("plane_key").agg(
+        *[F.count(F.when(F.col("ring_kind") == k, F.lit(1))).alias(f"{k}_edges") for k in KINDS])
+
+
+def _rows_of(ext: str, inner: str, pen: str):
+    return (F.greatest(F.lit(1), F.col(ext) + F.col(inner))
+            * F.greatest(F.lit(1), F.col(pen))).cast("long")
+
+
+def _with_counts(planes: DataFrame, roof_edges: DataFrame) -> DataFrame:
+    """Current planes left-joined to their edge counts (zeros for planes without edges)."""
+    joined = planes.join(edge_counts(roof_edges), "plane_key", "left")
+    return joined.withColumns({f"{k}_edges": F.coalesce(F.col(f"{k}_edges"), F.lit(0)).cast("long")
+                               for k in KINDS})
+
+
 def plane_edge_counts(roof_planes: DataFrame, roof_edges: DataFrame) -> DataFrame:
     """Per current plane: edge counts by ring kind and rows in the plane table."""
-    counts = distinct_edges(roof_edges).groupBy("plane_key").agg(
-        *[F.count(F.when(F.col("ring_kind") == k, F.lit(1))).alias(f"{k}_edges")
-          for k in ("exterior", "interior", "penetration")])
-    planes = latest_planes(roof_planes).select("plane_key", "site_id")
-    out = planes.join(counts, "plane_key", "left").select(
-        "plane_key", "site_id",
-        *[F.coalesce(F.col(f"{k}_edges"), F.lit(0)).cast("long").alias(f"{k}_edges")
-          for k in ("exterior", "interior", "penetration")])
-    rows = (F.greatest(F.lit(1), F.col("exterior_edges") + F.col("interior_edges"))
-            * F.greatest(F.lit(1), F.col("penetration_edges")))
-    return out.withColumn("table_rows", rows.cast("long"))
+    out = _with_counts(latest_planes(roof_planes).select("plane_key", "site_id"), roof_edges)
+    return out.select("plane_key", "site_id", *[f"{k}_edges" for k in KINDS],
+                      _rows_of("exterior_edges", "interior_edges", "penetration_edges")
+                      .alias("table_rows"))
 
 
 def _weighted_planes(roof_planes: DataFrame, roof_edges: DataFrame) -> DataFrame:
     """Current planes with cleaned material and their plane-table row count ``w``."""
-    counts = plane_edge_counts(roof_planes, roof_edges).select("plane_key", "table_rows")
     planes = latest_planes(roof_planes).select(
         "plane_key", "site_id", nullify_sentinels("roof_material_type").alias("roof_material_type"),
         "area", "total_roof_area")
-    return planes.join(counts, "plane_key").withColumnRenamed("table_rows", "w")
+    out = _with_counts(planes, roof_edges)
+    return out.select("plane_key", "site_id", "roof_material_type", "area", "total_roof_area",
+                      _rows_of("exterior_edges", "interior_edges", "penetration_edges").alias("w"))
 
 
 def material_stats(roof_planes: DataFrame, roof_edges: DataFrame) -> DataFrame:
