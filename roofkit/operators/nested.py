@@ -139,3 +139,9 @@ def flatten_array_column(df: DataFrame, array_col: str, keys: Iterable[str],
     flat = flatten_struct(rows, sep=sep, columns=["_elem"])
     return flat.toDF(*[f"{array_col}{c[len('_elem'):]}" if c.startswith("_elem") else c
                        for c in flat.columns])
+
+
+def prefix_columns(df: DataFrame, prefix: str, exclude: Iterable[str] = ()) -> DataFrame:
+    """Prefix every column name except the excluded ones (e.g. the parent key)."""
+    exclude = set(exclude)
+    return df.toDF(*[c if c in exclude else f"{prefix}{c}" for c in df.columns])

@@ -10,6 +10,9 @@ documents are read once and shared by all outputs.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,8 @@ from roofkit.sources.csv import write_csv
 
 CSV_OUTPUTS = ("mounting_planes", "obstructions", "building_polygons")
 
+_log = logging.getLogger(__name__)
+
 
 def _run(spark: SparkSession, outputs: dict[str, DataFrame], output_dir: str,
          shared: list[DataFrame]) -> DataFrame:
@@ -32,15 +37,19 @@ def _run(spark: SparkSession, outputs: dict[str, DataFrame], output_dir: str,
     counts = []
     try:
         for name, df in outputs.items():
-            df = df.persist(StorageLevel.DISK_ONLY)
+            t0 = time.perf_counter()
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
             materialised[name] = df
             counts.append((name, df.count()))
+            _log.info("computed %s in %.2fs", name, time.perf_counter() - t0)
         for name, df in materialised.items():
+            t0 = time.perf_counter()
             path = f"{output_dir.rstrip('/')}/{name}"
             if name in CSV_OUTPUTS:
                 write_csv(df, path)
             else:
                 df.write.mode("overwrite").parquet(path)
+            _log.info("wrote %s in %.2fs", name, time.perf_counter() - t0)
     finally:
         for df in materialised.values():
             df.unpersist()

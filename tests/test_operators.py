@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from roofkit.functions.clean import clamp, nullify_sentinels, to_double
+from roofkit.functions.clean import clamp, nullify_empty_arrays, nullify_sentinels, to_double
 from roofkit.operators.dedupe import keep_one_per_key
 from roofkit.operators.describe import approx_quartiles, grouped_describe, weighted_rank_quartiles
 from roofkit.operators.nested import (explode_with_position, flatten_array_column, flatten_struct,
-                                      normalize_records, prune_schema)
+                                      normalize_records, prefix_columns, prune_schema)
 
 
 def test_to_double(spark):
@@ -127,3 +127,9 @@ def test_nested_operators(spark):
                                      "items:array<struct<id:string>>>")
     with pytest.raises(ValueError):
         normalize_records(df, ["items", "nope"])
+
+
+def test_small_column_helpers(spark):
+    df = spark.createDataFrame([(1, [1]), (2, []), (3, None)], "k int, a array<int>")
+    assert [r[0] for r in df.select(nullify_empty_arrays("a")).collect()] == [[1], None, None]
+    assert prefix_columns(df, "p_", exclude=["k"]).columns == ["k", "p_a"]
