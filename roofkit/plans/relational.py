@@ -263,3 +263,39 @@ SELECT source_file, entity, entity_id, count(*) AS occurrences FROM (
   SELECT source_file, 'obstruction', o.id FROM (SELECT source_file, unnest(siteModel.obstructions) AS o FROM docs))
 WHERE entity_id IS NOT NULL
 GROUP BY source_file, entity, entity_id HAVING count(*) > 1""")
+
+
+def _site_summary_sql() -> str:
+    from roofkit.plans.obstructions import OBSTRUCTION_TABLE_SQL
+    from roofkit.plans.planes import MOUNTING_PLANE_TABLE_SQL
+    per_doc = """
+SELECT d.source_file, d.id AS site_id,
+  (SELECT count(*) FROM bld WHERE bld.source_file = d.source_file)::INT AS buildings,
+  (SELECT count(*) FROM pln WHERE pln.source_file = d.source_file)::INT AS planes,
+  (SELECT count(*) FROM pens WHERE pens.source_file = d.source_file)::INT AS penetrations,
+  (SELECT count(*) FROM obs WHERE obs.source_file = d.source_file)::INT AS obstructions,
+  (SELECT count(*) FROM all_edges e WHERE e.source_file = d.source_file) AS edges,
+  (SELECT count(*) FROM mpt_rows m WHERE m.source_file = d.source_file) AS plane_table_rows,
+  (SELECT count(*) FROM obt_rows o WHERE o.source_file = d.source_file) AS obstruction_table_rows,
+  (SELECT count(*) FROM bext WHERE bext.source_file = d.source_file) AS building_edge_rows
+FROM docs d"""
+    edges = """,
+brings AS (SELECT * FROM (SELECT source_file, unnest(b.polygon.interiorRings) AS r FROM bld)
+           WHERE r IS NOT NULL),
+bext AS (SELECT * FROM (SELECT source_file, unnest(b.polygon.exteriorRing.edges) AS e FROM bld)
+         WHERE e IS NOT NULL),
+pl_rings AS (SELECT source_file, p.polygon.exteriorRing.edges AS es FROM pln
+             UNION ALL SELECT source_file, r.edges FROM (
+               SELECT source_file, unnest(p.polygon.interiorRings) AS r FROM pln) WHERE r IS NOT NULL
+             UNION ALL SELECT source_file, pe.ring.edges FROM pens
+             UNION ALL SELECT source_file, b.polygon.exteriorRing.edges FROM bld
+             UNION ALL SELECT source_file, r.edges FROM brings
+             UNION ALL SELECT source_file, o.ring.edges FROM obs),
+all_edges AS (SELECT * FROM (SELECT source_file, unnest(es) AS e FROM pl_rings) WHERE e IS NOT NULL),
+mpt_rows AS (""" + MOUNTING_PLANE_TABLE_SQL.replace("WITH ", "WITH ", 1) + """),
+obt_rows AS (""" + OBSTRUCTION_TABLE_SQL + ")"
+    return _sql(edges + per_doc)
+
+
+# Reference SQL (DuckDB): per-document entity, edge and output-row counts.
+SITE_SUMMARY_SQL = _site_summary_sql()

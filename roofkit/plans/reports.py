@@ -129,3 +129,41 @@ REPEATED_SITE_IDS_SQL = _ALL_DOCS + """
 SELECT id AS site_id, count(*) AS files, min(landed_at) AS first_landed_at,
        max(landed_at) AS last_landed_at
 FROM alld WHERE version IN ('v1', 'v2', 'v3') GROUP BY id HAVING count(*) > 1"""
+
+
+def _accepted_sql() -> str:
+    from roofkit.plans.documents import ACCEPTED_DOCUMENTS_SQL
+    return "WITH " + ACCEPTED_DOCUMENTS_SQL
+
+
+def _sentinel_sql(entity: str, field: str, expr: str, source: str) -> str:
+    return (f"SELECT '{entity}' AS entity, '{field}' AS field, "
+            f"count(*) FILTER (WHERE {expr} IN ('', 'None', 'none')) AS sentinels, "
+            f"count(*) FILTER (WHERE {expr} IS NULL) AS nulls, count(*) AS total FROM {source}")
+
+
+SENTINEL_COUNTS_SQL = _accepted_sql() + """,
+obs AS (SELECT * FROM (SELECT unnest(siteModel.obstructions) AS o FROM docs) WHERE o IS NOT NULL)
+""" + "\nUNION ALL\n".join([
+    _sentinel_sql("document", "externalSiteModelSourceId", "externalSiteModelSourceId", "docs"),
+    *[_sentinel_sql("plane", f, f"p.{f}", "pln")
+      for f in ("id", "pitchAngle", "azimuthAngle", "roofMaterialType")],
+    *[_sentinel_sql("obstruction", f, f"o.{f}", "obs") for f in ("id", "shapeType", "featureName")],
+])
+
+_NUM = ("CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
+        "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+        "THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END")
+
+ANGLE_RANGE_REPORT_SQL = _accepted_sql() + f""",
+a AS (SELECT source_file, CASE WHEN id IN ('', 'None', 'none') THEN NULL ELSE id END AS site_id,
+             {_NUM.format(c='p.pitchAngle')} AS pitch, {_NUM.format(c='p.azimuthAngle')} AS azimuth
+      FROM pln)
+SELECT source_file, site_id, count(*) AS planes,
+       count(*) FILTER (WHERE pitch IS NULL) AS pitch_null,
+       count(*) FILTER (WHERE pitch < 30) AS pitch_below,
+       count(*) FILTER (WHERE pitch > 45) AS pitch_above,
+       count(*) FILTER (WHERE azimuth IS NULL) AS azimuth_null,
+       count(*) FILTER (WHERE azimuth < 90) AS azimuth_below,
+       count(*) FILTER (WHERE azimuth > 270) AS azimuth_above
+FROM a GROUP BY source_file, site_id"""
