@@ -10,14 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roofkit.operators.shapes import table_shapes as shapes
 from roofkit.plans import buildings as B
 from roofkit.plans import documents as D
+from roofkit.plans import flat as FL
+from roofkit.plans import joins
+from roofkit.plans import landing as L
 from roofkit.plans import obstructions as O
 from roofkit.plans import planes as P
 from roofkit.plans import relational as R
 from roofkit.plans import reports as Q
 from roofkit.plans import stats as S
-from roofkit.sources.tables import SITE_MODELS, read_site_models, read_table
+from roofkit.plans.batch import nested_site_model_run as run_nested
+from roofkit.plans.batch import site_model_run as run_landing
+from roofkit.plans.export import export_tables
+from roofkit.session import output_dir
+from roofkit.sources.csv import read_csv, write_csv
+from roofkit.sources.landing import read_json_dir
+from roofkit.sources.tables import (ROOF_EDGES, ROOF_OBSTRUCTIONS, ROOF_PLANES, SITE_FILES,
+                                    SITE_MODELS, read_site_models, read_table)
 
 
 def _accepted(spark: SparkSession, data_dir: str, geometry: bool = True) -> DataFrame:
@@ -74,7 +85,7 @@ def building_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def obstruction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.obstruction_rows(_accepted(spark, data_dir))
+    return O.obstruction_rows(_accepted(spark, data_dir, geometry=False))
 
 
 def obstruction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +93,11 @@ def obstruction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def obstruction_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.obstruction_table(_accepted(spark, data_dir))
+    return O.obstruction_table(_accepted(spark, data_dir, geometry=False))
 
 
 def obstruction_table_keep_edgeless(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.obstruction_table(_accepted(spark, data_dir), keep_edgeless=True)
+    return O.obstruction_table(_accepted(spark, data_dir, geometry=False), keep_edgeless=True)
 
 
 def has_obstruction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,36 +172,28 @@ def angle_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mounting_plane_path_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three flat tables with path-style headers; return the plane export."""
-    from roofkit.plans.export import export_tables
-    from roofkit.session import output_dir
     tables = export_tables(_accepted(spark, data_dir), output_dir(spark, "path_export"))
     return tables["mountingPlanes"]
 
 
 def nested_site_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job over stored documents in quarantine mode; rows per output."""
-    from roofkit.plans.batch import nested_site_model_run as run
-    from roofkit.session import output_dir
-    return run(spark, read_table(spark, data_dir, SITE_MODELS),
+    return run_nested(spark, read_table(spark, data_dir, SITE_MODELS),
                output_dir(spark, "nested_site_model_run"), on_unsupported="quarantine")
 
 
 # ------------------------------------------------------------ landed files
 
 def _site_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.sources.tables import SITE_FILES
     return read_table(spark, data_dir, SITE_FILES)
 
 
 def landing_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import landing as L
     return L.json_scan(_site_files(spark, data_dir))
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected files with their reason, also written to the quarantine table."""
-    from roofkit.plans import landing as L
-    from roofkit.session import output_dir
     rejected = L.quarantine(_site_files(spark, data_dir))
     rejected.write.mode("overwrite").parquet(output_dir(spark, "landing_quarantine"))
     return spark.read.parquet(output_dir(spark, "landing_quarantine"))
@@ -198,40 +201,32 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge deliveries into the delivery log keyed by path; report per path."""
-    from roofkit.plans import landing as L
     return L.redelivery_merge(_site_files(spark, data_dir))
 
 
 def landing_mounting_planes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import landing as L
     return L.mounting_planes(_site_files(spark, data_dir))
 
 
 def landing_obstruction_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import landing as L
     return L.obstruction_rows_table(_site_files(spark, data_dir))
 
 
 def landing_building_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import landing as L
     return L.building_edges(_site_files(spark, data_dir))
 
 
 def landing_roof_material_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import landing as L
     return L.roof_material_stats(_site_files(spark, data_dir))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import landing as L
     return L.schema_drift(_site_files(spark, data_dir))
 
 
 def site_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job over landed files; rows per output."""
-    from roofkit.plans.batch import site_model_run as run
-    from roofkit.session import output_dir
-    return run(spark, _site_files(spark, data_dir), output_dir(spark, "site_model_run"))
+    return run_landing(spark, _site_files(spark, data_dir), output_dir(spark, "site_model_run"))
 
 
 # ------------------------------------------------------- relational export
@@ -242,84 +237,68 @@ def _flat(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def flat_latest_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-plane table: all exports upserted, later exports replacing earlier ones."""
-    from roofkit.plans import flat as FL
-    return FL.merge_plane_exports(None, _flat(spark, data_dir, "roof_planes"))
+    return FL.merge_plane_exports(None, _flat(spark, data_dir, ROOF_PLANES))
 
 
 def flat_distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.distinct_edges(_flat(spark, data_dir, "roof_edges"))
+    return FL.distinct_edges(_flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_orphan_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.orphan_edges(_flat(spark, data_dir, "roof_edges"), _flat(spark, data_dir, "roof_planes"))
+    return FL.orphan_edges(_flat(spark, data_dir, ROOF_EDGES), _flat(spark, data_dir, ROOF_PLANES))
 
 
 def flat_plane_ring_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.plane_ring_edges(_flat(spark, data_dir, "roof_planes"), _flat(spark, data_dir, "roof_edges"))
+    return FL.plane_ring_edges(_flat(spark, data_dir, ROOF_PLANES), _flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_mounting_plane_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.mounting_plane_table(_flat(spark, data_dir, "roof_planes"),
-                                   _flat(spark, data_dir, "roof_edges"))
+    return FL.mounting_plane_table(_flat(spark, data_dir, ROOF_PLANES),
+                                   _flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_material_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.material_stats(_flat(spark, data_dir, "roof_planes"), _flat(spark, data_dir, "roof_edges"))
+    return FL.material_stats(_flat(spark, data_dir, ROOF_PLANES), _flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_material_stats_by_plane(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.material_stats_by_plane(_flat(spark, data_dir, "roof_planes"))
+    return FL.material_stats_by_plane(_flat(spark, data_dir, ROOF_PLANES))
 
 
 def approx_flat_material_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.approx_material_quantiles(_flat(spark, data_dir, "roof_planes"),
-                                        _flat(spark, data_dir, "roof_edges"))
+    return FL.approx_material_quantiles(_flat(spark, data_dir, ROOF_PLANES),
+                                        _flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_correct_angles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.correct_angles(_flat(spark, data_dir, "roof_planes"))
+    return FL.correct_angles(_flat(spark, data_dir, ROOF_PLANES))
 
 
 def flat_penetration_obstructions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.penetration_obstructions(_flat(spark, data_dir, "roof_edges"),
-                                       _flat(spark, data_dir, "roof_obstructions"))
+    return FL.penetration_obstructions(_flat(spark, data_dir, ROOF_EDGES),
+                                       _flat(spark, data_dir, ROOF_OBSTRUCTIONS))
 
 
 def flat_plane_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.plane_edge_counts(_flat(spark, data_dir, "roof_planes"), _flat(spark, data_dir, "roof_edges"))
+    return FL.plane_edge_counts(_flat(spark, data_dir, ROOF_PLANES), _flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_has_obstruction(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.has_obstruction(_flat(spark, data_dir, "roof_obstructions"))
+    return FL.has_obstruction(_flat(spark, data_dir, ROOF_OBSTRUCTIONS))
 
 
 def flat_obstruction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.obstruction_profile(_flat(spark, data_dir, "roof_obstructions"))
+    return FL.obstruction_profile(_flat(spark, data_dir, ROOF_OBSTRUCTIONS))
 
 
 def flat_integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import flat as FL
-    return FL.integrity_summary(_flat(spark, data_dir, "roof_planes"), _flat(spark, data_dir, "roof_edges"),
-                                _flat(spark, data_dir, "roof_obstructions"))
+    return FL.integrity_summary(_flat(spark, data_dir, ROOF_PLANES), _flat(spark, data_dir, ROOF_EDGES),
+                                _flat(spark, data_dir, ROOF_OBSTRUCTIONS))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exported planes as CSV (replacing earlier output) and read them back."""
-    from roofkit.session import output_dir
-    from roofkit.sources.csv import read_csv, write_csv
-    planes = _flat(spark, data_dir, "roof_planes")
+    planes = _flat(spark, data_dir, ROOF_PLANES)
     path = output_dir(spark, "csv_round_trip")
     write_csv(planes, path)
     return read_csv(spark, path, planes.schema)
@@ -329,7 +308,6 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the three main flat tables."""
-    from roofkit.operators.shapes import table_shapes as shapes
     docs = _accepted(spark, data_dir)
     return shapes({"mounting_planes": P.mounting_plane_table(docs),
                    "obstructions": O.obstruction_table(docs),
@@ -337,22 +315,17 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_plane_ring_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import joins
     return joins.plane_ring_edges(_accepted(spark, data_dir))
 
 
 def join_penetration_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import joins
     return joins.mounting_plane_table(_accepted(spark, data_dir))
 
 
 def join_obstruction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    from roofkit.plans import joins
-    return joins.obstruction_table(_accepted(spark, data_dir))
+    return joins.obstruction_table(_accepted(spark, data_dir, geometry=False))
 
 
 def json_dir_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Scan report for a folder of landed JSON files, one document per file."""
-    from roofkit.plans import landing as L
-    from roofkit.sources.landing import read_json_dir
     return L.json_scan(read_json_dir(spark, folder))
