@@ -126,32 +126,34 @@ def _contains_struct(dt: T.DataType) -> bool:
     return False
 
 
-def _unknown_in(raw: Column, dt: T.DataType, prefix: str) -> Column:
-    """Unknown field paths inside the raw JSON text of a value of declared type ``dt``."""
+def _unknown_in(value: Column, dt: T.DataType, prefix: str) -> Column:
+    """Unknown field paths inside a variant value of declared type ``dt``."""
     if isinstance(dt, T.StructType):
-        obj = F.from_json(raw, "map<string,string>")
-        known = [f.name for f in dt.fields]
-        keys = F.coalesce(F.map_keys(obj), _no_paths())
-        parts = [F.transform(F.filter(keys, lambda k: ~k.isin(*known)),
-                             lambda k: F.concat(F.lit(prefix), k))]
+        obj = F.try_variant_get(value, "$", "map<string,variant>")
+        known = F.array(*[F.lit(f.name) for f in dt.fields])
+        unknown = F.array_except(F.coalesce(F.map_keys(obj), _no_paths()), known)
+        if prefix:
+            unknown = F.transform(unknown, lambda k: F.concat(F.lit(prefix), k))
+        parts = [unknown]
         for f in dt.fields:
             if _contains_struct(f.dataType):
                 parts.append(_unknown_in(obj[f.name], f.dataType, f"{prefix}{f.name}."))
-        return F.concat(*[F.coalesce(p, _no_paths()) for p in parts])
+        return F.concat(*parts)
     if isinstance(dt, T.ArrayType):
-        items = F.coalesce(F.from_json(raw, "array<string>"), _no_paths())
-        return F.flatten(F.transform(items, lambda e: _unknown_in(e, dt.elementType, prefix)))
+        items = F.try_variant_get(value, "$", "array<variant>")
+        return F.coalesce(F.flatten(F.transform(
+            items, lambda e: _unknown_in(e, dt.elementType, prefix))), _no_paths())
     return _no_paths()
 
 
 def unknown_field_paths(body: Column, schema: T.StructType = STORED_DOCUMENT) -> Column:
     """Dotted paths of fields in a JSON body that the declared schema does not name.
 
-    Only the outermost unknown path is reported; the walk follows the
-    declared tree, through objects and array elements, with built-in JSON
-    functions.
+    The body is parsed once into a VARIANT; the walk then follows the declared
+    tree through objects and array elements on the binary value, reporting
+    only the outermost unknown path.
     """
-    return F.array_distinct(_unknown_in(body, schema, ""))
+    return F.array_distinct(_unknown_in(F.try_parse_json(body), schema, ""))
 
 
 def schema_drift(site_files: DataFrame) -> DataFrame:

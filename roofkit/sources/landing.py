@@ -44,10 +44,16 @@ def parse_bodies(files: DataFrame, body_col: str = "body") -> DataFrame:
     as text).  Unparsed bodies get null document fields.
     """
     parsed = is_single_json_object(body_col)
-    doc = F.when(parsed, F.from_json(F.col(body_col), LANDED_DOCUMENT))
-    out = files.withColumn("parsed", parsed).withColumn("_doc", doc)
-    return out.select(*[c for c in files.columns if c != body_col], "parsed",
-                      *[F.col("_doc")[f].alias(f) for f in DOCUMENT_FIELDS])
+    doc = F.from_json(F.col(body_col), LANDED_DOCUMENT, {"mode": "PERMISSIVE"})
+    # spark_partition_id() is never negative, so the guard is always true; being
+    # non-deterministic it stops the optimizer from copying the parse into
+    # pushed-down filters and into every field reference: each body is parsed once.
+    parsed_doc = F.when(F.spark_partition_id() >= 0,
+                        F.struct(parsed.alias("parsed"), doc.alias("doc")))
+    out = files.withColumn("_p", parsed_doc)
+    ok = F.col("_p.parsed")
+    return out.select(*[c for c in files.columns if c != body_col], ok.alias("parsed"),
+                      *[F.when(ok, F.col("_p.doc")[f]).alias(f) for f in DOCUMENT_FIELDS])
 
 
 def read_json_dir(spark: SparkSession, path: str) -> DataFrame:
