@@ -53,58 +53,72 @@ def mounting_plane_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def penetration_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ring edge of each roof penetration, with plane, penetration and obstruction ids."""
     return P.penetration_edges(_accepted(spark, data_dir, geometry=False))
 
 
 def plane_exterior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per edge of each mounting plane's outline, with end points."""
     return P.plane_exterior_edges(_accepted(spark, data_dir))
 
 
 def plane_interior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per edge of each hole in a mounting plane, with its winding direction."""
     return P.plane_interior_edges(_accepted(spark, data_dir, geometry=False))
 
 
 def plane_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plane: exterior, interior and penetration edge counts and mounting-plane table rows."""
     return P.plane_edge_counts(_accepted(spark, data_dir, geometry=False))
 
 
 def correct_angles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mounting-plane table key with pitch limited to [30, 45] and azimuth to [90, 270]."""
     return P.correct_angles(_accepted(spark, data_dir, geometry=False))
 
 
 def building_polygon_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per exterior outline edge of each building (raw ids)."""
     return B.building_polygon_edges(_accepted(spark, data_dir))
 
 
 def building_interior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per edge of each interior ring of each building outline."""
     return B.building_interior_edges(_accepted(spark, data_dir, geometry=False))
 
 
 def building_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building table: one row per building with its flags and child counts."""
     return B.building_entities(_accepted(spark, data_dir, geometry=False))
 
 
 def obstruction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per obstruction with document fields, cleaned text and edge count."""
     return O.obstruction_rows(_accepted(spark, data_dir, geometry=False))
 
 
 def obstruction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ring edge of each obstruction."""
     return O.obstruction_edges(_accepted(spark, data_dir))
 
 
 def obstruction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Obstructions with their ring edges; documents without any obstruction edge are left out."""
     return O.obstruction_table(_accepted(spark, data_dir, geometry=False))
 
 
 def obstruction_table_keep_edgeless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Obstructions with their ring edges, keeping every obstruction."""
     return O.obstruction_table(_accepted(spark, data_dir, geometry=False), keep_edgeless=True)
 
 
 def has_obstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per obstruction: whether a real obstruction exists (positive radius)."""
     return O.has_obstruction(_accepted(spark, data_dir, geometry=False))
 
 
 def obstruction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Radius range by obstruction shape and feature."""
     return O.obstruction_profile(O.obstruction_rows(_accepted(spark, data_dir, geometry=False)))
 
 
@@ -114,34 +128,42 @@ def roof_material_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roof_material_stats_by_plane(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area statistics per material and site, each plane counted once."""
     return S.roof_material_stats(_accepted(spark, data_dir, geometry=False), grain="plane")
 
 
 def approx_roof_material_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched area quartiles per material and site over the mounting-plane rows."""
     return S.approx_roof_material_quantiles(_accepted(spark, data_dir, geometry=False))
 
 
 def site_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site table: one row per accepted document with cleaned fields and child counts."""
     return R.site_entities(_accepted(spark, data_dir, geometry=False))
 
 
 def penetration_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penetration table: one row per penetration with its reference and edge count."""
     return R.penetration_entities(_accepted(spark, data_dir, geometry=False))
 
 
 def penetration_obstruction_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each penetration with the obstruction(s) of its document it references."""
     return R.penetration_obstruction_join(_accepted(spark, data_dir, geometry=False))
 
 
 def orphan_obstruction_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penetrations referencing an obstruction id absent from their document."""
     return R.orphan_obstruction_refs(_accepted(spark, data_dir, geometry=False))
 
 
 def duplicate_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plane and obstruction ids occurring more than once within one document."""
     return R.duplicate_entity_ids(_accepted(spark, data_dir, geometry=False))
 
 
 def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: entity and edge counts and its rows in the three output tables."""
     return R.site_summary(_accepted(spark, data_dir, geometry=False))
 
 
@@ -151,22 +173,27 @@ def relational_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored document: its version and whether the gate accepts it."""
     return Q.version_gate_report(_stored(spark, data_dir))
 
 
 def version_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and sites per raw version, with acceptance."""
     return Q.version_distribution(_stored(spark, data_dir))
 
 
 def repeated_site_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site ids found in more than one accepted document."""
     return Q.repeated_site_ids(_accepted(spark, data_dir, geometry=False))
 
 
 def sentinel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often cleaned fields hold a missing-value sentinel or a null."""
     return Q.sentinel_counts(_accepted(spark, data_dir, geometry=False))
 
 
 def angle_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: planes with angles missing or outside the solar ranges."""
     return Q.angle_range_report(_accepted(spark, data_dir, geometry=False))
 
 
@@ -189,6 +216,7 @@ def _site_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed path: whether its latest body parses and what it holds."""
     return L.json_scan(_site_files(spark, data_dir))
 
 
@@ -205,22 +233,27 @@ def landing_redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_mounting_planes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mounting-plane table built from landed JSON files."""
     return L.mounting_planes(_site_files(spark, data_dir))
 
 
 def landing_obstruction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The obstruction table built from landed JSON files."""
     return L.obstruction_rows_table(_site_files(spark, data_dir))
 
 
 def landing_building_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The building-outline table built from landed JSON files."""
     return L.building_edges(_site_files(spark, data_dir))
 
 
 def landing_roof_material_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area statistics per material and site over the landed mounting-plane rows."""
     return L.roof_material_stats(_site_files(spark, data_dir))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of landed documents the declared schema does not name, with file counts."""
     return L.schema_drift(_site_files(spark, data_dir))
 
 
@@ -241,57 +274,70 @@ def flat_latest_planes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported ring edges with exact repeats removed, one row per edge slot."""
     return FL.distinct_edges(_flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_orphan_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported edges whose plane is missing from the plane export."""
     return FL.orphan_edges(_flat(spark, data_dir, ROOF_EDGES), _flat(spark, data_dir, ROOF_PLANES))
 
 
 def flat_plane_ring_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current exported planes left-joined to their exterior and interior edges."""
     return FL.plane_ring_edges(_flat(spark, data_dir, ROOF_PLANES), _flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_mounting_plane_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mounting-plane table built from the relational export."""
     return FL.mounting_plane_table(_flat(spark, data_dir, ROOF_PLANES),
                                    _flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_material_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area statistics per material and site over the export's plane-table rows."""
     return FL.material_stats(_flat(spark, data_dir, ROOF_PLANES), _flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_material_stats_by_plane(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area statistics per material and site over current exported planes."""
     return FL.material_stats_by_plane(_flat(spark, data_dir, ROOF_PLANES))
 
 
 def approx_flat_material_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest-rank area quartiles per material and site over the export's rows."""
     return FL.approx_material_quantiles(_flat(spark, data_dir, ROOF_PLANES),
                                         _flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_correct_angles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected pitch and azimuth per current exported plane."""
     return FL.correct_angles(_flat(spark, data_dir, ROOF_PLANES))
 
 
 def flat_penetration_obstructions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exported penetration ring with the obstruction it references."""
     return FL.penetration_obstructions(_flat(spark, data_dir, ROOF_EDGES),
                                        _flat(spark, data_dir, ROOF_OBSTRUCTIONS))
 
 
 def flat_plane_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current exported plane: edge counts and plane-table rows."""
     return FL.plane_edge_counts(_flat(spark, data_dir, ROOF_PLANES), _flat(spark, data_dir, ROOF_EDGES))
 
 
 def flat_has_obstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exported obstruction: whether its radius is positive."""
     return FL.has_obstruction(_flat(spark, data_dir, ROOF_OBSTRUCTIONS))
 
 
 def flat_obstruction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Radius range by shape and feature over the exported obstructions."""
     return FL.obstruction_profile(_flat(spark, data_dir, ROOF_OBSTRUCTIONS))
 
 
 def flat_integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity checks of the relational export with violation counts."""
     return FL.integrity_summary(_flat(spark, data_dir, ROOF_PLANES), _flat(spark, data_dir, ROOF_EDGES),
                                 _flat(spark, data_dir, ROOF_OBSTRUCTIONS))
 
@@ -315,14 +361,17 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_plane_ring_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join form: planes left-joined to their ring edges."""
     return joins.plane_ring_edges(_accepted(spark, data_dir))
 
 
 def join_penetration_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join form of the mounting-plane table."""
     return joins.mounting_plane_table(_accepted(spark, data_dir))
 
 
 def join_obstruction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join form of the obstruction table."""
     return joins.obstruction_table(_accepted(spark, data_dir, geometry=False))
 
 
