@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roofkit.functions.clean import double_of, element_count
 from roofkit.plans.documents import document_key
-from roofkit.plans.planes import _coordinates, _leaf_type, building_rows
+from roofkit.plans.planes import building_rows, edge_coordinates, leaf_type
 
 
 def building_polygon_edges(docs: DataFrame) -> DataFrame:
@@ -17,12 +17,13 @@ def building_polygon_edges(docs: DataFrame) -> DataFrame:
     raw text: this table gets no sentinel cleaning.
     """
     key = document_key(docs)
-    return (building_rows(docs)
-            .select(key, F.col("id").alias("site_id"), F.col("installationId").alias("installation_id"),
-                    "building_pos", F.posexplode("b.polygon.exteriorRing.edges").alias("edge_pos", "e"))
-            .where(F.col("e").isNotNull())
-            .select(key, "site_id", "installation_id", "building_pos", "edge_pos",
-                    F.col("e.id").alias("edge_id"), *_coordinates(docs, "e")))
+    edges = (building_rows(docs)
+             .select(key, F.col("id").alias("site_id"),
+                     F.col("installationId").alias("installation_id"), "building_pos",
+                     F.posexplode("b.polygon.exteriorRing.edges").alias("edge_pos", "e"))
+             .where(F.col("e").isNotNull()))
+    return edges.select(key, "site_id", "installation_id", "building_pos", "edge_pos",
+                        F.col("e.id").alias("edge_id"), *edge_coordinates(edges, "e"))
 
 
 def building_interior_edges(docs: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def building_interior_edges(docs: DataFrame) -> DataFrame:
 def building_entities(docs: DataFrame) -> DataFrame:
     """Building table: one row per building with flags and child counts."""
     key = document_key(docs)
-    area_type = _leaf_type(docs, "buildings", "totalRoofArea")
+    area_type = leaf_type(docs, "buildings", "totalRoofArea")
     return building_rows(docs).select(
         key, F.col("id").alias("site_id"), "building_pos",
         F.col("b.isPrimaryBuilding").try_cast("boolean").alias("is_primary_building"),

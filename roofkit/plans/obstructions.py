@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roofkit.functions.clean import double_of, element_count, nullify_sentinels
 from roofkit.plans.documents import DOCUMENT_COLUMNS, document_key
-from roofkit.plans.planes import _coordinates, _leaf_type, cleaned_document_columns
+from roofkit.plans.planes import cleaned_document_columns, edge_coordinates, leaf_type
 
 DOC_FIELDS = [src for src, _ in DOCUMENT_COLUMNS]
 DOC_NAMES = [dst for _, dst in DOCUMENT_COLUMNS]
@@ -29,8 +29,8 @@ def obstruction_elements(docs: DataFrame, *extra: Column) -> DataFrame:
 
 
 def _obstruction_values(docs: DataFrame) -> list[Column]:
-    radius_type = _leaf_type(docs, "obstructions", "radius")
-    coord_type = _leaf_type(docs, "obstructions", "center", "x")
+    radius_type = leaf_type(docs, "obstructions", "radius")
+    coord_type = leaf_type(docs, "obstructions", "center", "x")
     return [F.col("obstruction_pos"),
             nullify_sentinels(F.col("o.id")).alias("obstruction_id"),
             nullify_sentinels(F.col("o.shapeType")).alias("shape_type"),
@@ -51,13 +51,13 @@ def obstruction_rows(docs: DataFrame) -> DataFrame:
 def obstruction_edges(docs: DataFrame) -> DataFrame:
     """One row per ring edge of each obstruction, with the obstruction id."""
     key = document_key(docs)
-    return (obstruction_elements(docs)
-            .select(key, nullify_sentinels(F.col("id")).alias("site_id"), "obstruction_pos",
-                    nullify_sentinels(F.col("o.id")).alias("obstruction_id"),
-                    F.posexplode("o.ring.edges").alias("edge_pos", "e"))
-            .where(F.col("e").isNotNull())
-            .select(key, "site_id", "obstruction_pos", "obstruction_id", "edge_pos",
-                    F.col("e.id").alias("edge_id"), *_coordinates(docs, "e")))
+    edges = (obstruction_elements(docs)
+             .select(key, nullify_sentinels(F.col("id")).alias("site_id"), "obstruction_pos",
+                     nullify_sentinels(F.col("o.id")).alias("obstruction_id"),
+                     F.posexplode("o.ring.edges").alias("edge_pos", "e"))
+             .where(F.col("e").isNotNull()))
+    return edges.select(key, "site_id", "obstruction_pos", "obstruction_id", "edge_pos",
+                        F.col("e.id").alias("edge_id"), *edge_coordinates(edges, "e"))
 
 
 def _edge_slots(o: Column) -> Column:

@@ -27,7 +27,7 @@ from roofkit.plans.documents import ACCEPTED_DOCUMENTS_SQL, DOCUMENT_COLUMNS, do
 DOC_FIELDS = [src for src, _ in DOCUMENT_COLUMNS]
 
 
-def _leaf_type(docs: DataFrame, *path: str) -> str:
+def leaf_type(docs: DataFrame, *path: str) -> str:
     """Simple type name of a leaf of the document tree, e.g. ``double``."""
     dt: T.DataType = docs.schema["siteModel"].dataType
     for name in path:
@@ -48,7 +48,7 @@ def building_rows(docs: DataFrame) -> DataFrame:
 def plane_rows(docs: DataFrame) -> DataFrame:
     """One row per non-null mounting plane, with building fields and the plane ``p``."""
     key = document_key(docs)
-    area_type = _leaf_type(docs, "buildings", "totalRoofArea")
+    area_type = leaf_type(docs, "buildings", "totalRoofArea")
     return (building_rows(docs)
             .select(key, *DOC_FIELDS, "building_pos",
                     F.col("b.isPrimaryBuilding").try_cast("boolean").alias("is_primary_building"),
@@ -132,7 +132,7 @@ def table_rows(p: Column) -> Column:
 # ------------------------------------------------------------------- tables
 
 def _plane_columns(docs: DataFrame) -> list[Column]:
-    area_type = _leaf_type(docs, "buildings", "mountingPlanes", "area")
+    area_type = leaf_type(docs, "buildings", "mountingPlanes", "area")
     return [nullify_sentinels(F.col("p.id")).alias("plane_id"),
             double_of(F.col("p.area"), area_type).alias("area"),
             nullify_sentinels(F.col("p.pitchAngle")).alias("pitch_angle"),
@@ -213,9 +213,15 @@ def plane_edge_counts(docs: DataFrame) -> DataFrame:
         table_rows(p).alias("table_rows"))
 
 
-def _coordinates(docs: DataFrame, edge: str) -> list[Column]:
-    """Edge end-point coordinates as doubles (null where a point is null)."""
-    coord_type = _leaf_type(docs, "obstructions", "center", "x")
+def edge_coordinates(edges: DataFrame, edge: str) -> list[Column]:
+    """End-point coordinates of the edge struct column ``edge`` as doubles.
+
+    Null where a point is null; text coordinates (landed JSON) are parsed.
+    """
+    point = edges.schema[edge].dataType
+    if "start" not in point.fieldNames():
+        raise ValueError("edge end points were not read; read the documents with geometry")
+    coord_type = point["start"].dataType["x"].dataType.simpleString()
     return [double_of(F.col(f"{edge}.{end}.{axis}"), coord_type).alias(f"{end}_{axis}")
             for end in ("start", "end") for axis in ("x", "y", "z")]
 
@@ -223,13 +229,13 @@ def _coordinates(docs: DataFrame, edge: str) -> list[Column]:
 def plane_exterior_edges(docs: DataFrame) -> DataFrame:
     """One row per edge of each plane's outline."""
     key = document_key(docs)
-    return (plane_rows(docs)
-            .select(key, nullify_sentinels(F.col("id")).alias("site_id"), "building_pos",
-                    "plane_pos", nullify_sentinels(F.col("p.id")).alias("plane_id"),
-                    F.posexplode("p.polygon.exteriorRing.edges").alias("edge_pos", "e"))
-            .where(F.col("e").isNotNull())
-            .select(key, "site_id", "building_pos", "plane_pos", "plane_id", "edge_pos",
-                    F.col("e.id").alias("edge_id"), *_coordinates(docs, "e")))
+    edges = (plane_rows(docs)
+             .select(key, nullify_sentinels(F.col("id")).alias("site_id"), "building_pos",
+                     "plane_pos", nullify_sentinels(F.col("p.id")).alias("plane_id"),
+                     F.posexplode("p.polygon.exteriorRing.edges").alias("edge_pos", "e"))
+             .where(F.col("e").isNotNull()))
+    return edges.select(key, "site_id", "building_pos", "plane_pos", "plane_id", "edge_pos",
+                        F.col("e.id").alias("edge_id"), *edge_coordinates(edges, "e"))
 
 
 def plane_interior_edges(docs: DataFrame) -> DataFrame:

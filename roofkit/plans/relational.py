@@ -17,7 +17,7 @@ from roofkit.plans.buildings import building_entities, building_polygon_edges
 from roofkit.plans.documents import document_key
 from roofkit.plans.obstructions import (has_any_obstruction_edge, obstruction_edges,
                                         obstruction_elements, obstruction_rows)
-from roofkit.plans.planes import (_leaf_type, cleaned_document_columns, mounting_planes,
+from roofkit.plans.planes import (cleaned_document_columns, leaf_type, mounting_planes,
                                   penetration_edges, penetration_rows, plane_exterior_edges,
                                   plane_interior_edges, table_rows)
 from roofkit.functions.clean import double_of
@@ -44,7 +44,7 @@ def penetration_entities(docs: DataFrame) -> DataFrame:
 
 def _raw_obstructions(docs: DataFrame) -> DataFrame:
     key = document_key(docs)
-    radius_type = _leaf_type(docs, "obstructions", "radius")
+    radius_type = leaf_type(docs, "obstructions", "radius")
     return obstruction_elements(docs).select(
         key, "obstruction_pos", F.col("o.id").alias("obstruction_ref"),
         F.col("o.shapeType").alias("shape_type"), F.col("o.featureName").alias("feature_name"),
