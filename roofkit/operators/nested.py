@@ -95,11 +95,13 @@ def normalize_records(df: DataFrame, record_path: list[str], meta: Iterable[str]
     cur = df.select(*carried, F.col(f"`{record_path[0]}`").alias("_node"))
     positions: list[str] = []
     dt = df.schema[record_path[0]].dataType
-    steps = record_path[1:]
+    name = record_path[0]
+    steps = list(record_path[1:])
     while True:
         if isinstance(dt, T.ArrayType):
-            pos = f"{record_path[len(positions)] if len(positions) < len(record_path) else 'item'}_pos"
-            pos = f"{pos}_{len(positions)}" if pos in positions else pos
+            pos = f"{name}_pos"
+            while pos in positions or pos in meta:
+                pos = f"{pos}_"
             cur = (cur.select(*meta, *positions, F.posexplode("_node").alias(pos, "_node"))
                    .where(F.col("_node").isNotNull()))
             positions.append(pos)
@@ -107,11 +109,12 @@ def normalize_records(df: DataFrame, record_path: list[str], meta: Iterable[str]
             continue
         if not steps:
             break
-        step, steps = steps[0], steps[1:]
+        step = steps.pop(0)
         if not isinstance(dt, T.StructType) or step not in dt.fieldNames():
             raise ValueError(f"record path step {step!r} does not exist")
         cur = cur.select(*meta, *positions, F.col("_node")[step].alias("_node"))
         dt = dt[step].dataType
+        name = step
     if isinstance(dt, T.StructType):
         flat = flatten_struct(cur, sep=sep, columns=["_node"])
         renamed = [F.col(f"`{c}`").alias(record_prefix + c[len("_node") + len(sep):])

@@ -9,7 +9,9 @@ output folder is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roofkit.operators.nested import flatten_array_column, normalize_records
 from roofkit.operators.shapes import table_shapes as shapes
 from roofkit.plans import buildings as B
 from roofkit.plans import documents as D
@@ -378,3 +380,32 @@ def join_obstruction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_dir_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Scan report for a folder of landed JSON files, one document per file."""
     return L.json_scan(read_json_dir(spark, folder))
+
+
+# ------------------------------------------------------ generic operators
+
+def normalize_plane_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plane records normalised generically, with path-style names and document meta fields.
+
+    The generic counterpart of the plane table: follows siteModel.buildings.mountingPlanes,
+    repeats the document fields on each row and flattens the plane objects into
+    ``siteModel_buildings_mountingPlanes_<path>`` columns; arrays stay whole.
+    """
+    docs = _accepted(spark, data_dir, geometry=False)
+    return normalize_records(docs, ["siteModel", "buildings", "mountingPlanes"],
+                             meta=["source_file", "id", "installationId", "dateCreated", "version",
+                                   "externalSiteModelSourceId"],
+                             record_prefix="siteModel_buildings_mountingPlanes_", sep=".")
+
+
+def flatten_obstruction_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The obstruction array turned into a child table keyed by the document."""
+    docs = _accepted(spark, data_dir)
+    return flatten_array_column(
+        docs.select("source_file", F.col("siteModel.obstructions").alias("obstructions")),
+        "obstructions", ["source_file"])
+
+
+def union_ring_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exterior and interior plane edges stacked by column name."""
+    return joins.ring_edges(_accepted(spark, data_dir))

@@ -29,3 +29,16 @@ def test_repartitioning_changes_nothing(spark):
     a = P.mounting_plane_table(docs)
     b = P.mounting_plane_table(docs.repartition(7))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_generic_normalisation_equals_plane_table(spark):
+    from roofkit import queries as q
+    folder = data_dir("odd")
+    generic = q.normalize_plane_records(spark, folder).select(
+        "source_file", "buildings_pos", "mountingPlanes_pos",
+        "siteModel_buildings_mountingPlanes_roofMaterialType")
+    specific = q.mounting_planes(spark, folder).select(
+        "source_file", "building_pos", "plane_pos", "roof_material_type")
+    assert generic.count() == specific.count()
+    cleaned = generic.where("siteModel_buildings_mountingPlanes_roofMaterialType NOT IN ('', 'None', 'none')")
+    assert cleaned.exceptAll(specific.where("roof_material_type IS NOT NULL")).count() == 0

@@ -127,6 +127,9 @@ def test_nested_operators(spark):
                                      "items:array<struct<id:string>>>")
     with pytest.raises(ValueError):
         normalize_records(df, ["items", "nope"])
+    wrapped = df.select("k", F.struct(F.col("items").alias("list")).alias("box"))
+    inner = normalize_records(wrapped, ["box", "list", "tags"], meta=["k"], record_prefix="t_")
+    assert inner.columns == ["k", "list_pos", "tags_pos", "t_t"]
 
 
 def test_small_column_helpers(spark):
