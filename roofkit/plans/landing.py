@@ -70,7 +70,11 @@ def merge_deliveries(current_log: DataFrame | None, new_files: DataFrame) -> Dat
 
 def redelivery_merge(site_files: DataFrame, current_log: DataFrame | None = None) -> DataFrame:
     """Per path: first and latest delivery, number of deliveries, latest parse result."""
-    log = merge_deliveries(current_log, site_files)
+    return delivery_report(merge_deliveries(current_log, site_files))
+
+
+def delivery_report(log: DataFrame) -> DataFrame:
+    """Per path of a delivery log: first and latest delivery, deliveries, latest parse result."""
     return log.groupBy("path").agg(
         F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("deliveries"),

@@ -8,6 +8,8 @@ output folder is given.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,40 @@ from roofkit.plans import stats as S
 from roofkit.plans.batch import nested_site_model_run as run_nested
 from roofkit.plans.batch import site_model_run as run_landing
 from roofkit.plans.export import export_tables
-from roofkit.session import output_dir
+from roofkit.session import output_dir, path_exists
 from roofkit.sources.csv import read_csv, write_csv
 from roofkit.sources.landing import read_json_dir
 from roofkit.sources.tables import (ROOF_EDGES, ROOF_OBSTRUCTIONS, ROOF_PLANES, SITE_FILES,
                                     SITE_MODELS, read_site_models, read_table)
 
 
+def _target(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder of the output table ``name`` kept for the input folder ``data_dir``."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return output_dir(spark, f"{name}/{digest}")
+
+
+def _publish(spark: SparkSession, df: DataFrame, name: str, data_dir: str) -> DataFrame:
+    """Write a job's table (replacing earlier output) and return it as written."""
+    path = _target(spark, name, data_dir)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _upsert(spark: SparkSession, name: str, data_dir: str, merge) -> DataFrame:
+    """Merge into the target table ``name`` kept for ``data_dir``.
+
+    ``merge(current_or_None)`` gives the new table.  The merged result is
+    checkpointed (reliably, in the shared checkpoint folder) before it replaces
+    the table it was read from.
+    """
+    path = _target(spark, name, data_dir)
+    current = spark.read.parquet(path) if path_exists(spark, path) else None
+    merged = merge(current).checkpoint()
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _accepted(spark: SparkSession, data_dir: str, geometry: bool = True) -> DataFrame:
     """Accepted distinct documents; ``geometry=False`` skips reading edge end points."""
     return D.accepted_documents(read_site_models(spark, data_dir, geometry=geometry))
@@ -50,8 +79,9 @@ def mounting_planes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mounting_plane_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ring-edge x penetration-edge rows per plane (the main output)."""
-    return P.mounting_plane_table(_accepted(spark, data_dir, geometry=False))
+    """Ring-edge x penetration-edge rows per plane (the main output), written as a table."""
+    return _publish(spark, P.mounting_plane_table(_accepted(spark, data_dir, geometry=False)),
+                    "mounting_plane_table", data_dir)
 
 
 def penetration_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +111,8 @@ def correct_angles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def building_polygon_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per exterior outline edge of each building (raw ids)."""
-    return B.building_polygon_edges(_accepted(spark, data_dir))
+    return _publish(spark, B.building_polygon_edges(_accepted(spark, data_dir)),
+                    "building_polygon_edges", data_dir)
 
 
 def building_interior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +137,8 @@ def obstruction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def obstruction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Obstructions with their ring edges; documents without any obstruction edge are left out."""
-    return O.obstruction_table(_accepted(spark, data_dir, geometry=False))
+    return _publish(spark, O.obstruction_table(_accepted(spark, data_dir, geometry=False)),
+                    "obstruction_table", data_dir)
 
 
 def obstruction_table_keep_edgeless(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,14 +233,14 @@ def angle_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mounting_plane_path_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three flat tables with path-style headers; return the plane export."""
-    tables = export_tables(_accepted(spark, data_dir), output_dir(spark, "path_export"))
+    tables = export_tables(_accepted(spark, data_dir), _target(spark, "path_export", data_dir))
     return tables["mountingPlanes"]
 
 
 def nested_site_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job over stored documents in quarantine mode; rows per output."""
     return run_nested(spark, read_table(spark, data_dir, SITE_MODELS),
-               output_dir(spark, "nested_site_model_run"), on_unsupported="quarantine")
+               _target(spark, "nested_site_model_run", data_dir), on_unsupported="quarantine")
 
 
 # ------------------------------------------------------------ landed files
@@ -223,30 +255,44 @@ def landing_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected files with their reason, also written to the quarantine table."""
-    rejected = L.quarantine(_site_files(spark, data_dir))
-    rejected.write.mode("overwrite").parquet(output_dir(spark, "landing_quarantine"))
-    return spark.read.parquet(output_dir(spark, "landing_quarantine"))
+    """Rejected files with their reason, written to the quarantine table.
+
+    Accepted files go on to the landed document table.
+    """
+    files = _site_files(spark, data_dir)
+    _publish(spark, D.accepted_landed_documents(files), "landing_documents", data_dir)
+    return _publish(spark, L.quarantine(files), "landing_quarantine", data_dir)
 
 
 def landing_redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge deliveries into the delivery log keyed by path; report per path."""
-    return L.redelivery_merge(_site_files(spark, data_dir))
+    """Merge deliveries into the delivery log keyed by path; report per path.
+
+    The log is a set of (path, delivery time), so re-running on the same input
+    changes nothing; downstream tables use each path's latest delivery.
+    """
+    files = _site_files(spark, data_dir)
+    log = _upsert(spark, "landing_delivery_log", data_dir,
+                  lambda current: L.merge_deliveries(current, files))
+    return L.delivery_report(log)
 
 
 def landing_mounting_planes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mounting-plane table built from landed JSON files."""
-    return L.mounting_planes(_site_files(spark, data_dir))
+    """The mounting-plane table built from landed JSON files; rejected files are quarantined."""
+    files = _site_files(spark, data_dir)
+    _publish(spark, L.quarantine(files), "landing_quarantine", data_dir)
+    return _publish(spark, L.mounting_planes(files), "landing_mounting_planes", data_dir)
 
 
 def landing_obstruction_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The obstruction table built from landed JSON files."""
-    return L.obstruction_rows_table(_site_files(spark, data_dir))
+    """The obstruction table built from landed JSON files, written as a table."""
+    return _publish(spark, L.obstruction_rows_table(_site_files(spark, data_dir)),
+                    "landing_obstruction_table", data_dir)
 
 
 def landing_building_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The building-outline table built from landed JSON files."""
-    return L.building_edges(_site_files(spark, data_dir))
+    """The building-outline table built from landed JSON files, written as a table."""
+    return _publish(spark, L.building_edges(_site_files(spark, data_dir)),
+                    "landing_building_edges", data_dir)
 
 
 def landing_roof_material_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +307,7 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job over landed files; rows per output."""
-    return run_landing(spark, _site_files(spark, data_dir), output_dir(spark, "site_model_run"))
+    return run_landing(spark, _site_files(spark, data_dir), _target(spark, "site_model_run", data_dir))
 
 
 # ------------------------------------------------------- relational export
@@ -271,8 +317,10 @@ def _flat(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def flat_latest_planes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current-plane table: all exports upserted, later exports replacing earlier ones."""
-    return FL.merge_plane_exports(None, _flat(spark, data_dir, ROOF_PLANES))
+    """Current-plane table: exports upserted by plane_key, later exports replacing earlier ones."""
+    exports = _flat(spark, data_dir, ROOF_PLANES)
+    return _upsert(spark, "current_planes", data_dir,
+                   lambda current: FL.merge_plane_exports(current, exports))
 
 
 def flat_distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +395,7 @@ def flat_integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exported planes as CSV (replacing earlier output) and read them back."""
     planes = _flat(spark, data_dir, ROOF_PLANES)
-    path = output_dir(spark, "csv_round_trip")
+    path = _target(spark, "csv_round_trip", data_dir)
     write_csv(planes, path)
     return read_csv(spark, path, planes.schema)
 

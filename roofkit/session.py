@@ -68,3 +68,10 @@ def output_dir(spark: SparkSession, name: str) -> str:
     Re-running the job replaces what it wrote there before.
     """
     return f"{checkpoint_root(spark)}/outputs/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))

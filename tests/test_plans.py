@@ -5,18 +5,25 @@ import re
 import pytest
 
 from roofkit import queries as q
+from roofkit.plans import buildings, obstructions, planes, relational, reports
+from roofkit.plans.documents import accepted_documents
+from roofkit.sources.tables import read_site_models
 
 from conftest import data_dir
 
-UNNESTING = [q.mounting_planes, q.mounting_plane_table, q.penetration_edges,
-             q.plane_exterior_edges, q.plane_interior_edges, q.building_polygon_edges,
-             q.obstruction_rows, q.obstruction_edges, q.obstruction_table, q.correct_angles,
-             q.site_summary, q.angle_range_report]
+UNNESTING = [planes.mounting_planes, planes.mounting_plane_table, planes.penetration_edges,
+             planes.plane_exterior_edges, planes.plane_interior_edges,
+             buildings.building_polygon_edges, obstructions.obstruction_rows,
+             obstructions.obstruction_edges, obstructions.obstruction_table, planes.correct_angles,
+             relational.site_summary, reports.angle_range_report]
 
 ALL = [getattr(q, n) for n in dir(q) if not n.startswith("_") and callable(getattr(q, n))
        and getattr(getattr(q, n), "__module__", "") == q.__name__
        and n not in ("nested_site_model_run", "site_model_run", "csv_round_trip",
-                     "landing_quarantine", "mounting_plane_path_export", "json_dir_scan")]
+                     "landing_quarantine", "mounting_plane_path_export", "json_dir_scan",
+                     "mounting_plane_table", "building_polygon_edges", "obstruction_table",
+                     "landing_mounting_planes", "landing_obstruction_table",
+                     "landing_building_edges", "landing_redelivery_merge", "flat_latest_planes")]
 
 
 def plan_of(df) -> str:
@@ -34,7 +41,7 @@ def test_no_python_evaluation(spark, job):
 @pytest.mark.parametrize("job", UNNESTING, ids=[j.__name__ for j in UNNESTING])
 def test_unnesting_shuffles_only_for_copies(spark, job):
     """The only exchanges hash the document key, to find and drop copied documents."""
-    plan = plan_of(job(spark, data_dir("sf0.01")))
+    plan = plan_of(job(accepted_documents(read_site_models(spark, data_dir("sf0.01")))))
     exchanges = re.findall(r"(?<!Broadcast)Exchange (\w+)\(([^,\)]+)", plan)
     for kind, first_key in exchanges:
         assert kind in ("hashpartitioning", "SinglePartition"), kind
