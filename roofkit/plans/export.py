@@ -1,10 +1,9 @@
 """Export of the three flat tables with path-style column headers.
 
-Downstream consumers of the original job read column names that spell the
-JSON path of each value (``siteModel_buildings_mountingPlanes_area`` and so
+Downstream consumers read column names that spell the JSON path of each value (``siteModel_buildings_mountingPlanes_area`` and so
 on).  These exports rename the roofkit tables into that layout with one
 projection each; the penetration id takes the penetration edge id column, as
-in the original layout.
+that layout expects.
 """
 
 from __future__ import annotations

@@ -78,7 +78,7 @@ def obstruction_table(docs: DataFrame, keep_edgeless: bool = False) -> DataFrame
     """Each obstruction with its ring edges; an edgeless one keeps one null-edge row.
 
     By default a document in which no obstruction has any ring edge contributes
-    no rows at all (the original job's rule); ``keep_edgeless=True`` keeps
+    no rows at all (the established rule of this output); ``keep_edgeless=True`` keeps
     every obstruction.  The rule is evaluated per document row, so it needs no
     join.
     """
