@@ -2,8 +2,8 @@
 
 Downstream consumers read column names that spell the JSON path of each
 value (``siteModel_buildings_mountingPlanes_area`` and so on).  These exports
-rename the roofkit tables into that layout with one projection each; the penetration id takes the penetration edge id column, as
-that layout expects.
+rename the roofkit tables into that layout with one projection each; the
+penetration id takes the penetration edge id column, as that layout expects.
 """
 
 from __future__ import annotations
