@@ -91,4 +91,4 @@ def non_null_count(c: Column | str) -> Column:
 def nullify_empty_arrays(c: Column | str) -> Column:
     """Turn an empty array into null; other arrays (and null) are kept."""
     c = _col(c)
-    return F.when(F.size(c) > 0, c)
+    return F.when(c.isNotNull() & (F.size(c) > 0), c)

@@ -107,7 +107,7 @@ def _sum_over(arr: Column, value) -> Column:
 
 
 def _count_non_null(arr: Column) -> Column:
-    return F.coalesce(F.size(F.filter(arr, lambda e: e.isNotNull())), F.lit(0))
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(F.filter(arr, lambda e: e.isNotNull())))
 
 
 def exterior_edge_count(p: Column) -> Column:

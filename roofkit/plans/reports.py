@@ -40,7 +40,7 @@ def _planes(docs: DataFrame) -> Column:
 
 
 def _count(arr: Column, cond) -> Column:
-    return F.coalesce(F.size(F.filter(arr, cond)), F.lit(0)).cast("long")
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(F.filter(arr, cond))).cast("long")
 
 
 def _field_is_sentinel(field: str):
@@ -72,7 +72,7 @@ def sentinel_counts(docs: DataFrame) -> DataFrame:
         else:
             arr = _planes(docs) if kind == "p" else obstructions
             per_doc += [_count(arr, _field_is_sentinel(field)), _count(arr, _field_is_null(field)),
-                        F.coalesce(F.size(arr), F.lit(0)).cast("long")]
+                        F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("long")]
     names = [f"c{i}" for i in range(len(per_doc))]
     totals = docs.select(*[c.alias(n) for c, n in zip(per_doc, names)]).agg(
         *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])
