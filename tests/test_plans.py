@@ -47,3 +47,15 @@ def test_unnesting_shuffles_only_for_copies(spark, job):
         assert kind in ("hashpartitioning", "SinglePartition"), kind
         if kind == "hashpartitioning":
             assert first_key.startswith("source_file"), first_key
+
+
+def test_scan_is_narrow_and_filtered(spark):
+    """The version gate reaches the parquet scan, and unused edge points are not read."""
+    docs = accepted_documents(read_site_models(spark, data_dir("sf0.01"), geometry=False))
+    df = planes.mounting_plane_table(docs)
+    formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "In(version, [v1,v2,v3])" in formatted
+    scans = [s for s in re.findall(r"ReadSchema: (.*)", formatted) if "siteModel" in s]
+    assert scans
+    for schema in scans:
+        assert "start:" not in schema and "end:" not in schema
