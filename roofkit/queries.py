@@ -202,8 +202,9 @@ def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relational_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integrity report of the normalised entity tables."""
-    return R.relational_model(_accepted(spark, data_dir))
+    """Write one table per entity and return their integrity report."""
+    return R.relational_model(_accepted(spark, data_dir),
+                              _target(spark, "relational_model", data_dir))
 
 
 def version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
