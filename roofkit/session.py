@@ -42,11 +42,13 @@ def build_session(master: str | None = None, app_name: str = "roofkit",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster the setting points at shared storage and is used as is.  Only
-    when it is unset (local runs and tests) is a scratch folder made, once per
+    On a cluster the setting points at shared storage and is used as is (a
+    checkpoint folder already set on the Spark context counts too).  Only when
+    neither is set (local runs and tests) is a scratch folder made, once per
     Spark context.
     """
-    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    root = (spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+            or spark.sparkContext.getCheckpointDir())
     if not root:
         key = id(spark.sparkContext)
         if key not in _fallback_roots:
