@@ -19,7 +19,7 @@ text; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
@@ -36,6 +36,7 @@ LEAF_CHARS = 4096
 #: A join must settle at least this many characters away: longer than any added token.
 GUARD_CHARS = 64
 CACHED_WORDS = 400_000
+TEXTS_AT_ONCE = 2000
 
 Token = tuple[int, int, int]
 
@@ -92,20 +93,23 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.known: dict[bytes, tuple[int, ...]] = {}
 
-    def encode(self, text: bytes) -> list[int]:
-        words = text.split()
-        new = list({w for w in words if w not in self.known})
-        if new:
+    def encode(self, texts: list[bytes]) -> Iterator[list[int]]:
+        """The token ids of each text; words that are new are encoded together."""
+        for begin in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [t.split() for t in texts[begin:begin + TEXTS_AT_ONCE]]
             if len(self.known) > CACHED_WORDS:
                 self.known = {}
-                new = list(set(words))
-            short = [w for w in new if len(w) <= LEAF_CHARS]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in short],
-                                                     add_special_tokens=False)
-            self.known.update((w, tuple(e.ids)) for w, e in zip(short, found))
-            self.known.update((w, tuple(encode_long(self.tokenizer, w.decode("utf-8", "replace"))))
-                              for w in new if len(w) > LEAF_CHARS)
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+            self._learn(set().union(*split).difference(self.known))
+            for words in split:
+                yield list(chain.from_iterable(map(self.known.__getitem__, words)))
+
+    def _learn(self, words: set[bytes]) -> None:
+        short = [w for w in words if len(w) <= LEAF_CHARS]
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in short],
+                                                 add_special_tokens=False)
+        self.known.update((w, tuple(e.ids)) for w, e in zip(short, found))
+        self.known.update((w, tuple(encode_long(self.tokenizer, w.decode("utf-8", "replace"))))
+                          for w in words if len(w) > LEAF_CHARS)
 
     def decode(self, ids: list[int]) -> str:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
@@ -127,7 +131,7 @@ def token_ids(model: str) -> Callable[[Column], Column]:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model)
-        return pa.array([encoder.encode(t.as_py() or b"") for t in texts], pa.list_(pa.int32()))
+        return pa.array(encoder.encode(texts.to_pylist()), pa.list_(pa.int32()))
     return encode
 
 
@@ -159,8 +163,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     def digest(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model)
         rows = []
-        for text in texts:
-            ids = encoder.encode(text.as_py() or b"")
+        for ids in encoder.encode(texts.to_pylist()):
             rows.append((len(ids), sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
                          sha256(encoder.decode(ids).encode()).hexdigest()))
         n, by_ids, by_text = zip(*rows) if rows else ((), (), ())
