@@ -6,7 +6,8 @@ by hash, at the same place.  So only these runs, the anchors, are compared
 across documents: a window whose anchor occurs once occurs once itself.
 
 Documents are told apart by their number and a hash of their text, so rows that
-repeat an id do no harm; equal rows are the same document.
+repeat an id do no harm; equal rows are the same document.  Anchors carry the
+number alone: where texts share one, each is searched at the places of all.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from roofkit.llm.texts import as_bytes, documents, packed
 _OLDEST = -(2 ** 63)
 _HASH, _PLACE = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 _MULTIPLIER, _MIXER, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(29)
-KEYS = ["doc", "part"]
+KEYS = ("doc", "part")
 
 
 def run_hashes(units: np.ndarray, count: int, step: int = 1) -> np.ndarray:
@@ -71,9 +72,14 @@ def later_copies(texts: DataFrame) -> DataFrame:
     return marked.join(first, ["part", "again"]).where("doc > first").select(*KEYS).distinct()
 
 
-def with_texts(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+def without_copies(places: DataFrame, copies: DataFrame) -> DataFrame:
+    """``places`` by ``doc``, with the parts of that number that need no search, being later copies."""
+    return places.join(copies.groupBy("doc").agg(F.collect_set("part").alias("copied")), "doc", "left")
+
+
+def with_texts(texts: DataFrame, found: DataFrame, how: str, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """``texts`` joined to what was found in them; texts are compressed while they move."""
-    return texts.withColumn("text", packed("text")).join(found, KEYS, how)
+    return texts.withColumn("text", packed("text")).join(found, list(keys), how)
 
 
 def repeated(rows: DataFrame, *keys: str) -> DataFrame:

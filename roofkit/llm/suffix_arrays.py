@@ -28,12 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from roofkit.llm.passages import (KEYS, anchor_of_windows, covered, later_copies, numbered, removed_windows,
-                                  repeated, run_hashes, runs, with_texts)
+from roofkit.llm.passages import (anchor_of_windows, covered, later_copies, numbered, removed_windows, repeated,
+                                  run_hashes, runs, with_texts, without_copies)
 from roofkit.llm.texts import unpacked
 
 WINDOW = 100
-ANCHOR = 25
+ANCHOR = 40
 BYTES_AT_ONCE = 1_000_000
 _UNITS = np.random.default_rng(1).integers(0, 2 ** 64, 256, np.uint64)
 _FOUND = pa.schema([("doc", pa.int64()), ("part", pa.int64()), ("start", pa.int32()), ("n", pa.int32()),
@@ -47,9 +47,9 @@ def _anchor_hashes(text: bytes) -> np.ndarray:
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin in range(0, batch.num_rows, 1000):
-            part = batch.slice(begin, 1000)
+            rows = batch.slice(begin, 1000)
             sizes, places, keys = [], [], []
-            for text in part["text"]:
+            for text in rows["text"]:
                 hashes = _anchor_hashes(text.as_py())
                 at = np.unique(anchor_of_windows(hashes, WINDOW - ANCHOR + 1))
                 sizes.append(len(at))
@@ -57,9 +57,9 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys.append(hashes[at])
             if sum(sizes):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(part["doc"].to_numpy(), sizes)), pa.array(np.repeat(part["part"].to_numpy(), sizes)),
+                    [pa.array(np.repeat(rows["doc"].to_numpy(), sizes)),
                      pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(keys).view(np.int64))],
-                    ["doc", "part", "at", "anchor"])
+                    ["doc", "at", "anchor"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,13 +72,14 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     later: list[tuple] = []
     held = 0
     for batch in batches:
-        for row in zip(*(batch[c] for c in ("doc", "part", "text", "places"))):
-            doc, part, data, places = (v.as_py() for v in row)
+        for row in zip(*(batch[c] for c in ("doc", "part", "text", "places", "copied"))):
+            doc, part, data, places, copied = (v.as_py() for v in row)
+            if part in (copied or ()):
+                continue
             text = unpacked(data)
             hashes = _anchor_hashes(text)
             anchor = anchor_of_windows(hashes, WINDOW - ANCHOR + 1)
-            alive = np.zeros(len(hashes), bool)
-            alive[places] = True
+            alive = np.isin(np.arange(len(hashes)), places)
             # windows with the same anchor are neighbours
             begin = np.flatnonzero(np.diff(anchor, prepend=-1))
             size = np.diff(np.append(begin, len(anchor)))
@@ -228,11 +229,11 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes left as ``text``."""
     texts = numbered(docs, id_col, text_col)
     copies = later_copies(texts)
-    anchors = texts.select("doc", "part", "text").mapInArrow(_anchors, "doc long, part long, at int, anchor long")
-    places = (repeated(anchors, "anchor").groupBy(*KEYS).agg(F.collect_list("at").alias("places"))
-              .join(copies, KEYS, "left_anti"))
-    around = with_texts(texts, places, "inner").select("doc", "part", "text", "places").mapInArrow(
-        _surroundings, "doc long, part long, start int, n int, anchor long, around binary")
+    anchors = texts.select("doc", "text").mapInArrow(_anchors, "doc long, at int, anchor long")
+    places = repeated(anchors, "anchor").groupBy("doc").agg(F.collect_list("at").alias("places"))
+    around = (with_texts(texts, without_copies(places, copies), "inner", ("doc",))
+              .select("doc", "part", "text", "places", "copied").mapInArrow(
+                  _surroundings, "doc long, part long, start int, n int, anchor long, around binary"))
     found = (around.repartition("anchor").sortWithinPartitions("anchor", "around", "doc", "start")
              .mapInArrow(_previous_factors, "doc long, part long, start int, n int"))
     return (with_texts(texts, removed_windows(found, copies), "left")

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from roofkit.llm.passages import (KEYS, anchor_of_windows, covered, later_copies, numbered, removed_windows,
-                                  repeated, run_hashes, runs, with_texts)
+from roofkit.llm.passages import (anchor_of_windows, covered, later_copies, numbered, removed_windows, repeated,
+                                  run_hashes, with_texts, without_copies)
 from roofkit.llm.texts import stored, unpacked
 
 SHORT = 5
@@ -45,9 +45,9 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors of each text, with the hashes of the runs twice as long to their right and left."""
     for batch in batches:
         for begin in range(0, batch.num_rows, 1000):
-            columns: list[list[np.ndarray]] = [[] for _ in range(6)]
-            part = batch.slice(begin, 1000)
-            for doc, key, text in zip(part["doc"].to_pylist(), part["part"].to_pylist(), part["text"]):
+            columns: list[list[np.ndarray]] = [[] for _ in range(5)]
+            rows = batch.slice(begin, 1000)
+            for doc, text in zip(rows["doc"].to_pylist(), rows["text"]):
                 short = _short_runs(text.as_py())
                 at = np.unique(anchor_of_windows(short, WINDOW - SHORT + 1))
                 if not len(at):
@@ -55,15 +55,13 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 longer = run_hashes(short, 2, SHORT)
                 right = longer[np.minimum(at, len(longer) - 1)]
                 left = longer[np.maximum(at - SHORT, 0)]
-                for column, values in zip(columns, (np.full(len(at), doc), np.full(len(at), key), at, short[at],
-                                                    right, left)):
+                for column, values in zip(columns, (np.full(len(at), doc), at, short[at], right, left)):
                     column.append(values)
             if columns[0]:
-                doc, key, at, short, right, left = (np.concatenate(c) for c in columns)
+                doc, at, *hashes = (np.concatenate(c) for c in columns)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc), pa.array(key), pa.array(at.astype(np.int32)), *(pa.array(c.view(np.int64))
-                                                                                  for c in (short, right, left))],
-                    ["doc", "part", "at", "short", "right", "left"])
+                    [pa.array(doc), pa.array(at.astype(np.int32)), *(pa.array(h.view(np.int64)) for h in hashes)],
+                    ["doc", "at", "short", "right", "left"])
 
 
 def _settled(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -103,13 +101,14 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows whose runs of 10 words repeat, as hashes of 20 words."""
     rows, held = [], 0
     for batch in batches:
-        for row in zip(*(batch[c] for c in ("doc", "part", "text", "right", "left"))):
-            doc, part, text, right, left = (v.as_py() for v in row)
+        for row in zip(*(batch[c] for c in ("doc", "part", "text", "right", "left", "copied"))):
+            doc, part, text, right, left, copied = (v.as_py() for v in row)
+            if part in (copied or ()):
+                continue
             short = _short_runs(unpacked(text))
             anchor = anchor_of_windows(short, WINDOW - SHORT + 1)
             start = np.arange(len(anchor))
-            alive = np.zeros((2, len(short)), bool)
-            alive[0, right], alive[1, left] = True, True
+            alive = np.array([np.isin(np.arange(len(short)), side) for side in (right, left)])
             start = start[alive[(start + DOUBLED < anchor).astype(np.int8), anchor]]
             if len(start):
                 hashes = run_hashes(run_hashes(short, 2, SHORT), 2, DOUBLED)
@@ -142,17 +141,18 @@ def drop_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``doc_id``, ``n_words``, ``n_removed`` and the ``text`` left, its words joined by one space."""
     texts = numbered(docs, id_col, text_col)
     copies = stored(later_copies(texts), "later-copies")
-    anchors = texts.select("doc", "part", "text").mapInArrow(
-        _anchors, "doc long, part long, at int, short long, right long, left long")
+    anchors = texts.select("doc", "text").mapInArrow(
+        _anchors, "doc long, at int, short long, right long, left long")
     side = F.explode(F.array(F.struct(F.col("right").alias("run"), F.lit(0).alias("side")),
                              F.struct(F.col("left").alias("run"), F.lit(1).alias("side"))))
-    doubled = stored(repeated(anchors, "short").select("doc", "part", "at", side.alias("s"))
-                     .select("doc", "part", "at", "s.*"), "doubled-runs")
-    alive = (repeated(doubled, "run", "side").join(copies, KEYS, "left_anti").groupBy(*KEYS)
+    doubled = stored(repeated(anchors, "short").select("doc", "at", side.alias("s")).select("doc", "at", "s.*"),
+                     "doubled-runs")
+    alive = (repeated(doubled, "run", "side").groupBy("doc")
              .agg(F.collect_list(F.when(F.col("side") == 0, F.col("at"))).alias("right"),
                   F.collect_list(F.when(F.col("side") == 1, F.col("at"))).alias("left")))
-    windows = with_texts(texts, alive, "inner").select("doc", "part", "text", "right", "left").mapInArrow(
-        _windows, "doc long, part long, start int, n int, key long, settled boolean")
+    windows = (with_texts(texts, without_copies(alive, copies), "inner", ("doc",))
+               .select("doc", "part", "text", "right", "left", "copied").mapInArrow(
+                   _windows, "doc long, part long, start int, n int, key long, settled boolean"))
     in_order = Window.partitionBy("key", "settled").orderBy("doc", "start")
     found = windows.withColumn("place", F.rank().over(in_order)).where("settled OR place > 1")
     return (with_texts(texts, removed_windows(found, copies), "left")
