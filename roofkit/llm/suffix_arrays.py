@@ -33,7 +33,7 @@ from roofkit.llm.passages import (anchor_of_windows, covered, later_copies, numb
 from roofkit.llm.texts import unpacked
 
 WINDOW = 100
-ANCHOR = 40
+ANCHOR = 32
 BYTES_AT_ONCE = 1_000_000
 _UNITS = np.random.default_rng(1).integers(0, 2 ** 64, 256, np.uint64)
 _FOUND = pa.schema([("doc", pa.int64()), ("part", pa.int64()), ("start", pa.int32()), ("n", pa.int32()),
@@ -41,7 +41,7 @@ _FOUND = pa.schema([("doc", pa.int64()), ("part", pa.int64()), ("start", pa.int3
 
 
 def _anchor_hashes(text: bytes) -> np.ndarray:
-    return run_hashes(run_hashes(_UNITS[np.frombuffer(text, np.uint8)], 5), ANCHOR // 5, 5)
+    return run_hashes(run_hashes(_UNITS[np.frombuffer(text, np.uint8)], 4), ANCHOR // 4, 4)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,12 +102,24 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _rows(earliest: dict, later: list[tuple]) -> Iterator[pa.RecordBatch]:
     rows = [(d, p, s, n, key, around) for (key, around), (d, s, p, n) in earliest.items()]
-    rows += [(d, p, s, n, p, None) for d, s, p, n in later]
+    rows += [(d, p, s, n, p, None) for d, p, s, n in _merged(later)]
     for i in range(0, len(rows), 50_000):
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i:i + 50_000]), _FOUND.types)],
                                          schema=_FOUND)
 
 
+def _merged(later: list[tuple]) -> Iterator[tuple]:
+    """Neighbouring runs ``(doc, start, part, n)`` of windows as one run."""
+    doc, start, part, n = np.array(later, np.int64).reshape(-1, 4).T
+    order = np.lexsort((start, part, doc))
+    doc, start, part, n = (c[order] for c in (doc, start, part, n))
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (part[1:] != part[:-1]) | (start[1:] != start[:-1] + n[:-1])
+    begin = np.flatnonzero(new)
+    sizes = np.add.reduceat(n, begin) if len(begin) else n
+    return zip(*(c.tolist() for c in (doc[begin], part[begin], start[begin], sizes)))
+
+
 def _ranks(high: np.ndarray, low: np.ndarray | None = None) -> np.ndarray:
     """Rank of each (high, low) among all; equal pairs have equal ranks."""
     key = high if low is None else (high << np.uint64(32)) | low
