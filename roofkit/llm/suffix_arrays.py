@@ -33,14 +33,16 @@ from roofkit.llm.passages import (anchor_of_windows, covered, later_copies, numb
 from roofkit.llm.texts import unpacked
 
 WINDOW = 100
-ANCHOR = 32
+ANCHOR = 24
 BYTES_AT_ONCE = 1_000_000
+_TO_48 = np.uint64(16)
 _UNITS = np.random.default_rng(1).integers(0, 2 ** 64, 256, np.uint64)
 _FOUND = pa.schema([("doc", pa.int64()), ("part", pa.int64()), ("start", pa.int32()), ("n", pa.int32()),
                     ("anchor", pa.int64()), ("around", pa.binary())])
 
 
 def _anchor_hashes(text: bytes) -> np.ndarray:
+    """Hashes to find places by; as anchors they move with 48 bits, and chance matches only cost a comparison."""
     return run_hashes(run_hashes(_UNITS[np.frombuffer(text, np.uint8)], 4), ANCHOR // 4, 4)
 
 
@@ -54,7 +56,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = np.unique(anchor_of_windows(hashes, WINDOW - ANCHOR + 1))
                 sizes.append(len(at))
                 places.append(at)
-                keys.append(hashes[at])
+                keys.append(hashes[at] >> _TO_48)
             if sum(sizes):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(rows["doc"].to_numpy(), sizes)),
@@ -85,7 +87,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             size = np.diff(np.append(begin, len(anchor)))
             chosen = alive[anchor[begin]]
             for start, n, key in zip(begin[chosen].tolist(), size[chosen].tolist(),
-                                     hashes[anchor[begin[chosen]]].view(np.int64).tolist()):
+                                     (hashes[anchor[begin[chosen]]] >> _TO_48).tolist()):
                 around = text[start:start + n - 1 + WINDOW]
                 mine, other = (doc, start, part, n), earliest.setdefault((key, around), (doc, start, part, n))
                 if mine[:2] < other[:2]:
