@@ -247,7 +247,7 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     part = F.xxhash64(F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b"")))
     rows = (docs.select(F.struct("*").alias("row"), number.alias("doc"), part.alias("part"),
                         F.coalesce(F.col(f"`{text_col}`").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("has_words"))
-            .join(gone, KEYS, "left_anti"))
+            .join(gone, list(KEYS), "left_anti"))
     # of equal rows one stays
     alike = F.row_number().over(Window.partitionBy(*KEYS).orderBy("has_words"))
     return rows.withColumn("n", alike).where("n = 1 OR NOT has_words").select("row.*")
