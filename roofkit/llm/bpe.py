@@ -35,8 +35,8 @@ from roofkit.llm.texts import as_bytes, documents
 LEAF_CHARS = 4096
 #: A join must settle at least this many characters away: longer than any added token.
 GUARD_CHARS = 64
-CACHED_WORDS = 400_000
-TEXTS_AT_ONCE = 2000
+CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 1000
 
 Token = tuple[int, int, int]
 
@@ -130,8 +130,10 @@ def token_ids(model: str) -> Callable[[Column], Column]:
     """A column function from UTF-8 bytes to the array of token ids."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
-        return pa.array(encoder.encode(texts.to_pylist()), pa.list_(pa.int32()))
+        # as arrays of 4 bytes a token; Python numbers would take nine times as much
+        ids = [np.array(i, np.int32) for i in _encoder(model).encode(texts.to_pylist())]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
     return encode
 
 
