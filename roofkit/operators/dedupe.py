@@ -1,12 +1,7 @@
 """Keeping one row per key: exact copies and re-delivered versions.
 
-Documents and landed files are wide (whole nested documents, raw JSON
-bodies), while copies and re-deliveries are rare.  Shuffling every row to
-find the few repeated keys would move the whole input across the network, so
-:func:`keep_one_per_key` first counts keys on the key columns alone (a narrow
-scan with map-side partial counts), and then only rows of repeated keys are
-shuffled.  The repeated keys are broadcast only when their number is below a
-bound that is checked at run time; beyond it the plain shuffle is used.
+The rows are shuffled once, by their key, and the plan is the same whatever
+the size of the input or the number of copies.
 """
 
 from __future__ import annotations
@@ -14,35 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of repeated keys that is broadcast to every task.
-BROADCAST_KEY_LIMIT = 1_000_000
-
 
 def _keep_latest(df: DataFrame, keys: list[str], order_col: str | None) -> DataFrame:
-    if order_col is None:
-        return df.dropDuplicates(keys)
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    # a window sorts and can spill; an aggregate would copy each wide row into its buffer
+    order = F.lit(1) if order_col is None else F.col(order_col).desc()
+    w = Window.partitionBy(*keys).orderBy(order)
     return df.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk")
 
 
-def keep_one_per_key(df: DataFrame, keys: list[str], order_col: str | None = None,
-                     broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def keep_one_per_key(df: DataFrame, keys: list[str], order_col: str | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``, or any row.
 
     Rows that tie on the key (and on ``order_col``) must be identical copies,
     so which one survives does not matter.
     """
-    cols = df.columns
-    repeated = (df.groupBy(*keys).count().where(F.col("count") > 1).select(*keys))
-    n_repeated = repeated.count()
-    if n_repeated == 0:
-        return df
-    if n_repeated > broadcast_limit:
-        return _keep_latest(df, keys, order_col).select(*cols)
-    small = F.broadcast(repeated)
-    single = df.join(small, keys, "left_anti").select(*cols)
-    multi = _keep_latest(df.join(small, keys, "left_semi").select(*cols), keys, order_col)
-    return single.unionByName(multi.select(*cols))
+    return _keep_latest(df, keys, order_col).select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:

@@ -84,37 +84,46 @@ def normalize_records(df: DataFrame, record_path: list[str], meta: Iterable[str]
     """Follow ``record_path`` through structs and arrays, one row per final element.
 
     Each array step is unnested with its position (``<step>_pos``); null or
-    empty arrays give no rows.  ``meta`` names columns of ``df`` repeated on
-    every row (absent ones are null).  The final elements are flattened with
-    :func:`flatten_struct` and prefixed with ``record_prefix``.
+    empty arrays give no rows.  ``meta`` names what is repeated on every row:
+    columns of ``df``, or dotted paths to fields of any struct on the way
+    (``site.buildings.area``).  Absent ones are null.  The final elements are
+    flattened with :func:`flatten_struct` and prefixed with ``record_prefix``.
     """
     meta = list(meta)
-    present = [m for m in meta if m in df.columns]
-    carried = [F.col(f"`{m}`") for m in present] + [F.lit(None).cast("string").alias(m)
-                                                    for m in meta if m not in present]
-    cur = df.select(*carried, F.col(f"`{record_path[0]}`").alias("_node"))
+    carried = [m for m in meta if m in df.columns]
     positions: list[str] = []
+
+    def kept() -> list[Column]:
+        return [F.col(f"`{c}`") for c in carried + positions]
+
+    node = F.col("_node")
+    cur = df.select(*kept(), F.col(f"`{record_path[0]}`").alias("_node"))
     dt = df.schema[record_path[0]].dataType
-    name = record_path[0]
-    steps = list(record_path[1:])
+    walked, steps = [record_path[0]], list(record_path[1:])
     while True:
         if isinstance(dt, T.ArrayType):
-            pos = f"{name}_pos"
+            pos = f"{walked[-1]}_pos"
             while pos in positions or pos in meta:
                 pos = f"{pos}_"
-            cur = (cur.select(*meta, *positions, F.posexplode("_node").alias(pos, "_node"))
-                   .where(F.col("_node").isNotNull()))
+            cur = cur.select(*kept(), F.posexplode("_node").alias(pos, "_node")).where(node.isNotNull())
             positions.append(pos)
             dt = dt.elementType
             continue
         if not steps:
             break
+        if isinstance(dt, T.StructType):
+            here = {".".join([*walked, name]): name for name in dt.fieldNames()}
+            found = [m for m in meta if m in here and m not in carried]
+            cur = cur.select(*kept(), *[node[here[m]].alias(m) for m in found], "_node")
+            carried += found
         step = steps.pop(0)
         if not isinstance(dt, T.StructType) or step not in dt.fieldNames():
             raise ValueError(f"record path step {step!r} does not exist")
-        cur = cur.select(*meta, *positions, F.col("_node")[step].alias("_node"))
+        cur = cur.select(*kept(), node[step].alias("_node"))
         dt = dt[step].dataType
-        name = step
+        walked.append(step)
+    cur = cur.select(*[F.col(f"`{m}`") if m in carried else F.lit(None).cast("string").alias(m) for m in meta],
+                     *positions, "_node")
     if isinstance(dt, T.StructType):
         flat = flatten_struct(cur, sep=sep, columns=["_node"])
         renamed = [F.col(f"`{c}`").alias(record_prefix + c[len("_node") + len(sep):])
@@ -130,15 +139,19 @@ def flatten_array_column(df: DataFrame, array_col: str, keys: Iterable[str],
 
     Each element becomes a row (with ``<array_col>_pos``); with a
     ``record_path`` the elements are normalised further along that path with
-    the prefix ``<array_col>_<path>_``, otherwise they are flattened.
+    the prefix ``<array_col>_<path>_``, otherwise they are flattened.  ``meta``
+    names columns of ``df`` or fields of the element itself to repeat.
     """
-    keys = list(keys)
+    keys, meta = list(keys), list(meta)
     rows = explode_with_position(df, array_col, f"{array_col}_pos", "_elem",
                                  keep=keys + [m for m in meta if m in df.columns])
     if record_path:
         prefix = f"{array_col}{sep}{sep.join(record_path)}{sep}"
-        return normalize_records(rows, ["_elem", *record_path], meta=[*keys, f"{array_col}_pos", *meta],
-                                 record_prefix=prefix, sep=sep)
+        own = {f"_elem.{m}": m for m in meta if m not in df.columns}
+        names = [m if m in df.columns else f"_elem.{m}" for m in meta]
+        child = normalize_records(rows, ["_elem", *record_path], meta=[*keys, f"{array_col}_pos", *names],
+                                  record_prefix=prefix, sep=sep)
+        return child.toDF(*[own.get(c, c) for c in child.columns])
     flat = flatten_struct(rows, sep=sep, columns=["_elem"])
     return flat.toDF(*[f"{array_col}{c[len('_elem'):]}" if c.startswith("_elem") else c
                        for c in flat.columns])

@@ -161,7 +161,12 @@ def unknown_field_paths(body: Column, schema: T.StructType = STORED_DOCUMENT) ->
 
 
 def schema_drift(site_files: DataFrame) -> DataFrame:
-    """Unknown fields of parsed latest deliveries, with how many files carry each."""
+    """Unknown fields of parsed latest deliveries, with how many files carry each.
+
+    A document that repeats a key is valid JSON; without the session setting
+    made here it would not become a VARIANT and its fields would not count.
+    """
+    site_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     files = latest_deliveries(site_files).where(is_single_json_object("body"))
     return (files.select("path", F.explode(unknown_field_paths(F.col("body"))).alias("field_path"))
             .groupBy("field_path").agg(F.count(F.lit(1)).alias("files")))

@@ -437,13 +437,14 @@ def normalize_plane_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plane records normalised generically, with path-style names and document meta fields.
 
     The generic counterpart of the plane table: follows siteModel.buildings.mountingPlanes,
-    repeats the document fields on each row and flattens the plane objects into
+    repeats the document's and building's fields on each row and flattens the plane objects into
     ``siteModel_buildings_mountingPlanes_<path>`` columns; arrays stay whole.
     """
     docs = _accepted(spark, data_dir, geometry=False)
     return normalize_records(docs, ["siteModel", "buildings", "mountingPlanes"],
                              meta=["source_file", "id", "installationId", "dateCreated", "version",
-                                   "externalSiteModelSourceId"],
+                                   "externalSiteModelSourceId", "siteModel.buildings.isPrimaryBuilding",
+                                   "siteModel.buildings.totalRoofArea"],
                              record_prefix="siteModel_buildings_mountingPlanes_", sep=".")
 
 

@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = (spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
             or spark.sparkContext.getCheckpointDir())
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         key = id(spark.sparkContext)
         if key not in _fallback_roots:
             _fallback_roots[key] = tempfile.mkdtemp(prefix="roofkit-ckpt-")

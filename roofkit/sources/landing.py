@@ -20,16 +20,21 @@ DOCUMENT_FIELDS = ["id", "installationId", "dateCreated", "version",
 
 
 def is_single_json_object(body: Column | str) -> Column:
-    """True when the text is exactly one JSON object, white space around it allowed.
+    """True when the text is exactly one valid JSON object, white space around it allowed.
 
-    ``json_object_keys`` is null unless the text starts with a valid object;
-    wrapping the text in brackets and counting array elements rejects trailing
-    content after that object.
+    Spark's JSON functions stop at the end of the first value and accept single
+    quotes, so the text is also read as an element of an array, which rejects a
+    second value; as a member of an object, which rejects closing brackets after
+    it; and with single quotes and raw line breaks in strings ruled out.
     """
     body = F.col(body) if isinstance(body, str) else body
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    as_element = F.concat(F.lit("["), body, F.lit("]"))
+    as_member = F.concat(F.lit('{"d":'), body, F.lit(',"_end":1}'))
+    strict = F.from_json(body, "map<string,string>", {"allowSingleQuotes": "false"})
     return F.coalesce(F.json_object_keys(body).isNotNull()
-                      & (F.json_array_length(wrapped) == 1), F.lit(False))
+                      & (F.json_array_length(as_element) == 1)
+                      & (F.json_object_keys(as_member) == F.array(F.lit("d"), F.lit("_end")))
+                      & strict.isNotNull(), F.lit(False))
 
 
 def latest_deliveries(site_files: DataFrame) -> DataFrame:

@@ -112,3 +112,21 @@ def test_schema_drift(spark):
     assert got == {"surveyTool": 2,
                    "siteModel.buildings.mountingPlanes.obstructionHeight": 1,
                    "siteModel.buildings.mountingPlanes.polygon.exteriorRing.edges.w": 1}
+
+
+def test_only_one_valid_object_is_a_document(spark):
+    # made-up bodies, most of them damaged on purpose
+    from roofkit.sources.landing import is_single_json_object
+    good = ['{"a": 1}', ' {"a": {"b": [1, "]"]}}\n', "{}", '{"a": 1, "a": 2}']
+    bad = ['{"a": 1}]', '{"a": 1}] junk', "{'a': 1}", '{"a": "x\ny"}', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}',
+           '[{"a": 1}]', '{"a": ', "", "null", '{"a": 1}, "x": {"b": 2}', None]
+    df = spark.createDataFrame([(b,) for b in good + bad], "body string").withColumn("ok", is_single_json_object("body"))
+    got = {r.body: r.ok for r in df.collect()}
+    assert [b for b in good if not got[b]] == [] and [b for b in bad if got[b]] == []
+
+
+def test_a_repeated_key_does_not_hide_unknown_fields(spark):
+    from roofkit.plans.landing import schema_drift
+    body = '{"id": "a", "id": "b", "version": "v1", "surveyTool": "x"}'
+    files = spark.sql("SELECT 'p' AS path, timestamp'2024-01-01' AS landed_at").selectExpr("*", f"'{body}' AS body")
+    assert [tuple(r) for r in schema_drift(files).collect()] == [("surveyTool", 1)]

@@ -99,9 +99,6 @@ def test_keep_one_per_key(spark):
     assert latest == [("a", 1, "x"), ("b", 2, "new"), ("c", 5, "only")]
     copies = keep_one_per_key(df.where("k = 'a'"), ["k"])
     assert copies.count() == 1
-    # the same result when the repeated keys exceed the broadcast bound
-    forced = keep_one_per_key(df, ["k"], "t", broadcast_limit=0).where("k IS NOT NULL")
-    assert sorted(tuple(r) for r in forced.collect()) == latest
 
 
 def test_nested_operators(spark):
@@ -136,3 +133,15 @@ def test_small_column_helpers(spark):
     df = spark.createDataFrame([(1, [1]), (2, []), (3, None)], "k int, a array<int>")
     assert [r[0] for r in df.select(nullify_empty_arrays("a")).collect()] == [[1], None, None]
     assert prefix_columns(df, "p_", exclude=["k"]).columns == ["k", "p_a"]
+
+
+def test_fields_of_every_level_are_repeated(spark):
+    df = spark.createDataFrame(
+        [(7, {"rows": [{"id": "p", "ref": "o1", "ring": {"edges": [{"e": 1}, {"e": 2}]}}, {"id": "q", "ring": None}]})],
+        "k int, site struct<rows:array<struct<id:string, ref:string, ring:struct<edges:array<struct<e:int>>>>>>")
+    edges = normalize_records(df, ["site", "rows", "ring", "edges"], meta=["k", "site.rows.id", "site.rows.none"])
+    assert [tuple(r) for r in edges.select("k", "`site.rows.id`", "`site.rows.none`", "e").collect()] == [
+        (7, "p", None, 1), (7, "p", None, 2)]
+    child = flatten_array_column(df.select("k", "site.rows"), "rows", ["k"], ["ring", "edges"], ["id", "ref", "none"])
+    assert [(r["k"], r["id"], r["ref"], r["none"], r["rows_ring_edges_e"]) for r in child.collect()] == [
+        (7, "p", "o1", None, 1), (7, "p", "o1", None, 2)]
