@@ -111,5 +111,6 @@ def keep_good_documents(docs: DataFrame, text_col: str = "text", host_col: str =
     rows = docs.select(F.struct("*").alias("row"), F.col(f"`{host_col}`").alias("host"),
                        text_metrics(as_bytes(text_col)).alias("m"))
     judged = rows.select("host", fails_own_rules("m").alias("failed"))
-    rejected = host_verdicts(judged, max_rate).where("rejected").select("host")
+    # read back from a file its size is known, so a short list goes to the documents, not they to it
+    rejected = stored(host_verdicts(judged, max_rate).where("rejected").select("host"), "rejected-hosts")
     return rows.where(~fails_own_rules("m")).join(rejected, "host", "left_anti").select("row.*")
