@@ -1,11 +1,9 @@
 """Whole batch jobs: documents in, flat tables, statistics and corrected angles out.
 
-A job runs in two phases.  The compute phase builds every output and
-materialises it (persisted on executor disks), which is also where the row
-counts come from; any data error or version-gate failure stops the job here,
-before anything is written.  The publish phase then writes the outputs, each
-through Spark's commit protocol, replacing earlier output.  The parsed
-documents are read once and shared by all outputs.
+The documents are read and parsed once and kept for all outputs.  Every output
+is written to a new folder beside the target, which counts its rows on the way.
+Only when all are complete does the new folder take the target's place, so a
+job that fails leaves the tables of the run before as they were.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ import logging
 import time
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roofkit.functions.clean import AZIMUTH_RANGE, PITCH_RANGE, clamp, is_supported_version
@@ -24,6 +22,7 @@ from roofkit.plans.buildings import building_polygon_edges
 from roofkit.plans.obstructions import obstruction_table
 from roofkit.plans.planes import correct_angles, mounting_plane_table
 from roofkit.plans.stats import roof_material_stats
+from roofkit.session import new_folder_for
 from roofkit.sources.csv import write_csv
 
 CSV_OUTPUTS = ("mounting_planes", "obstructions", "building_polygons")
@@ -31,30 +30,22 @@ CSV_OUTPUTS = ("mounting_planes", "obstructions", "building_polygons")
 _log = logging.getLogger(__name__)
 
 
-def _run(spark: SparkSession, outputs: dict[str, DataFrame], output_dir: str,
-         shared: list[DataFrame]) -> DataFrame:
-    materialised = {}
+def _run(spark: SparkSession, outputs: dict[str, DataFrame], output_dir: str, docs: DataFrame) -> DataFrame:
     counts = []
     try:
-        for name, df in outputs.items():
-            t0 = time.perf_counter()
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            materialised[name] = df
-            counts.append((name, df.count()))
-            _log.info("computed %s in %.2fs", name, time.perf_counter() - t0)
-        for name, df in materialised.items():
-            t0 = time.perf_counter()
-            path = f"{output_dir.rstrip('/')}/{name}"
-            if name in CSV_OUTPUTS:
-                write_csv(df, path)
-            else:
-                df.write.mode("overwrite").parquet(path)
-            _log.info("wrote %s in %.2fs", name, time.perf_counter() - t0)
+        with new_folder_for(spark, output_dir) as folder:
+            for name, df in outputs.items():
+                t0 = time.perf_counter()
+                written = Observation()
+                df = df.observe(written, F.count(F.lit(1)).alias("rows"))
+                if name in CSV_OUTPUTS:
+                    write_csv(df, f"{folder}/{name}")
+                else:
+                    df.write.parquet(f"{folder}/{name}")
+                counts.append((name, written.get["rows"]))
+                _log.info("wrote %s in %.2fs", name, time.perf_counter() - t0)
     finally:
-        for df in materialised.values():
-            df.unpersist()
-        for df in shared:
-            df.unpersist()
+        docs.unpersist()
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
@@ -81,7 +72,7 @@ def site_model_run(spark: SparkSession, site_files: DataFrame, output_dir: str)
             "pitch_angle": clamp("pitch_angle", *PITCH_RANGE),
             "azimuth_angle": clamp("azimuth_angle", *AZIMUTH_RANGE)}),
     }
-    return _run(spark, outputs, output_dir, [docs])
+    return _run(spark, outputs, output_dir, docs)
 
 
 def nested_site_model_run(spark: SparkSession, site_models: DataFrame, output_dir: str,
@@ -92,16 +83,18 @@ def nested_site_model_run(spark: SparkSession, site_models: DataFrame, output_di
     unsupported version, naming it; in ``quarantine`` mode such documents are
     set aside.  Returns one row per output with its row count.
     """
-    docs = D.version_gate(site_models, on_unsupported).persist(StorageLevel.MEMORY_AND_DISK)
-    quarantine = D.rejected_documents(site_models).select(
+    D.check_versions(site_models, on_unsupported)
+    docs = D.stored_documents(site_models).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = docs.where(is_supported_version("version"))
+    quarantine = docs.where(~is_supported_version("version")).select(
         "source_file", F.col("id").alias("site_id"), "version",
         F.lit("unsupported_version").alias("reason"))
     outputs = {
         "quarantine": quarantine,
-        "mounting_planes": mounting_plane_table(docs),
-        "obstructions": obstruction_table(docs),
-        "building_polygons": building_polygon_edges(docs),
-        "roof_material_stats": roof_material_stats(docs),
-        "corrected_angles": correct_angles(docs),
+        "mounting_planes": mounting_plane_table(accepted),
+        "obstructions": obstruction_table(accepted),
+        "building_polygons": building_polygon_edges(accepted),
+        "roof_material_stats": roof_material_stats(accepted),
+        "corrected_angles": correct_angles(accepted),
     }
-    return _run(spark, outputs, output_dir, [docs])
+    return _run(spark, outputs, output_dir, docs)

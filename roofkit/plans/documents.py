@@ -45,13 +45,8 @@ def rejected_documents(site_models: DataFrame) -> DataFrame:
     return stored_documents(site_models.where(~is_supported_version("version")))
 
 
-def version_gate(site_models: DataFrame, on_unsupported: str = "fail") -> DataFrame:
-    """Accepted documents; in ``fail`` mode stop on the first rejected one.
-
-    ``fail`` checks for a rejected document before anything is written and
-    raises :class:`UnsupportedVersionError` naming it.  ``quarantine`` only
-    sets rejected documents aside (see :func:`rejected_documents`).
-    """
+def check_versions(site_models: DataFrame, on_unsupported: str = "fail") -> None:
+    """In ``fail`` mode raise :class:`UnsupportedVersionError` when a document is rejected, naming it."""
     if on_unsupported not in ("fail", "quarantine"):
         raise ValueError(f"unknown on_unsupported mode {on_unsupported!r}")
     if on_unsupported == "fail":
@@ -61,6 +56,16 @@ def version_gate(site_models: DataFrame, on_unsupported: str = "fail") -> DataFr
             raise UnsupportedVersionError(
                 f"document {bad[0]['source_file']} has version {bad[0]['version']!r}; "
                 f"supported versions are {', '.join(SUPPORTED_VERSIONS)}")
+
+
+def version_gate(site_models: DataFrame, on_unsupported: str = "fail") -> DataFrame:
+    """Accepted documents; in ``fail`` mode stop on the first rejected one.
+
+    ``fail`` checks for a rejected document before anything is written.
+    ``quarantine`` only sets rejected documents aside (see
+    :func:`rejected_documents`).
+    """
+    check_versions(site_models, on_unsupported)
     return accepted_documents(site_models)
 
 

@@ -47,11 +47,11 @@ def merge_plane_exports(current: DataFrame | None, exports: DataFrame) -> DataFr
 def distinct_edges(roof_edges: DataFrame) -> DataFrame:
     """One row per edge slot (plane_key, ring_kind, ring_pos, edge_pos).
 
-    Rows sharing a slot are identical copies.  The de-duplication is a hash
-    aggregate with a map-side partial step, so copies collapse inside each
-    input task before anything is shuffled, however many copies one slot has.
+    Rows sharing a slot are identical copies, so whole rows are compared, by a
+    hash aggregate.  The shuffle is by plane, which joins and counts per plane
+    use again.
     """
-    return roof_edges.dropDuplicates(EDGE_SLOT)
+    return roof_edges.repartition("plane_key").distinct()
 
 
 def orphan_edges(edges: DataFrame, roof_planes: DataFrame) -> DataFrame:
@@ -209,45 +209,55 @@ def obstruction_profile(roof_obstructions: DataFrame) -> DataFrame:
         nullify_sentinels("feature_name").alias("feature_name"), "radius"))
 
 
+def _as_rows(checks: DataFrame) -> DataFrame:
+    """One row of counts as rows of check and violations."""
+    return checks.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("violations"))
+        for c in checks.columns])).alias("c")).select("c.*")
+
+
 def integrity_summary(roof_planes: DataFrame, roof_edges: DataFrame,
                       roof_obstructions: DataFrame) -> DataFrame:
-    """One row per integrity check of the export with its violation count."""
-    def scalar(name: str, df: DataFrame, value) -> DataFrame:
-        return df.agg(value.alias("v")).select(F.lit(name).alias("check"),
-                                               F.coalesce(F.col("v"), F.lit(0)).cast("long")
-                                               .alias("violations"))
+    """One row per integrity check of the export with its violation count.
 
-    planes_all = roof_planes.select(*PLANE_COLUMNS)
-    edges = distinct_edges(roof_edges)
-    plane_keys = roof_planes.select("plane_key").distinct()
-    rings = penetration_rings(roof_edges)
-    obs_ids = roof_obstructions.select("site_id", "obstruction_id").distinct()
-    checks = [
-        scalar("plane_rows_repeated",
-               planes_all.groupBy(*PLANE_COLUMNS).count(), F.sum(F.col("count") - 1)),
-        scalar("planes_reexported",
-               roof_planes.groupBy("plane_key").agg(F.countDistinct("exported_at").alias("n")),
-               F.count(F.when(F.col("n") > 1, F.lit(1)))),
-        scalar("edge_rows_repeated",
-               roof_edges.groupBy(*EDGE_SLOT).count(), F.sum(F.col("count") - 1)),
-        scalar("orphan_edge_slots", edges.join(plane_keys, "plane_key", "left_anti"),
-               F.count(F.lit(1))),
-        scalar("planes_without_edges",
-               plane_keys.join(edges.select("plane_key").distinct(), "plane_key", "left_anti"),
-               F.count(F.lit(1))),
-        scalar("null_obstruction_refs", rings.where(F.col("obstruction_id").isNull()),
-               F.count(F.lit(1))),
-        scalar("orphan_penetration_rings",
-               rings.where(F.col("obstruction_id").isNotNull())
-               .join(obs_ids, ["site_id", "obstruction_id"], "left_anti"), F.count(F.lit(1))),
-        scalar("duplicate_obstruction_ids",
-               roof_obstructions.groupBy("site_id", "obstruction_id").count()
-               .where(F.col("count") > 1), F.count(F.lit(1))),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    The edges are read once.  They are counted per ring, the rings meet their
+    planes and are then counted per obstruction they refer to, so that the many
+    rings of a site that refer to none are one row when they meet the
+    obstructions.
+    """
+    def number_of(condition):
+        return F.count(F.when(condition, F.lit(1)))
+
+    planes = (roof_planes.select(*PLANE_COLUMNS).repartition("plane_key").groupBy(*PLANE_COLUMNS).count()
+              .groupBy("plane_key").agg(F.sum(F.col("count") - 1).alias("repeats"),
+                                        (F.min("exported_at") < F.max("exported_at")).alias("again")))
+    plane_checks = planes.agg(F.sum("repeats").alias("plane_rows_repeated"),
+                              number_of(F.col("again")).alias("planes_reexported"))
+
+    rings = (roof_edges.select(*EDGE_SLOT, "site_id", "obstruction_id").repartition("plane_key")
+             .groupBy(*EDGE_SLOT).agg(F.count(F.lit(1)).alias("n"),
+                                      F.min(F.struct("site_id", "obstruction_id")).alias("ids"))
+             .groupBy("plane_key", "ring_kind", "ring_pos")
+             .agg(F.sum(F.col("n") - 1).alias("repeats"), F.count(F.lit(1)).alias("slots"),
+                  F.min(F.struct("edge_pos", "ids")).alias("first")))
+    keys = roof_planes.select("plane_key").distinct().withColumn("exported", F.lit(True))
+    is_penetration = F.col("ring_kind") == "penetration"
+    references = (rings.join(keys, "plane_key", "full")
+                  .groupBy(F.col("first.ids.site_id").alias("site_id"),
+                           F.when(is_penetration, F.col("first.ids.obstruction_id")).alias("obstruction_id"))
+                  .agg(F.sum("repeats").alias("repeats"), number_of(is_penetration).alias("penetrations"),
+                       F.sum(F.when(F.col("exported").isNull(), F.col("slots"))).alias("orphans"),
+                       number_of(F.col("slots").isNull()).alias("edgeless")))
+    obstructions = roof_obstructions.groupBy("site_id", "obstruction_id").agg(F.count(F.lit(1)).alias("copies"))
+    refers = F.col("obstruction_id").isNotNull()
+    edge_checks = references.join(obstructions, ["site_id", "obstruction_id"], "full").agg(
+        F.sum("repeats").alias("edge_rows_repeated"),
+        F.sum("orphans").alias("orphan_edge_slots"),
+        F.sum("edgeless").alias("planes_without_edges"),
+        F.sum(F.when(~refers, F.col("penetrations"))).alias("null_obstruction_refs"),
+        F.sum(F.when(refers & F.col("copies").isNull(), F.col("penetrations"))).alias("orphan_penetration_rings"),
+        number_of(F.col("copies") > 1).alias("duplicate_obstruction_ids"))
+    return _as_rows(plane_checks).union(_as_rows(edge_checks))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +81,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
+
+
+@contextmanager
+def new_folder_for(spark: SparkSession, target: str) -> Iterator[str]:
+    """A new folder to fill, which takes the place of ``target`` once the block ends without an error.
+
+    What ``target`` held moves to ``<target>.before-<id>`` and is not deleted.
+    After an error the new folder goes and ``target`` is as it was.
+    """
+    target, run = target.rstrip("/"), uuid.uuid4().hex[:12]
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    new, place, before = path(f"{target}.new-{run}"), path(target), path(f"{target}.before-{run}")
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        yield new.toString()
+        replaced = fs.exists(place)
+        if replaced and not fs.rename(place, before):
+            raise OSError(f"cannot move {target} aside")
+        if not fs.rename(new, place):
+            if replaced:
+                fs.rename(before, place)
+            raise OSError(f"cannot move the new output to {target}")
+    except BaseException:
+        fs.delete(new, True)
+        raise

@@ -9,6 +9,11 @@ bodies are malformed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,16 +66,47 @@ def parse_bodies(files: DataFrame, body_col: str = "body") -> DataFrame:
                       *[F.when(ok, F.col("_p.doc")[f]).alias(f) for f in DOCUMENT_FIELDS])
 
 
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri, changed in zip(batch["path"].to_pylist(), batch["changed"].to_pylist()):
+            files, name = FileSystem.from_uri(uri)
+            with files.open_input_stream(name) as stream:
+                body = stream.read().decode("utf-8", "replace")
+            yield pa.RecordBatch.from_pydict({"path": [uri], "changed": [changed], "body": [body]})
+
+
+def _hidden_files(spark: SparkSession, folder: str, seen: list[str]) -> list[tuple[str, int]]:
+    """Address and modification time of the files under a folder that are not among ``seen``."""
+    known = {urlsplit(uri).path for uri in seen}
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while listed.hasNext():
+        file = listed.next()
+        uri = urlsplit(file.getPath().toUri().toString())
+        if uri.path not in known:
+            found.append((f"{uri.scheme}://{uri.netloc}{uri.path}", file.getModificationTime()))
+    return found
+
+
 def read_json_dir(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file under a folder as one landed JSON document.
+    """Read every file under a folder as one landed JSON document, whatever its name.
 
     Returns the landing layout (``path``, ``landed_at``, ``body``) with the
     file's modification time as its landing time.  Files are read whole, so
     each file is one task's unit of work and parallelism comes from the file
-    count.  Hadoop's listing hides names starting with ``_`` or ``.``.
+    count.  Spark's readers pass over names starting with ``_`` or ``.``;
+    those files are read through Arrow, which fails, naming the address, on a
+    file system that it does not know.
     """
     raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
            .text(path))
-    return raw.select(F.col("_metadata.file_path").alias("path"),
-                      F.col("_metadata.file_modification_time").alias("landed_at"),
-                      F.col("value").alias("body"))
+    files = raw.select(F.col("_metadata.file_path").alias("path"),
+                       F.col("_metadata.file_modification_time").alias("landed_at"),
+                       F.col("value").alias("body"))
+    hidden = _hidden_files(spark, path, raw.inputFiles())
+    if not hidden:
+        return files
+    more = (spark.createDataFrame(hidden, "path string, changed long")
+            .mapInArrow(_read_files, "path string, changed long, body string"))
+    return files.unionByName(more.select("path", F.timestamp_millis("changed").alias("landed_at"), "body"))

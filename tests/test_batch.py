@@ -48,3 +48,27 @@ def test_landing_run(spark):
     assert counts["corrected_angles"] == 25 and counts["building_polygons"] == 7
     schema = spark.read.option("header", True).csv(os.path.join(out, "building_polygons")).schema
     assert read_csv(spark, os.path.join(out, "building_polygons"), schema).count() == 7
+
+
+def test_failed_run_leaves_earlier_output(spark, monkeypatch):
+    from roofkit.plans import batch
+    root = tempfile.mkdtemp(prefix="roofkit-run-")
+    out = os.path.join(root, "out")
+    nested_site_model_run(spark, stored_docs(spark, {"a.json": golden()}), out)
+
+    def files():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+                for d, _, names in os.walk(out) for f in names}
+
+    before, write = files(), batch.write_csv
+
+    def second_write_fails(df, path):
+        if path.endswith("obstructions"):
+            raise OSError("disk full")
+        write(df, path)
+
+    monkeypatch.setattr(batch, "write_csv", second_write_fails)
+    with pytest.raises(OSError, match="disk full"):
+        nested_site_model_run(spark, stored_docs(spark, {"b.json": golden(), "c.json": golden()}), out)
+    assert files() == before
+    assert os.listdir(root) == ["out"]

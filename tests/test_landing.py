@@ -130,3 +130,20 @@ def test_a_repeated_key_does_not_hide_unknown_fields(spark):
     body = '{"id": "a", "id": "b", "version": "v1", "surveyTool": "x"}'
     files = spark.sql("SELECT 'p' AS path, timestamp'2024-01-01' AS landed_at").selectExpr("*", f"'{body}' AS body")
     assert [tuple(r) for r in schema_drift(files).collect()] == [("surveyTool", 1)]
+
+
+def test_every_file_of_a_folder_is_read(spark, tmp_path):
+    from roofkit.sources.landing import read_json_dir
+    (tmp_path / "_later").mkdir()
+    bodies = {"a.json": GOOD, "_retry_b.json": json.dumps(golden(id="b")), ".c.json": "", "d": GOOD[:50],
+              "_later/e f.json": json.dumps(golden(id="é"))}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body, encoding="utf-8")
+    scan = L.json_scan(read_json_dir(spark, str(tmp_path)))
+    landed = L.json_scan(landed_files(spark, [(n, b, at(0)) for n, b in bodies.items()]))
+
+    def rows(df):
+        return sorted(((r["path"].replace("%20", " ").split(f"{tmp_path}/")[-1], *r[2:]) for r in df.collect()), key=lambda r: r[0])
+
+    assert str(rows(scan)) == str(rows(landed))
+    assert scan.count() == len(bodies)
