@@ -1,21 +1,12 @@
-"""Table shapes: row and column counts of several tables in one job."""
+"""Tables of different shape in one."""
 
 from __future__ import annotations
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns missing on one side are null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: its name, row count and column count."""
-    rows = [df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("table_name"), F.col("rows"), F.lit(len(df.columns)).alias("columns"))
-        for name, df in tables.items()]
-    return union_by_name(rows)

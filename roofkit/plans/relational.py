@@ -16,8 +16,8 @@ from roofkit.functions.clean import element_count, non_null_count
 from roofkit.plans.buildings import building_entities, building_polygon_edges
 from roofkit.plans.documents import document_key
 from roofkit.plans.obstructions import (has_any_obstruction_edge, obstruction_edges,
-                                        obstruction_elements, obstruction_rows)
-from roofkit.plans.planes import (cleaned_document_columns, leaf_type, mounting_planes,
+                                        obstruction_elements, obstruction_rows, obstruction_table)
+from roofkit.plans.planes import (cleaned_document_columns, leaf_type, mounting_plane_table, mounting_planes,
                                   penetration_edges, penetration_rows, plane_exterior_edges,
                                   plane_interior_edges, table_rows)
 from roofkit.functions.clean import double_of
@@ -141,6 +141,21 @@ def site_summary(docs: DataFrame) -> DataFrame:
         _sum(buildings, lambda b: _ring_edges(b["polygon"]["exteriorRing"])).alias("building_edge_rows"))
 
 
+def output_table_shapes(docs: DataFrame) -> DataFrame:
+    """Row and column counts of the three main flat tables.
+
+    The rows are summed from what each document contributes; no table is built.
+    """
+    tables = [("mounting_planes", "plane_table_rows", mounting_plane_table(docs)),
+              ("obstructions", "obstruction_table_rows", obstruction_table(docs)),
+              ("building_polygons", "building_edge_rows", building_polygon_edges(docs))]
+    totals = site_summary(docs).agg(*[F.coalesce(F.sum(rows), F.lit(0)).cast("long").alias(rows)
+                                      for _, rows, _ in tables])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("table_name"), F.col(rows).alias("rows"), F.lit(len(table.columns)).alias("columns"))
+        for name, rows, table in tables])))
+
+
 def relational_tables(docs: DataFrame) -> dict[str, DataFrame]:
     """All entity tables of the relational model, keyed by table name."""
     return {

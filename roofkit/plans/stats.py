@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roofkit.operators.describe import approx_quartiles, grouped_describe
-from roofkit.plans.planes import mounting_plane_rows, mounting_planes, plane_weights
+from roofkit.operators.describe import grouped_describe, weighted_rank_quartiles
+from roofkit.plans.planes import mounting_planes, plane_weights
 
 GROUP_KEYS = ["roof_material_type", "site_id"]
 MEASURES = ["total_roof_area", "area"]
@@ -38,16 +38,13 @@ def roof_material_stats(docs: DataFrame, grain: str = "edge") -> DataFrame:
     raise ValueError(f"unknown grain {grain!r}")
 
 
-def approx_roof_material_quantiles(docs: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Sketched area quartiles per material and site over the mounting-plane rows.
+def approx_roof_material_quantiles(docs: DataFrame) -> DataFrame:
+    """Nearest-rank area quartiles per material and site over the mounting-plane rows.
 
-    The rows are generated and consumed inside the scan's tasks; only
-    fixed-size quantile sketches are shuffled, so one dominant group costs no
-    more memory than a small one.
+    Each plane is one row that carries the number of its rows in the table.
     """
-    rows = (mounting_plane_rows(docs).where(F.col("roof_material_type").isNotNull())
-            .select(*GROUP_KEYS, "area"))
-    return approx_quartiles(rows, GROUP_KEYS, "area", accuracy=accuracy)
+    planes = plane_weights(docs).where(F.col("roof_material_type").isNotNull())
+    return weighted_rank_quartiles(planes, GROUP_KEYS, "area", "w")
 
 
 def _describe_sql(source: str) -> str:

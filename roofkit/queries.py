@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofkit.operators.nested import flatten_array_column, normalize_records
-from roofkit.operators.shapes import table_shapes as shapes
+from roofkit.plans import append
 from roofkit.plans import buildings as B
 from roofkit.plans import documents as D
 from roofkit.plans import flat as FL
@@ -167,7 +167,7 @@ def roof_material_stats_by_plane(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_roof_material_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched area quartiles per material and site over the mounting-plane rows."""
+    """Nearest-rank area quartiles per material and site over the mounting-plane rows."""
     return S.approx_roof_material_quantiles(_accepted(spark, data_dir, geometry=False))
 
 
@@ -208,7 +208,8 @@ def relational_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stored document: its version and whether the gate accepts it."""
+    """Per stored document: its version and whether the gate accepts it; rejected ones go to quarantine."""
+    _publish(spark, D.rejected_documents(read_table(spark, data_dir, SITE_MODELS)), "rejected_documents", data_dir)
     return Q.version_gate_report(_stored(spark, data_dir))
 
 
@@ -405,10 +406,13 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the three main flat tables."""
-    docs = _accepted(spark, data_dir)
-    return shapes({"mounting_planes": P.mounting_plane_table(docs),
-                   "obstructions": O.obstruction_table(docs),
-                   "building_polygons": B.building_polygon_edges(docs)})
+    return R.output_table_shapes(_accepted(spark, data_dir))
+
+
+def append_plane_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planes of stored documents, landed files and the export appended by column name, written as a table."""
+    return _publish(spark, append.plane_batches(*[read_table(spark, data_dir, t) for t in (
+        SITE_MODELS, SITE_FILES, ROOF_PLANES)]), "plane_batches", data_dir)
 
 
 def join_plane_ring_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roofkit.operators.dedupe import keep_one_per_key
 from roofkit.sources.schema import LANDED_DOCUMENT
@@ -47,14 +48,14 @@ def latest_deliveries(site_files: DataFrame) -> DataFrame:
     return keep_one_per_key(site_files, ["path"], order_col="landed_at")
 
 
-def parse_bodies(files: DataFrame, body_col: str = "body") -> DataFrame:
+def parse_bodies(files: DataFrame, body_col: str = "body", schema: StructType = LANDED_DOCUMENT) -> DataFrame:
     """Add ``parsed`` and the document's top-level fields parsed from the body.
 
     Scalar leaves are read as raw text (numbers may arrive as JSON numbers or
     as text).  Unparsed bodies get null document fields.
     """
     parsed = is_single_json_object(body_col)
-    doc = F.from_json(F.col(body_col), LANDED_DOCUMENT, {"mode": "PERMISSIVE"})
+    doc = F.from_json(F.col(body_col), schema, {"mode": "PERMISSIVE"})
     # spark_partition_id() is never negative, so the guard is always true; being
     # non-deterministic it stops the optimizer from copying the parse into
     # pushed-down filters and into every field reference: each body is parsed once.

@@ -32,11 +32,13 @@ def _polygon(num: T.DataType) -> T.StructType:
                          T.StructField("interiorRings", T.ArrayType(_ring(num)))])
 
 
-def site_model_document(num: T.DataType = D, text_numbers: bool = False) -> T.StructType:
+def site_model_document(num: T.DataType = D, text_numbers: bool = False,
+                        plane_fields: tuple[str, ...] = ()) -> T.StructType:
     """Schema of one site-model document.
 
     ``num`` is the type of coordinates; ``text_numbers`` reads areas, radius,
-    angles and the primary-building flag as text (for raw JSON).
+    angles and the primary-building flag as text (for raw JSON).  ``plane_fields``
+    are further fields of planes, read as text.
     """
     area = S if text_numbers else D
     flag = S if text_numbers else B
@@ -51,6 +53,7 @@ def site_model_document(num: T.DataType = D, text_numbers: bool = False) -> T.St
         T.StructField("polygon", _polygon(num)),
         T.StructField("penetrations", T.ArrayType(penetration)),
         T.StructField("shade", area),
+        *[T.StructField(name, S) for name in plane_fields],
     ])
     building = T.StructType([
         T.StructField("isPrimaryBuilding", flag), T.StructField("totalRoofArea", area),
