@@ -37,20 +37,30 @@ def leaf_type(docs: DataFrame, *path: str) -> str:
     return dt.simpleString()
 
 
-def building_rows(docs: DataFrame) -> DataFrame:
-    """One row per non-null building: key, raw document fields, building_pos, b."""
+def document_planes() -> Column:
+    """All non-null planes of a document as one array; null when it has no buildings."""
+    return F.filter(F.flatten(F.filter(F.transform(
+        F.col("siteModel.buildings"), lambda b: b["mountingPlanes"]), lambda a: a.isNotNull())),
+        lambda p: p.isNotNull())
+
+
+def building_rows(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per non-null building: key, raw document fields, ``carry``, building_pos, b."""
     key = document_key(docs)
-    return (docs.select(key, *DOC_FIELDS,
+    return (docs.select(key, *DOC_FIELDS, *carry,
                         F.posexplode("siteModel.buildings").alias("building_pos", "b"))
             .where(F.col("b").isNotNull()))
 
 
-def plane_rows(docs: DataFrame) -> DataFrame:
-    """One row per non-null mounting plane, with building fields and the plane ``p``."""
+def plane_rows(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per non-null mounting plane, with building fields and the plane ``p``.
+
+    ``carry`` names further columns of ``docs`` to repeat on every row.
+    """
     key = document_key(docs)
     area_type = leaf_type(docs, "buildings", "totalRoofArea")
-    return (building_rows(docs)
-            .select(key, *DOC_FIELDS, "building_pos",
+    return (building_rows(docs, carry)
+            .select(key, *DOC_FIELDS, *carry, "building_pos",
                     F.col("b.isPrimaryBuilding").try_cast("boolean").alias("is_primary_building"),
                     double_of(F.col("b.totalRoofArea"), area_type).alias("total_roof_area"),
                     F.posexplode("b.mountingPlanes").alias("plane_pos", "p"))
@@ -254,11 +264,11 @@ def plane_interior_edges(docs: DataFrame) -> DataFrame:
                     "winding_direction", "edge_pos", F.col("e.id").alias("edge_id")))
 
 
-def penetration_rows(docs: DataFrame) -> DataFrame:
-    """One row per non-null penetration of each plane (raw ids)."""
+def penetration_rows(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per non-null penetration of each plane (raw ids), with the columns ``carry`` of ``docs``."""
     key = document_key(docs)
-    return (plane_rows(docs)
-            .select(key, "id", "building_pos", "plane_pos", F.col("p.id").alias("plane_raw_id"),
+    return (plane_rows(docs, carry)
+            .select(key, "id", *carry, "building_pos", "plane_pos", F.col("p.id").alias("plane_raw_id"),
                     F.posexplode("p.penetrations").alias("penetration_pos", "pe"))
             .where(F.col("pe").isNotNull()))
 

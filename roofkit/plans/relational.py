@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from roofkit.functions.clean import element_count, non_null_count
 from roofkit.plans.buildings import building_entities, building_polygon_edges
 from roofkit.plans.documents import document_key
-from roofkit.plans.obstructions import (has_any_obstruction_edge, obstruction_edges,
-                                        obstruction_elements, obstruction_rows, obstruction_table)
+from roofkit.plans.obstructions import (has_any_obstruction_edge, obstruction_edges, obstruction_rows,
+                                        obstruction_table)
 from roofkit.plans.planes import (cleaned_document_columns, leaf_type, mounting_plane_table, mounting_planes,
                                   penetration_edges, penetration_rows, plane_exterior_edges,
                                   plane_interior_edges, table_rows)
@@ -33,50 +33,44 @@ def site_entities(docs: DataFrame) -> DataFrame:
                        *landed)
 
 
-def penetration_entities(docs: DataFrame) -> DataFrame:
-    """Penetration table: one row per penetration with its reference and edge count."""
+def _penetrations(docs: DataFrame, *more: str) -> DataFrame:
     key = document_key(docs)
-    return penetration_rows(docs).select(
+    return penetration_rows(docs, carry=more).select(
         key, F.col("id").alias("site_id"), "building_pos", "plane_pos", "penetration_pos",
         F.col("pe.id").alias("penetration_id"), F.col("pe.obstructionId").alias("obstruction_id"),
-        element_count(F.col("pe.ring.edges")).alias("edges"))
+        element_count(F.col("pe.ring.edges")).alias("edges"), *more)
 
 
-def _raw_obstructions(docs: DataFrame) -> DataFrame:
-    key = document_key(docs)
-    radius_type = leaf_type(docs, "obstructions", "radius")
-    return obstruction_elements(docs).select(
-        key, "obstruction_pos", F.col("o.id").alias("obstruction_ref"),
-        F.col("o.shapeType").alias("shape_type"), F.col("o.featureName").alias("feature_name"),
-        double_of(F.col("o.radius"), radius_type).alias("radius"))
+def penetration_entities(docs: DataFrame) -> DataFrame:
+    """Penetration table: one row per penetration with its reference and edge count."""
+    return _penetrations(docs)
 
 
 def penetration_obstruction_join(docs: DataFrame) -> DataFrame:
     """Each penetration with the obstruction(s) of its own document it references.
 
-    An equi-join on (document, obstruction id): only matching pairs are formed,
-    a null reference matches nothing, and a penetration without a match keeps
-    one row with null obstruction columns.
+    The match is made inside the document row, so nothing is shuffled for it.  A
+    null reference matches nothing, and a penetration without a match keeps one row
+    with null obstruction columns.
     """
-    key = document_key(docs)
-    pens = penetration_entities(docs).drop("site_id", "edges")
-    obs = _raw_obstructions(docs)
-    joined = pens.join(obs, (pens[key] == obs[key]) & (pens["obstruction_id"] == obs["obstruction_ref"]),
-                       "left")
-    return joined.select(pens[key], "building_pos", "plane_pos", "penetration_pos",
-                         "penetration_id", "obstruction_id", "obstruction_pos", "shape_type",
-                         "feature_name", "radius")
+    radius_type = leaf_type(docs, "obstructions", "radius")
+    known = F.filter(F.transform("siteModel.obstructions", lambda o, i: F.struct(
+        i.alias("obstruction_pos"), o["id"].alias("ref"), o["shapeType"].alias("shape_type"),
+        o["featureName"].alias("feature_name"), double_of(o["radius"], radius_type).alias("radius"))),
+        lambda o: o["ref"].isNotNull())
+    pens = _penetrations(docs.withColumn("known", known), "known")
+    kept = [document_key(docs), "building_pos", "plane_pos", "penetration_pos", "penetration_id", "obstruction_id"]
+    return (pens.select(*kept, F.explode_outer(F.filter("known", lambda o: o["ref"] == F.col("obstruction_id")))
+                        .alias("o"))
+            .select(*kept, "o.obstruction_pos", "o.shape_type", "o.feature_name", "o.radius"))
 
 
 def orphan_obstruction_refs(docs: DataFrame) -> DataFrame:
     """Penetrations whose non-null obstruction id names no obstruction of their document."""
-    key = document_key(docs)
-    pens = penetration_entities(docs).where(F.col("obstruction_id").isNotNull())
-    ids = (_raw_obstructions(docs).where(F.col("obstruction_ref").isNotNull())
-           .select(key, F.col("obstruction_ref").alias("obstruction_id")).distinct())
-    return (pens.join(ids, [key, "obstruction_id"], "left_anti")
-            .select(key, "site_id", "building_pos", "plane_pos", "penetration_pos",
-                    "penetration_id", "obstruction_id"))
+    known = F.coalesce(F.array_compact("siteModel.obstructions.id"), F.array().cast("array<string>"))
+    return (_penetrations(docs.withColumn("known", known), "known")
+            .where(F.col("obstruction_id").isNotNull() & ~F.array_contains("known", F.col("obstruction_id")))
+            .drop("edges", "known"))
 
 
 def duplicate_entity_ids(docs: DataFrame) -> DataFrame:

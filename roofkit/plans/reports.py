@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roofkit.functions.clean import (AZIMUTH_RANGE, PITCH_RANGE, is_sentinel,
                                      is_supported_version, nullify_sentinels, to_double)
 from roofkit.plans.documents import document_key
+from roofkit.plans.planes import document_planes
 
 
 def version_gate_report(docs: DataFrame) -> DataFrame:
@@ -32,13 +33,6 @@ def repeated_site_ids(docs: DataFrame) -> DataFrame:
         .where(F.col("files") > 1))
 
 
-def _planes(docs: DataFrame) -> Column:
-    """All non-null plane elements of a document as one array (empty if none)."""
-    return F.filter(F.flatten(F.filter(F.transform(
-        F.col("siteModel.buildings"), lambda b: b["mountingPlanes"]), lambda a: a.isNotNull())),
-        lambda p: p.isNotNull())
-
-
 def _count(arr: Column, cond) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(F.filter(arr, cond))).cast("long")
 
@@ -70,7 +64,7 @@ def sentinel_counts(docs: DataFrame) -> DataFrame:
             per_doc += [F.when(is_sentinel(v), 1).otherwise(0).cast("long"),
                         F.when(v.isNull(), 1).otherwise(0).cast("long"), F.lit(1).cast("long")]
         else:
-            arr = _planes(docs) if kind == "p" else obstructions
+            arr = document_planes() if kind == "p" else obstructions
             per_doc += [_count(arr, _field_is_sentinel(field)), _count(arr, _field_is_null(field)),
                         F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("long")]
     names = [f"c{i}" for i in range(len(per_doc))]
@@ -91,7 +85,7 @@ def angle_range_report(docs: DataFrame) -> DataFrame:
     as inside.  Computed on each document row with array filters.
     """
     key = document_key(docs)
-    planes = _planes(docs)
+    planes = document_planes()
 
     def angle(p: Column, f: str) -> Column:
         return to_double(nullify_sentinels(p[f]))

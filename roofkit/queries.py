@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofkit.operators.nested import flatten_array_column, normalize_records
+from roofkit.operators.shapes import union_by_name
 from roofkit.plans import append
 from roofkit.plans import buildings as B
 from roofkit.plans import documents as D
+from roofkit.plans import features
 from roofkit.plans import flat as FL
 from roofkit.plans import joins
 from roofkit.plans import landing as L
@@ -25,13 +27,14 @@ from roofkit.plans import planes as P
 from roofkit.plans import relational as R
 from roofkit.plans import reports as Q
 from roofkit.plans import stats as S
+from roofkit.plans import surveys
 from roofkit.plans.batch import nested_site_model_run as run_nested
 from roofkit.plans.batch import site_model_run as run_landing
 from roofkit.plans.export import export_tables
 from roofkit.session import output_dir, path_exists
 from roofkit.sources.csv import read_csv, write_csv
 from roofkit.sources.landing import read_json_dir
-from roofkit.sources.tables import (ROOF_EDGES, ROOF_OBSTRUCTIONS, ROOF_PLANES, SITE_FILES,
+from roofkit.sources.tables import (ROOF_EDGES, ROOF_OBSTRUCTIONS, ROOF_PLANES, SITE_EDITS, SITE_FILES,
                                     SITE_MODELS, read_site_models, read_table)
 
 
@@ -233,6 +236,35 @@ def angle_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.angle_range_report(_accepted(spark, data_dir, geometry=False))
 
 
+def building_plane_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building: the area of its planes against its stated roof area."""
+    return features.building_area_check(_accepted(spark, data_dir, geometry=False))
+
+
+def plane_geometry_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plane of stored and of edited documents: whether its outline closes, and its length."""
+    return union_by_name([
+        features.outline_checks(D.accepted_documents(read_table(spark, data_dir, table)), table)
+        for table in (SITE_MODELS, SITE_EDITS)])
+
+
+def plane_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of model features per mounting plane."""
+    return features.plane_features(_accepted(spark, data_dir, geometry=False))
+
+
+def installation_solar_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per installation: roof area that suits solar panels, from each site's latest survey."""
+    return surveys.installation_solar_potential(
+        read_site_models(spark, data_dir, geometry=False).where(D.is_supported_version("version")))
+
+
+def site_survey_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per re-survey of a site: what changed since the survey before."""
+    return surveys.site_survey_changes(
+        read_site_models(spark, data_dir, geometry=False).where(D.is_supported_version("version")))
+
+
 def mounting_plane_path_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three flat tables with path-style headers; return the plane export."""
     tables = export_tables(_accepted(spark, data_dir), _target(spark, "path_export", data_dir))

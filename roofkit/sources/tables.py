@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SITE_MODELS = "site_models"
+SITE_EDITS = "site_edits"
 SITE_FILES = "site_files"
 ROOF_PLANES = "roof_planes"
 ROOF_EDGES = "roof_edges"

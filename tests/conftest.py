@@ -12,7 +12,7 @@ import pytest
 
 from roofkit.session import build_session
 
-TABLES = ["site_models", "site_files", "roof_planes", "roof_edges", "roof_obstructions"]
+TABLES = ["site_models", "site_edits", "site_files", "roof_planes", "roof_edges", "roof_obstructions"]
 
 
 def data_root() -> str:
