@@ -9,6 +9,9 @@ document and ids that repeat within a document.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -180,44 +183,46 @@ TABLE_KEYS = {
 }
 
 
+def _report(totals: DataFrame, *checks: tuple[str, str, str]) -> DataFrame:
+    """One row (table_name, check, value) per column of the single row ``totals``."""
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check"),
+                 F.coalesce(F.col(value), F.lit(0)).cast("long").alias("value"))
+        for table, check, value in checks])))
+
+
 def relational_model(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Normalise documents into entity tables and report their integrity.
 
     When ``output_dir`` is given every entity table is written there as
-    parquet, replacing earlier output.  The returned report has one row per
-    check: rows per table, duplicate primary keys per table, and the two
-    cross-entity checks (dangling obstruction references, repeated source ids).
+    parquet, replacing earlier output, from documents that are read once; the
+    written tables are then checked, each in one pass.  The returned report has
+    one row per check: rows per table, duplicate primary keys per table, and the
+    two cross-entity checks (dangling obstruction references, repeated source ids).
     """
     key = document_key(docs)
-    tables = relational_tables(docs)
     if output_dir:
-        for name, table in tables.items():
-            table.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
-    checks = []
-    for name, table in tables.items():
-        pk = [key, *TABLE_KEYS[name]]
-        dup = (table.groupBy(*pk).count().where(F.col("count") > 1)
-               .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v")))
-        checks.append(table.agg(F.count(F.lit(1)).alias("v"))
-                      .select(F.lit(name).alias("table_name"), F.lit("rows").alias("check"),
-                              F.col("v").cast("long").alias("value")))
-        checks.append(dup.select(F.lit(name).alias("table_name"),
-                                 F.lit("duplicate_primary_keys").alias("check"),
-                                 F.col("v").cast("long").alias("value")))
-    orphans = orphan_obstruction_refs(docs).agg(F.count(F.lit(1)).alias("v"))
-    checks.append(orphans.select(F.lit("penetrations").alias("table_name"),
-                                 F.lit("dangling_obstruction_refs").alias("check"),
-                                 F.col("v").cast("long").alias("value")))
-    dups = duplicate_entity_ids(docs)
-    for entity, table_name in (("plane", "planes"), ("obstruction", "obstructions")):
-        checks.append(dups.where(F.col("entity") == entity).agg(F.count(F.lit(1)).alias("v"))
-                      .select(F.lit(table_name).alias("table_name"),
-                              F.lit("repeated_source_ids").alias("check"),
-                              F.col("v").cast("long").alias("value")))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+        held = docs.persist(StorageLevel.MEMORY_AND_DISK)
+        paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in TABLE_KEYS}
+        try:
+            for name, table in relational_tables(held).items():
+                table.write.mode("overwrite").parquet(paths[name])
+        finally:
+            held.unpersist()
+        tables = {name: docs.sparkSession.read.parquet(path) for name, path in paths.items()}
+    else:
+        tables = relational_tables(docs)
+    reports = [_report(table.groupBy(key, *TABLE_KEYS[name]).agg(F.count("*").alias("n"))
+                       .agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("again")),
+                       (name, "rows", "rows"), (name, "duplicate_primary_keys", "again"))
+               for name, table in tables.items()]
+    reports.append(_report(orphan_obstruction_refs(docs).agg(F.count("*").alias("n")),
+                           ("penetrations", "dangling_obstruction_refs", "n")))
+    reports.append(_report(duplicate_entity_ids(docs).agg(F.count_if(F.col("entity") == "plane").alias("planes"),
+                                                          F.count_if(F.col("entity") == "obstruction").alias("others")),
+                           ("planes", "repeated_source_ids", "planes"),
+                           ("obstructions", "repeated_source_ids", "others")))
+    return reduce(DataFrame.unionByName, reports)
 
 
 # ---------------------------------------------------------------- reference SQL

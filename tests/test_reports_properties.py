@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roofkit import queries as q
 from roofkit.plans import export, relational
+from roofkit.plans import obstructions as O
 from roofkit.plans import planes as P
 from roofkit.plans.documents import accepted_documents
 from roofkit.sources.tables import read_site_models
@@ -84,3 +85,32 @@ def test_path_export_carries_the_table(spark):
     a = mp.select("source_file", "building_pos", "plane_pos", F.col(f"`{pen}`").alias("pid"))
     b = table.select("source_file", "building_pos", "plane_pos", F.col("penetration_id").alias("pid"))
     assert a.exceptAll(b).count() == 0
+
+
+def test_path_export_carries_every_field(spark):
+    """Coordinates and plane fields are exported, and read back from the files as they were."""
+    docs = accepted_documents(read_site_models(spark, data_dir("odd")))
+    written = export.export_tables(docs, tempfile.mkdtemp(prefix="roofkit-export-"))
+    planes, ends = "siteModel_buildings_mountingPlanes_", [f"{e}.{a}" for e in ("start", "end") for a in "xyz"]
+    expected = {
+        "mountingPlanes": [planes + f for f in (
+            "area", "shade", "centroid.x", "azimuthVector.z", "coordinateSystem.origin.y",
+            "polygon.exteriorRing.windingDirection", "polygon_interiorRing_edges_windingDirection",
+            "penetrations_ring_edges_id", "penetrations_ring_edges_obstructionId",
+            *[f"{ring}_edges_{end}" for end in ends
+              for ring in ("polygon_exteriorRing", "polygon.interiorRings", "penetrations_ring")])],
+        "obstructions": ["siteModel_obstructions_" + f for f in (
+            "id", "radius", "center.x", "edges_id", *[f"edges_{end}" for end in ends])],
+        "buildingPolygon": ["siteModel_buildings_polygon_exteriorRing_edges_" + f for f in ("id", *ends)],
+    }
+    for name, columns in expected.items():
+        assert set(columns) <= set(written[name].columns)
+
+    column = "siteModel_buildings_mountingPlanes_polygon_exteriorRing_edges_"
+    got = (written["mountingPlanes"].where(F.col(f"`{column}end.z`").isNotNull())
+           .select("source_file", "building_pos", "plane_pos", *[F.col(f"`{column}{end}`") for end in ends]).distinct())
+    edges = P.plane_exterior_edges(docs).where("end_z IS NOT NULL").select(
+        "source_file", "building_pos", "plane_pos", *[end.replace(".", "_") for end in ends]).distinct()
+    assert got.count() > 0
+    assert got.exceptAll(edges).isEmpty() and edges.exceptAll(got).isEmpty()
+    assert written["obstructions"].count() == O.obstruction_table(docs).count()
