@@ -7,7 +7,7 @@ same generators as stored documents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,34 +51,27 @@ def quarantine(site_files: DataFrame) -> DataFrame:
     return landed_rejections(site_files)
 
 
-def delivery_log(site_files: DataFrame) -> DataFrame:
-    """Distinct (path, landed_at) deliveries with whether each body parses."""
-    return (site_files.select("path", "landed_at", is_single_json_object("body").alias("parsed"))
-            .dropDuplicates(["path", "landed_at"]))
+def merge_deliveries(target: DataFrame | None, site_files: DataFrame) -> DataFrame:
+    """The table of landed files after new deliveries: one row per path, with its latest body.
 
-
-def merge_deliveries(current_log: DataFrame | None, new_files: DataFrame) -> DataFrame:
-    """Merge new deliveries into a delivery log keyed by (path, landed_at).
-
-    Re-running with the same input changes nothing: the log is a set.
+    A path delivered again has its row replaced.  ``delivered_at`` keeps the distinct
+    times of all its deliveries, so merging the same input again changes nothing.
     """
-    log = delivery_log(new_files)
-    if current_log is not None:
-        log = current_log.select("path", "landed_at", "parsed").unionByName(log)
-    return log.dropDuplicates(["path", "landed_at"])
-
-
-def redelivery_merge(site_files: DataFrame, current_log: DataFrame | None = None) -> DataFrame:
-    """Per path: first and latest delivery, number of deliveries, latest parse result."""
-    return delivery_report(merge_deliveries(current_log, site_files))
-
-
-def delivery_report(log: DataFrame) -> DataFrame:
-    """Per path of a delivery log: first and latest delivery, deliveries, latest parse result."""
-    return log.groupBy("path").agg(
-        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("deliveries"),
-        F.max_by("parsed", "landed_at").alias("parsed"))
+    rows = site_files.select("path", "landed_at", "body", F.array("landed_at").alias("delivered_at"))
+    if target is not None:
+        rows = target.select(*rows.columns).unionByName(rows)
+    path = Window.partitionBy("path")
+    return (rows.withColumn("delivered_at", F.array_sort(F.array_distinct(F.flatten(
+                F.collect_set("delivered_at").over(path)))))
+            .withColumn("place", F.row_number().over(path.orderBy(F.desc("landed_at"))))
+            .where("place = 1").drop("place"))
+
+
+def delivery_report(target: DataFrame) -> DataFrame:
+    """Per landed path: first and latest delivery, number of deliveries, whether the latest body parses."""
+    return target.select("path", F.array_min("delivered_at").alias("first_landed_at"), "landed_at",
+                         F.size("delivered_at").cast("long").alias("deliveries"),
+                         is_single_json_object("body").alias("parsed"))
 
 
 def mounting_planes(site_files: DataFrame) -> DataFrame:

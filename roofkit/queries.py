@@ -299,15 +299,10 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge deliveries into the delivery log keyed by path; report per path.
-
-    The log is a set of (path, delivery time), so re-running on the same input
-    changes nothing; downstream tables use each path's latest delivery.
-    """
+    """Upsert deliveries into the table of landed files, one row per path; report per path."""
     files = _site_files(spark, data_dir)
-    log = _upsert(spark, "landing_delivery_log", data_dir,
-                  lambda current: L.merge_deliveries(current, files))
-    return L.delivery_report(log)
+    return L.delivery_report(_upsert(spark, "landed_files", data_dir,
+                                     lambda target: L.merge_deliveries(target, files)))
 
 
 def landing_mounting_planes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,11 +65,21 @@ def test_latest_delivery_wins(spark):
                               ("a.json", second, at(5))])
     scan = L.json_scan(df).collect()
     assert [(r["site_id"], r["landed_at"]) for r in scan] == [("new", utc(5))]
-    merged = L.redelivery_merge(df).collect()[0]
+    target = L.merge_deliveries(None, df)
+    merged = L.delivery_report(target).collect()[0]
     assert (merged["first_landed_at"], merged["landed_at"], merged["deliveries"]) == (utc(1), utc(5), 2)
     assert merged["parsed"] is True
-    again = L.redelivery_merge(df, current_log=L.delivery_log(df)).collect()[0]
-    assert again["deliveries"] == 2
+    assert L.merge_deliveries(target, df).collect() == target.collect()
+
+
+def test_redelivery_replaces_the_row_of_its_path(spark):
+    target = L.merge_deliveries(None, landed_files(spark, [("a.json", "{}", at(1)), ("A.json", "{}", at(1))]))
+    target = L.merge_deliveries(target, landed_files(spark, [("a.json", "cut off {", at(5)), ("a.json", "{}", at(3))]))
+    assert {(r["path"], r["landed_at"], r["body"]) for r in target.collect()} == {
+        ("a.json", utc(5), "cut off {"), ("A.json", utc(1), "{}")}
+    report = {r["path"]: (r["first_landed_at"], r["deliveries"], r["parsed"])
+              for r in L.delivery_report(target).collect()}
+    assert report == {"a.json": (utc(1), 3, False), "A.json": (utc(1), 1, True)}
 
 
 def test_numbers_as_text(spark):
