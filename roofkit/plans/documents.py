@@ -31,13 +31,18 @@ def stored_documents(site_models: DataFrame) -> DataFrame:
     return keep_one_per_key(site_models, ["source_file"])
 
 
+def with_accepted_version(site_models: DataFrame) -> DataFrame:
+    """Stored documents, copies included, whose version is exactly v1, v2 or v3."""
+    return site_models.where(F.col("version").isin(*SUPPORTED_VERSIONS))
+
+
 def accepted_documents(site_models: DataFrame) -> DataFrame:
     """Distinct stored documents whose version is exactly v1, v2 or v3.
 
     The version filter runs first, so it is pushed into the parquet scan and
     copies of rejected documents are never counted or shuffled.
     """
-    return stored_documents(site_models.where(F.col("version").isin(*SUPPORTED_VERSIONS)))
+    return stored_documents(with_accepted_version(site_models))
 
 
 def rejected_documents(site_models: DataFrame) -> DataFrame:

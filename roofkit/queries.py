@@ -255,14 +255,12 @@ def plane_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def installation_solar_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per installation: roof area that suits solar panels, from each site's latest survey."""
-    return surveys.installation_solar_potential(
-        read_site_models(spark, data_dir, geometry=False).where(D.is_supported_version("version")))
+    return surveys.installation_solar_potential(D.with_accepted_version(read_site_models(spark, data_dir, geometry=False)))
 
 
 def site_survey_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per re-survey of a site: what changed since the survey before."""
-    return surveys.site_survey_changes(
-        read_site_models(spark, data_dir, geometry=False).where(D.is_supported_version("version")))
+    return surveys.site_survey_changes(D.with_accepted_version(read_site_models(spark, data_dir, geometry=False)))
 
 
 def mounting_plane_path_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,11 @@ def test_scan_is_narrow_and_filtered(spark):
     assert scans
     for schema in scans:
         assert "start:" not in schema and "end:" not in schema
+
+
+def test_surveys_are_read_once(spark):
+    """Days and single surveys of a site come from the same shuffle."""
+    df = q.site_survey_changes(spark, data_dir("sf0.01"))
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
