@@ -8,7 +8,8 @@ log-odds of a word, and of a tag, inside it.
 
 The stretch grows to the whole of the element that holds it, and what never
 belongs to an article is left out of it: scripts, forms, menus, adverts,
-notices, comments and the like.
+notices, comments and the like.  An element named like one of these is kept
+where it holds the article itself, or most of the page's words.
 
 Defined cases: a null or empty page, or one without words, has the empty text;
 unclosed elements end with the element around them; an empty table gives an
@@ -41,12 +42,20 @@ _REGIONS = frozenset("main article section div td body center".split())
 # Elements within a line of text; all others begin and end a block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                     "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-# Words in class, id or role that mark what is not the article.
-_MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|sidebar|side|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|header|masthead|footer|foot|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|"
-    r"comments?|replies|disqus|discussion|share|sharing|social|related|recommended|widget|pagination|pager|search|"
-    r"contentinfo|complementary)(?:$|[\s_-])", re.I)
+# Class, id or role names of what is not the article; a name counts as a whole, with only words of place or form beside.
+_MARKS = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo sidebar menu nav navbar navigation breadcrumb "
+    "breadcrumbs footer cookie cookies consent popup modal newsletter subscribe signup login comment comments replies "
+    "disqus share sharing pagination pager contentinfo complementary".split())
+# Names that also stand on parts of an article: they count only where most words are links.
+_DOUBTFUL = frozenset("side foot notice discussion social related recommended widget search".split())
+# Names of a page's head, but within an article of the article's own.
+_HEADS = frozenset("header masthead banner".split())
+_BESIDE = frozenset("site page global top bottom left right upper lower primary secondary mobile desktop list box bar "
+                    "container wrapper wrap inner outer section block area item items link links slot unit post posts "
+                    "article articles story stories button buttons thread".split())
+# What can be longer than the article it goes with.
+_LONG = frozenset("comment comments replies disqus cookie cookies consent popup modal".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""\s(?:hidden(?=[\s=/>]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _TOKENS = re.compile(
@@ -65,42 +74,105 @@ class Piece(NamedTuple):
     name: str
     holder: int
     outside: bool
+    linked: bool = False
+
+
+def _mark(name: str, more: str, in_article: bool) -> str:
+    """Why an element may be outside the article: ``tag``, ``name``, ``long``, ``doubtful``, ``hidden`` or nothing."""
+    if name in _OUTSIDE and name != "form" or name == "header" and not in_article:
+        return "tag"
+    if name == "form":
+        return "name"
+    if not more or name in ("html", "body", "article", "main"):
+        return ""
+    if _HIDDEN.search(more):
+        return "hidden"
+    found = ""
+    for own in " ".join(n.strip("\"'") for n in _NAMES.findall(more)).lower().split():
+        words = set(re.split(r"[-_\d]+", own)) - {""} - _BESIDE
+        if not words or not words <= _MARKS | _DOUBTFUL | _HEADS:
+            continue
+        if words & _LONG:
+            return "long"
+        if words & _MARKS or words & _HEADS and not in_article:
+            found = "name"
+        found = found or "doubtful"
+    return found
+
+
+def _outside(pieces: list[Piece], elements: list[tuple[str, int]], marks: list[str]) -> list[bool]:
+    """Which elements are outside the article: those marked, and all in them, unless they hold the article itself."""
+    plain, linked = [0] * len(elements), [0] * len(elements)
+    for piece in pieces:
+        if piece.text is not None:
+            (linked if piece.linked else plain)[piece.holder] += len(piece.text.split())
+
+    def spread() -> list[bool]:
+        result = [False] * len(elements)
+        for i, (_, parent) in enumerate(elements):  # parents come before their children
+            result[i] = bool(marks[i]) or parent >= 0 and result[parent]
+        return result
+
+    by_tag = [m == "tag" for m in marks]
+    for i, (_, parent) in enumerate(elements):
+        by_tag[i] = by_tag[i] or parent >= 0 and by_tag[parent]
+    text = [0 if out else n for n, out in zip(plain, by_tag)]
+    holds = [{name} & {"article", "main"} if not out else set() for (name, _), out in zip(elements, by_tag)]
+    for i in range(len(elements) - 1, 0, -1):
+        parent = elements[i][1]
+        plain[parent] += plain[i]
+        linked[parent] += linked[i]
+        text[parent] += text[i]
+        holds[parent] |= holds[i]
+    marks = ["" if m == "doubtful" and linked[i] <= plain[i] else m for i, m in enumerate(marks)]
+    outside = spread()
+    named = any(name in ("article", "main") and not out for (name, _), out in zip(elements, outside))
+    for i, mark in enumerate(marks):
+        if mark and mark != "tag":
+            most = text[i] > (text[0] - text[i]) * (20 if mark == "long" else 1)
+            # beside an article that is named as such, only what holds another can be a wrapper
+            if "main" in holds[i] or (
+                    most or mark != "long") and ("article" in holds[i]) + most + (not named) >= 2:
+                marks[i] = ""
+    return spread()
 
 
 def _read(page: str) -> tuple[list[Piece], list[tuple[str, int]]]:
     """The pieces of a page, and the name and parent of each element followed."""
     pieces: list[Piece] = []
     elements: list[tuple[str, int]] = [("", -1)]
-    stack = [(0, "", False)]
-    at = 0
+    marks = [""]
+    stack = [(0, "")]
+    at, linked = 0, False
     for token in _TOKENS.finditer(page):
         if token.start() > at:
-            pieces.append(Piece(page[at:token.start()], "", stack[-1][0], stack[-1][2]))
+            pieces.append(Piece(page[at:token.start()], "", stack[-1][0], False, linked))
         at = token.end()
         name = (token["name"] or "").lower()
         if not name:
             continue
+        if name == "a":
+            linked = not token["close"] and "href" in token["more"].lower()
         if name not in _HOLDERS:
-            pieces.append(Piece(None, name, stack[-1][0], stack[-1][2]))
+            pieces.append(Piece(None, name, stack[-1][0], False))
             continue
         if not token["close"]:
             more = token["more"]
-            in_article = any(n in ("article", "main") for _, n, _ in stack)
-            outside = (stack[-1][2] or name in _OUTSIDE or name == "header" and not in_article
-                       or name not in ("html", "body", "article", "main") and bool(more)
-                       and (any(_MARKED.search(n.strip("\"'")) for n in _NAMES.findall(more))
-                            or bool(_HIDDEN.search(more))))
+            marks.append(_mark(name, more, any(n in ("article", "main") for _, n in stack)))
             elements.append((name, stack[-1][0]))
             if not more.endswith("/"):
-                stack.append((len(elements) - 1, name, outside))
-            pieces.append(Piece(None, name, len(elements) - 1, outside))
+                stack.append((len(elements) - 1, name))
+            pieces.append(Piece(None, name, len(elements) - 1, False))
         else:
-            pieces.append(Piece(None, name, stack[-1][0], stack[-1][2]))
+            pieces.append(Piece(None, name, stack[-1][0], False))
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][1] == name), None)
             if depth:
                 del stack[depth:]
     if at < len(page):
-        pieces.append(Piece(page[at:], "", stack[-1][0], stack[-1][2]))
+        pieces.append(Piece(page[at:], "", stack[-1][0], False, linked))
+    if any(marks):
+        outside = _outside(pieces, elements, marks)
+        pieces = [Piece(p.text, p.name, p.holder, True, p.linked) if outside[p.holder] else p for p in pieces]
     return pieces, elements
 
 

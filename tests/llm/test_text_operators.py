@@ -232,6 +232,26 @@ def test_main_text():
     assert html.main_text("") == "" == html.main_text("<p></p>")
 
 
+@pytest.mark.parametrize("wrapper", ["class='with-sidebar'", "id=page class='no-sidebar'", "class='sidebar'", "id='search'"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_wrapper_named_like_a_side_part_keeps_the_article(wrapper, tag):
+    # an invented page
+    page = (f"<body><div {wrapper}><{tag}><header class='entry-header'><h1>Title</h1></header><p>Text{' word' * 30}</p>"
+            f"</{tag}><div class='site-footer'>End</div></div></body>").replace("header", "header" if tag == "article" else "div")
+    assert html.main_text(page) == "Title\n\nText" + " word" * 30
+
+
+def test_sections_of_a_paper_stay_and_long_comments_go():
+    # an invented paper
+    paper = ("<article><p>Start" + " word" * 30 + "</p><section id='related-work'><p>Others did this</p></section>"
+             "<section id='discussion'><p>It works</p></section><div class='related'><a href='x'>More papers</a></div></article>")
+    comments = "<div id='comments'><article class='comment'><p>I like it" + " much" * 300 + "</p></article></div>"
+    want = "Start" + " word" * 30 + "\n\nOthers did this\n\nIt works"
+    assert html.main_text(paper + comments) == html.main_text(paper) == want
+    assert html.main_text("<div>" + paper[9:-10] + "</div>" + comments) == want
+    assert html.main_text("<div class='ad'>Buy this now</div><article>Short</article>") == "Short"
+
+
 def test_pipeline_keeps_columns(spark, tmp_path, docs):
     docs.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
