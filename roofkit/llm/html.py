@@ -6,10 +6,13 @@ article: menus and link lists have too many tags for their words.  The weights
 come from pages whose markup names the article (``article`` or ``main``): the
 log-odds of a word, and of a tag, inside it.
 
-The stretch grows to the whole of the element that holds it, and what never
-belongs to an article is left out of it: scripts, forms, menus, adverts,
-notices, comments and the like.  An element named like one of these is kept
-where it holds the article itself, or most of the page's words.
+The stretch grows to the whole of the element that holds it.  Where no markup
+names the article, its title and parts can have elements of their own, so the
+text around that element belongs to it too, except for lists of links, which
+have more words in links than beside them.  What never belongs to an article is
+left out: scripts, forms, menus, adverts, notices, comments and the like.  An
+element named like one of these is kept where it holds the article itself, or
+most of the page's words.
 
 Defined cases: a null or empty page, or one without words, has the empty text;
 unclosed elements end with the element around them; an empty table gives an
@@ -143,7 +146,7 @@ def _read(page: str) -> tuple[list[Piece], list[tuple[str, int]]]:
     elements: list[tuple[str, int]] = [("", -1)]
     marks = [""]
     stack = [(0, "")]
-    at, linked = 0, False
+    at, linked, titled = 0, False, False
     for token in _TOKENS.finditer(page):
         if token.start() > at:
             pieces.append(Piece(page[at:token.start()], "", stack[-1][0], False, linked))
@@ -151,8 +154,11 @@ def _read(page: str) -> tuple[list[Piece], list[tuple[str, int]]]:
         name = (token["name"] or "").lower()
         if not name:
             continue
-        if name == "a":
-            linked = not token["close"] and "href" in token["more"].lower()
+        if name in ("h1", "h2"):
+            titled = not token["close"]
+        if name == "a" or titled:
+            # a title is text, also where it leads to its own page
+            linked = not titled and not token["close"] and "href" in token["more"].lower()
         if name not in _HOLDERS:
             pieces.append(Piece(None, name, stack[-1][0], False))
             continue
@@ -198,6 +204,26 @@ def _ancestors(element: int, elements: list[tuple[str, int]]) -> list[int]:
     return line
 
 
+def _below(tops: set[int], elements: list[tuple[str, int]]) -> set[int]:
+    """These elements and all in them."""
+    found = set(tops)
+    for i, (_, parent) in enumerate(elements):  # parents come before their children
+        if parent in found:
+            found.add(i)
+    return found
+
+
+def _link_lists(pieces: list[Piece], elements: list[tuple[str, int]]) -> set[int]:
+    """Elements with more words in links than beside them."""
+    balance = [0] * len(elements)
+    for piece in pieces:
+        if piece.text is not None and not piece.outside:
+            balance[piece.holder] += len(piece.text.split()) * (-1 if piece.linked else 1)
+    for i in range(len(elements) - 1, 0, -1):
+        balance[elements[i][1]] += balance[i]
+    return {i for i, n in enumerate(balance) if n < 0}
+
+
 def main_text(page: str, weights: Weights = Weights()) -> str:
     """The article's blocks, each with single spaces, joined by an empty line."""
     pieces, elements = _read(page)
@@ -210,22 +236,32 @@ def main_text(page: str, weights: Weights = Weights()) -> str:
     named = [e for e in lines[0] if e in common and elements[e][0] in ("article", "main")]
     region = named[0] if named else next(
         (e for e in lines[0] if e in common and elements[e][0] in _REGIONS), 0)
-    inside = {region}
-    for i, (_, parent) in enumerate(elements):  # parents come before their children
-        if parent in inside:
-            inside.add(i)
+    inside = _below({region}, elements)
+    around: set[int] = set()
+    if not any(elements[h][0] in ("article", "main") for h in {p.holder for p in pieces if not p.outside}):
+        around = set(_ancestors(region, elements)[1:])
+        for i, (name, parent) in enumerate(elements):
+            if name == "span" and parent in around:
+                around.add(i)
+        beside = {i for i, (_, parent) in enumerate(elements) if parent in around} - around - {region}
+        inside |= _below(beside - _link_lists(pieces, elements), elements)
 
-    blocks, block = [], []
-    for piece in pieces:
+    blocks, block, balance = [], [], 0
+    for piece in [*pieces, Piece(None, "", 0, False)]:
         if piece.text is None:
             if piece.name == "br":
                 block.append(" ")
             elif piece.name not in _INLINE:
-                blocks.append("".join(block))
-                block = []
-        elif piece.holder in inside and not piece.outside:
+                if balance >= 0:
+                    blocks.append("".join(block))
+                block, balance = [], 0
+        elif piece.outside:
+            continue
+        elif piece.holder in inside:
+            block.append(piece.text)
+        elif piece.holder in around:
             block.append(piece.text)
-    blocks.append("".join(block))
+            balance += len(piece.text.split()) * (-1 if piece.linked else 1)
     clean = (" ".join(html.unescape(b).split()) for b in blocks)
     return "\n\n".join(b for b in clean if b)
 

@@ -252,6 +252,15 @@ def test_sections_of_a_paper_stay_and_long_comments_go():
     assert html.main_text("<div class='ad'>Buy this now</div><article>Short</article>") == "Short"
 
 
+def test_title_and_paragraphs_in_elements_of_their_own():
+    # an invented page
+    page = ("<body><div><a href='/'>Home</a> <a href='/all'>All pages</a></div><div><div><h1><a href='/1'>A title</a></h1></div>"
+            "<div><div><p>First" + " word" * 60 + "</p></div></div><div>Short end.</div></div><p>Last <span><a href='/3'>linked</a></span> line</p>"
+            "<p><a href='/2'>Next page</a></p><div class='footer'>Imprint</div></body>")
+    assert html.main_text(page) == "A title\n\nFirst" + " word" * 60 + "\n\nShort end.\n\nLast linked line"
+    assert html.main_text(page, html.Weights(1.0, -8.0)) == html.main_text(page)
+
+
 def test_pipeline_keeps_columns(spark, tmp_path, docs):
     docs.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
