@@ -33,8 +33,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 LABELLED_PAGES = 5000
 
-# Elements whose content is not text.
-_RAW = "script|style|template|noscript|svg|textarea|title|iframe|object|canvas|math"
+# Elements whose content is not text; annotations say in another notation what a formula shows.
+_RAW = "script|style|template|noscript|svg|textarea|title|iframe|object|canvas|annotation-xml|annotation"
+# Elements of formulas: they do not part the text around, nor weigh against it.
+_FORMULA = frozenset("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+                     "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtext mtr munder munderover "
+                     "none semantics".split())
 # Elements that never belong to an article.
 _OUTSIDE = frozenset("nav aside form footer button select dialog menu head".split())
 # Elements that enclose others and must be closed; only these are followed as a tree.
@@ -62,7 +66,7 @@ _LONG = frozenset("comment comments replies disqus cookie cookies consent popup
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""\s(?:hidden(?=[\s=/>]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + _RAW + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>|<(?P<raw>" + _RAW + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|"
     r"<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 
 
@@ -152,7 +156,9 @@ def _read(page: str) -> tuple[list[Piece], list[tuple[str, int]]]:
             pieces.append(Piece(page[at:token.start()], "", stack[-1][0], False, linked))
         at = token.end()
         name = (token["name"] or "").lower()
-        if not name:
+        if name == "math" and marks[stack[-1][0]] == "hidden":
+            marks[stack[-1][0]] = ""  # hidden from view only, as a picture shows the same formula
+        if not name or name in _FORMULA:
             continue
         if name in ("h1", "h2"):
             titled = not token["close"]
@@ -249,7 +255,7 @@ def main_text(page: str, weights: Weights = Weights()) -> str:
     blocks, block, balance = [], [], 0
     for piece in [*pieces, Piece(None, "", 0, False)]:
         if piece.text is None:
-            if piece.name == "br":
+            if piece.name in ("br", "mtd"):
                 block.append(" ")
             elif piece.name not in _INLINE:
                 if balance >= 0:

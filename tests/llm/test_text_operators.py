@@ -261,6 +261,15 @@ def test_title_and_paragraphs_in_elements_of_their_own():
     assert html.main_text(page, html.Weights(1.0, -8.0)) == html.main_text(page)
 
 
+def test_formulas_stay_and_a_closed_drawing_ends():
+    # an invented page
+    formula = ("<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='application/x-tex'>a=2"
+               "</annotation></semantics></math>")
+    page = (f"<article><p>Where {formula} and <span style='display: none'>{formula}</span> hold</p><svg width='1' />"
+            "<p>Next</p><svg><text>Drawn</text></svg><math/><p>Last</p></article>")
+    assert html.main_text(page) == "Where a=2 and a=2 hold\n\nNext\n\nLast"
+
+
 def test_pipeline_keeps_columns(spark, tmp_path, docs):
     docs.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
