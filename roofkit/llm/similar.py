@@ -13,8 +13,11 @@ linked sets miss each other in all bands with a probability below 4 in 10
 million.  Each component needs one text in the index at first, so a family of
 very many near copies takes one short search each.  Only texts outside the
 largest component are then searched for among all.  A family too large for one
-task is dealt out in blocks: each block also gets the family's first text, and
-what does not hang together with it is searched for in every block.
+task is dealt out in blocks, each with the family's first text too.  Links between
+blocks are then looked for where components still differ.  With the shingles of a
+set in order of their frequency, rarest first, two linked sets share one of their
+first ones (a quarter and one more), so only pairs that do are compared, each pair
+by itself.  Phrases that a whole family shares are frequent and lead to no pairs.
 
 Defined cases: A-Z are compared in lower case; fewer than five words are one
 shingle; texts without words are linked with nothing and are their own
@@ -188,6 +191,61 @@ def _searched(texts: DataFrame, placed: DataFrame) -> DataFrame:
                   .select("family", "block", "set", "text").mapInArrow(_search, "a long, b long"), "links")
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _shingle_list(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles(unpacked(t.as_py())).view(np.int64) for t in texts], pa.list_(pa.int64()))
+
+
+def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the component of their set as ``own``."""
+    return (rows.join(components(links), F.col("set") == F.col("node"), "left")
+            .withColumn("own", F.coalesce("component", "set")).drop("node", "component"))
+
+
+def _rarest(sets: DataFrame) -> DataFrame:
+    """The first shingles of each set, rarest in the family first, with their place ``at``; unique ones are left out."""
+    tokens = sets.select("family", "set", "block", "n_shingles", F.explode("tokens").alias("token"))
+    often = tokens.groupBy("family", "token").agg(F.count("*").alias("n")).where("n > 1")
+    of_set = Window.partitionBy("set")
+    unique = F.col("n_shingles") - F.count("*").over(of_set)
+    return (tokens.join(often, ["family", "token"])
+            .withColumn("at", unique + F.row_number().over(of_set.orderBy("n", "token")))
+            .where(f"at <= n_shingles - ceil({PERCENT} * n_shingles / 100) + 1").drop("n"))
+
+
+def _linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose sets share ``PERCENT`` of their union."""
+    a, b = (sets.select(F.col("set").alias(x), F.col("tokens").alias(f"in_{x}")) for x in "ab")
+    both = F.size(F.array_intersect("in_a", "in_b"))
+    return (pairs.join(a, "a").join(b, "b")
+            .where(both * (100 + PERCENT) >= (F.size("in_a") + F.size("in_b")) * PERCENT).select("a", "b"))
+
+
+def _links_between_blocks(texts: DataFrame, split: DataFrame, links: DataFrame) -> DataFrame:
+    """Links that join components within families, for sets of different blocks."""
+    now = _with_components(split, links)
+    still_open = now.groupBy("family").agg(F.min("own").alias("l"), F.max("own").alias("m")).where("l < m")
+    sets = stored(with_texts(texts, now.join(still_open, "family", "left_semi"), "inner")
+                  .select("set", "family", "block", "n_shingles", _shingle_list("text").alias("tokens"))
+                  .dropDuplicates(["set"]), "shingle-sets")
+    rarest = stored(_rarest(sets), "rarest-shingles")
+    # one comparison each joins most of what belongs together, and leaves fewer pairs
+    heads = rarest.groupBy("family", "token").agg(F.min("set").alias("head"))
+    tried = rarest.join(heads, ["family", "token"]).where("head < set").groupBy("set").agg(F.min("head").alias("head"))
+    first = stored(_linked_pairs(tried.toDF("a", "b"), sets), "links")
+    rows = _with_components(rarest, links.union(first))
+    mixed = rows.groupBy("family", "token").agg(F.min("own").alias("l"), F.max("own").alias("m")).where("l < m")
+    rows = stored(rows.join(mixed, ["family", "token"], "left_semi"), "rarest-shingles")
+    a, b = (rows.select("family", "token", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "block", "n_shingles", "at", "own")])
+            for x in "ab")
+    # both sets have to reach the overlap with what follows the first shingle they share
+    reach = F.least(F.expr("n_shingles_a - at_a"), F.expr("n_shingles_b - at_b")) + 1
+    pairs = (a.join(b, ["family", "token"]).where("set_a < set_b AND own_a <> own_b AND block_a <> block_b")
+             .where(reach * (100 + PERCENT) >= F.expr("n_shingles_a + n_shingles_b") * PERCENT)
+             .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
+    return first.union(_linked_pairs(pairs, sets))
+
+
 def _set_components(texts: DataFrame, signed: DataFrame, block_shingles: int) -> DataFrame:
     """``(node, component)`` of the sets that are linked to another."""
     sets = (signed.where("set IS NOT NULL").groupBy("set")
@@ -210,15 +268,7 @@ def _set_components(texts: DataFrame, signed: DataFrame, block_shingles: int) ->
     split = placed.where("n_blocks > 1")
     if split.isEmpty():
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    found = components(links)
-    strays = (split.join(found, F.col("set") == F.col("node"), "left")
-              .withColumn("own", F.coalesce("component", "set")))
-    seeds = strays.where("set = family").select("family", F.col("own").alias("main"))
-    strays = strays.join(seeds, "family").withColumn("stray", F.col("own") != F.col("main"))
-    open_families = strays.where("stray").select("family").distinct()
-    again = _searched(texts, strays.join(open_families, "family", "left_semi").select(
-        *KEYS, "set", "family", F.when(F.col("stray"), every_block).otherwise(own_block).alias("blocks")))
-    return components(links.union(again))
+    return components(links.union(_links_between_blocks(texts, split.withColumn("block", own_block[0]), links)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

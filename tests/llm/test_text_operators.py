@@ -104,6 +104,25 @@ def test_near_duplicates(docs, no_docs, block_shingles):
     assert similar.near_duplicates(no_docs).count() == 0
 
 
+def test_texts_with_a_shared_template_are_not_sent_to_every_block(spark, monkeypatch):
+    # invented texts: half of each is the same, and every tenth has a near copy
+    rnd = random.Random(4)
+    line = lambda n: " ".join(f"w{rnd.randrange(10 ** 6)}" for _ in range(n))
+    template = line(60)
+    texts = [template + " " + line(60) for _ in range(150)]
+    texts += [t + " more" for t in texts[::10]]
+    searched, sent = similar._searched, []
+
+    def counted(texts, placed):
+        sent.append(placed.select("set", similar.F.explode("blocks").alias("block")).count())
+        return searched(texts, placed)
+    monkeypatch.setattr(similar, "_searched", counted)
+    got = similar.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                  block_shingles=1000).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i if i < 150 else (i - 150) * 10 for i in range(165)}
+    assert sum(sent) < 2 * len(texts)
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = similar.without_near_duplicates(docs)
     assert kept.columns == docs.columns
