@@ -11,7 +11,9 @@ around repeated anchors (see ``passages``) can repeat, and equal strings have
 equal anchors, so each anchor's surroundings get a suffix array of their own.
 Surroundings that are equal as a whole are settled before, first among a
 worker's own documents and then in the sorted stream, so a passage in very many
-documents counts once.
+documents counts once.  An anchor in very many places, such as a common phrase,
+would gather too many surroundings in one place: there each window goes by a hash
+of its own 100 bytes, so equal ones still meet, and no others.
 
 Defined cases: a null or empty text has no bytes; texts below 100 bytes stay
 whole; rows with the same id and text do not repeat one another; an empty table
@@ -27,14 +29,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from xxhash import xxh3_128_digest
 
-from roofkit.llm.passages import (anchor_of_windows, covered, later_copies, numbered, removed_windows, repeated,
-                                  run_hashes, runs, with_texts, without_copies)
+from roofkit.llm.passages import (anchor_of_windows, covered, later_copies, numbered, removed_windows, run_hashes,
+                                  runs, with_texts, without_copies)
 from roofkit.llm.texts import unpacked
 
 WINDOW = 100
 ANCHOR = 24
 BYTES_AT_ONCE = 1_000_000
+FREQUENT = 10_000
 _TO_48 = np.uint64(16)
 _UNITS = np.random.default_rng(1).integers(0, 2 ** 64, 256, np.uint64)
 _FOUND = pa.schema([("doc", pa.int64()), ("part", pa.int64()), ("start", pa.int32()), ("n", pa.int32()),
@@ -68,14 +72,15 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The text around each repeated anchor, as far as the windows reach that have this anchor.
 
     Of equal surroundings among the texts at hand only the earliest is compared
-    with others; the rest is settled, with no text to send.
+    with others; the rest is settled, with no text to send.  Around a frequent
+    anchor each window stands alone, by its digest and a negative key.
     """
     earliest: dict[tuple[int, bytes], tuple[int, int, int, int]] = {}
     later: list[tuple] = []
     held = 0
     for batch in batches:
-        for row in zip(*(batch[c] for c in ("doc", "part", "text", "places", "copied"))):
-            doc, part, data, places, copied = (v.as_py() for v in row)
+        for row in zip(*(batch[c] for c in ("doc", "part", "text", "places", "frequent", "copied"))):
+            doc, part, data, places, frequent, copied = (v.as_py() for v in row)
             if part in (copied or ()):
                 continue
             text = unpacked(data)
@@ -86,16 +91,23 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             begin = np.flatnonzero(np.diff(anchor, prepend=-1))
             size = np.diff(np.append(begin, len(anchor)))
             chosen = alive[anchor[begin]]
+            frequent = set(frequent)
             for start, n, key in zip(begin[chosen].tolist(), size[chosen].tolist(),
                                      (hashes[anchor[begin[chosen]]] >> _TO_48).tolist()):
-                around = text[start:start + n - 1 + WINDOW]
-                mine, other = (doc, start, part, n), earliest.setdefault((key, around), (doc, start, part, n))
-                if mine[:2] < other[:2]:
-                    earliest[key, around] = mine
-                    mine, other = other, mine
-                if mine[:2] > other[:2]:
-                    later.append(mine)
-                held += len(around)
+                if key in frequent:
+                    digests = [xxh3_128_digest(text[i:i + WINDOW]) for i in range(start, start + n)]
+                    found = [(i, 1, -1 - (int.from_bytes(d[:8]) >> 1), d) for i, d in enumerate(digests, start)]
+                else:
+                    found = [(start, n, key, text[start:start + n - 1 + WINDOW])]
+                for at, count, key_at, around in found:
+                    mine = (doc, at, part, count)
+                    other = earliest.setdefault((key_at, around), mine)
+                    if mine[:2] < other[:2]:
+                        earliest[key_at, around] = mine
+                        mine, other = other, mine
+                    if mine[:2] > other[:2]:
+                        later.append(mine)
+                    held += max(len(around), WINDOW)
         if held > 64 * BYTES_AT_ONCE:
             yield from _rows(earliest, later)
             earliest, later, held = {}, [], 0
@@ -239,14 +251,21 @@ def _without(texts: pa.Array, found: pa.Array) -> pa.Array:
                                       _RESULT.names)
 
 
-def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes left as ``text``."""
+def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          frequent: int = FREQUENT) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes left as ``text``.
+
+    Anchors in more than ``frequent`` places are compared window by window.
+    """
     texts = numbered(docs, id_col, text_col)
     copies = later_copies(texts)
     anchors = texts.select("doc", "text").mapInArrow(_anchors, "doc long, at int, anchor long")
-    places = repeated(anchors, "anchor").groupBy("doc").agg(F.collect_list("at").alias("places"))
+    often = (anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+             .select("anchor", (F.col("n") > frequent).alias("is_frequent")))
+    places = anchors.join(often, "anchor").groupBy("doc").agg(
+        F.collect_list("at").alias("places"), F.collect_set(F.when(F.col("is_frequent"), F.col("anchor"))).alias("frequent"))
     around = (with_texts(texts, without_copies(places, copies), "inner", ("doc",))
-              .select("doc", "part", "text", "places", "copied").mapInArrow(
+              .select("doc", "part", "text", "places", "frequent", "copied").mapInArrow(
                   _surroundings, "doc long, part long, start int, n int, anchor long, around binary"))
     found = (around.repartition("anchor").sortWithinPartitions("anchor", "around", "doc", "start")
              .mapInArrow(_previous_factors, "doc long, part long, start int, n int"))

@@ -77,13 +77,31 @@ def test_repeated_words(docs, no_docs):
     assert word_windows.drop_repeated_windows(no_docs).count() == 0
 
 
-def test_repeated_strings(docs, no_docs):
+@pytest.mark.parametrize("frequent", [suffix_arrays.FREQUENT, 2])
+def test_repeated_strings(docs, no_docs, frequent):
     got = Counter((key(r.doc_id), r.n_bytes, r.n_removed, bytes(r.text))
-                  for r in suffix_arrays.drop_repeated_strings(docs).collect())
+                  for r in suffix_arrays.drop_repeated_strings(docs, frequent=frequent).collect())
     assert got == removed_by_hand(lambda t: t, 100, bytes)
     assert suffix_arrays.drop_repeated_strings(no_docs).count() == 0
 
 
+def test_a_common_phrase_does_not_gather_its_surroundings(spark, monkeypatch):
+    # invented texts around one phrase
+    rnd = random.Random(6)
+    noise = lambda: "".join(rnd.choice("abcdefgh") for _ in range(120))
+    texts = [noise() + " a phrase that very many documents have in them " + noise() for _ in range(200)]
+    groups = []
+    sort = type(spark.range(0)).sortWithinPartitions
+
+    def counted(rows, *by):
+        groups.append(max(r["count"] for r in rows.groupBy("anchor").count().collect()))
+        return sort(rows, *by)
+    monkeypatch.setattr(type(spark.range(0)), "sortWithinPartitions", counted)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    suffix_arrays.drop_repeated_strings(table, frequent=50)
+    assert groups and max(groups) <= 50
+
+
 @pytest.mark.parametrize("block_shingles", [similar.BLOCK_SHINGLES, 300])
 def test_near_duplicates(docs, no_docs, block_shingles):
     def shingle_set(text):
