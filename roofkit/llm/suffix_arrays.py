@@ -1,10 +1,9 @@
 """Removal of byte strings that an earlier document, or the same one, has already.
 
-Each byte in a string of 100 bytes that starts earlier too is removed.  The test
-is the longest previous factor of a position: the longest string from there on
-that also starts at a smaller position.  In a suffix array it is the longer of
-the prefixes shared with the nearest smaller positions before and after in
-suffix order.
+Each byte in a string of 100 bytes that starts earlier too is removed.  Suffixes
+are put in order by their first 100 bytes; of those alike in these, all but the
+one that starts first are repeats.  How much longer a repeat is does not matter,
+so no lengths are computed.
 
 One suffix array of all texts would be far larger than the texts.  Only strings
 around repeated anchors (see ``passages``) can repeat, and equal strings have
