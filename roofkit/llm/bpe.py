@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +34,10 @@ from roofkit.llm.texts import as_bytes, documents
 LEAF_CHARS = 4096
 #: A join must settle at least this many characters away: longer than any added token.
 GUARD_CHARS = 64
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
 TEXTS_AT_ONCE = 1000
+#: New words in one call; the tokenizer needs about a kilobyte for each of them.
+WORDS_AT_ONCE = 20_000
 
 Token = tuple[int, int, int]
 
@@ -84,31 +85,39 @@ def encode_long(tokenizer: Tokenizer, text: str, leaf_chars: int = LEAF_CHARS) -
     return [t[0] for t in parts[0]]
 
 
+def packed_ids(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers, a ninth of what Python numbers take."""
+    return np.array(ids, "<u4").tobytes()
+
+
 class WordEncoder:
-    """Encodes texts word by word, remembering the words it has seen."""
+    """Encodes texts word by word, remembering the packed ids of the words it has seen."""
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.known: dict[bytes, tuple[int, ...]] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> Iterator[list[int]]:
-        """The token ids of each text; words that are new are encoded together."""
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The packed token ids of each text; words that are new are encoded together."""
         for begin in range(0, len(texts), TEXTS_AT_ONCE):
             split = [t.split() for t in texts[begin:begin + TEXTS_AT_ONCE]]
+            words = set().union(*split)
             if len(self.known) > CACHED_WORDS:
-                self.known = {}
-            self._learn(set().union(*split).difference(self.known))
-            for words in split:
-                yield list(chain.from_iterable(map(self.known.__getitem__, words)))
+                self.known = {w: self.known[w] for w in words.intersection(self.known)}
+            self._learn(words.difference(self.known))
+            for text in split:
+                yield b"".join(map(self.known.__getitem__, text))
 
     def _learn(self, words: set[bytes]) -> None:
         short = [w for w in words if len(w) <= LEAF_CHARS]
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in short],
-                                                 add_special_tokens=False)
-        self.known.update((w, tuple(e.ids)) for w, e in zip(short, found))
-        self.known.update((w, tuple(encode_long(self.tokenizer, w.decode("utf-8", "replace"))))
+        for begin in range(0, len(short), WORDS_AT_ONCE):
+            some = short[begin:begin + WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some],
+                                                     add_special_tokens=False)
+            self.known.update((w, packed_ids(e.ids)) for w, e in zip(some, found))
+        self.known.update((w, packed_ids(encode_long(self.tokenizer, w.decode("utf-8", "replace"))))
                           for w in words if len(w) > LEAF_CHARS)
 
     def decode(self, ids: list[int]) -> str:
@@ -130,10 +139,9 @@ def token_ids(model: str) -> Callable[[Column], Column]:
     """A column function from UTF-8 bytes to the array of token ids."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        # as arrays of 4 bytes a token; Python numbers would take nine times as much
-        ids = [np.array(i, np.int32) for i in _encoder(model).encode(texts.to_pylist())]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+        ids = list(_encoder(model).encode(texts.to_pylist()))
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
     return encode
 
 
@@ -166,8 +174,8 @@ def round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         encoder = _encoder(model)
         rows = []
         for ids in encoder.encode(texts.to_pylist()):
-            rows.append((len(ids), sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
-                         sha256(encoder.decode(ids).encode()).hexdigest()))
+            rows.append((len(ids) // 4, sha256(ids).hexdigest(),
+                         sha256(encoder.decode(np.frombuffer(ids, "<u4").tolist()).encode()).hexdigest()))
         n, by_ids, by_text = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(by_ids, pa.string()),
                                            pa.array(by_text, pa.string())],

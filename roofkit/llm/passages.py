@@ -22,6 +22,8 @@ _OLDEST = -(2 ** 63)
 _HASH, _PLACE = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 _MULTIPLIER, _MIXER, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(29)
 KEYS = ("doc", "part")
+#: Bits of the filter that keeps texts from a join they take no part in: 16 MB, whatever the input.
+FILTER_BITS = 2 ** 27
 
 
 def run_hashes(units: np.ndarray, count: int, step: int = 1) -> np.ndarray:
@@ -82,6 +84,21 @@ def with_texts(texts: DataFrame, found: DataFrame, how: str, keys: tuple[str, ..
     return texts.withColumn("text", packed("text")).join(found, list(keys), how)
 
 
+def possibly_in(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose keys are not in ``found``, at no shuffle of the texts.
+
+    A bitmap of fixed size has a bit set for the hash of each key in ``found``.  Its 4,096 parts
+    are broadcast.  With very many keys it lets more texts through, but never drops one of ``found``.
+    """
+    place = F.pmod(F.xxhash64(*KEYS), F.lit(FILTER_BITS))
+    bits = (found.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("bucket", "bits"))
+
+
 def repeated(rows: DataFrame, *keys: str) -> DataFrame:
     """Rows whose keys occur twice or more.
 

@@ -41,7 +41,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from roofkit.llm.components import components
-from roofkit.llm.passages import KEYS, numbered, run_hashes, with_texts
+from roofkit.llm.passages import KEYS, numbered, possibly_in, run_hashes, with_texts
 from roofkit.llm.texts import LOWER, UPPER, stored, unpacked
 
 SHINGLE_WORDS = 5
@@ -185,7 +185,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _searched(texts: DataFrame, placed: DataFrame) -> DataFrame:
     """Run the search over ``placed(doc, part, set, family, blocks)``."""
-    return stored(with_texts(texts, placed, "inner")
+    return stored(with_texts(possibly_in(texts, placed), placed, "inner")
                   .select("family", "set", "text", F.explode("blocks").alias("block"))
                   .repartition("family", "block").sortWithinPartitions("family", "block", "set")
                   .select("family", "block", "set", "text").mapInArrow(_search, "a long, b long"), "links")
@@ -225,7 +225,8 @@ def _links_between_blocks(texts: DataFrame, split: DataFrame, links: DataFrame)
     """Links that join components within families, for sets of different blocks."""
     now = _with_components(split, links)
     still_open = now.groupBy("family").agg(F.min("own").alias("l"), F.max("own").alias("m")).where("l < m")
-    sets = stored(with_texts(texts, now.join(still_open, "family", "left_semi"), "inner")
+    rows = now.join(still_open, "family", "left_semi")
+    sets = stored(with_texts(possibly_in(texts, rows), rows, "inner")
                   .select("set", "family", "block", "n_shingles", _shingle_list("text").alias("tokens"))
                   .dropDuplicates(["set"]), "shingle-sets")
     rarest = stored(_rarest(sets), "rarest-shingles")
