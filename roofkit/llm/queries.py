@@ -7,16 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roofkit.llm import (bpe, html, language, line_dedup, merkle, mixing, quality, similar,
+from roofkit.llm import (alignment, bpe, html, language, line_dedup, merkle, mixing, quality, similar,
                          suffix_arrays, word_windows)
+from roofkit.llm import personal_data as personal_spans
 from roofkit.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
+def _tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_path() -> str:
-    """The word tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    """The word tokenizer."""
+    return _tokenizer_file(WORD_TOKENIZER)
 
 
 def _text_digest(df: DataFrame) -> DataFrame:
@@ -78,3 +84,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return (similar.near_duplicates(read_table(spark, data_dir, "documents"))
             .select("doc_id", "n_shingles", "component_id"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, scored by the whole corpus."""
+    index = alignment.aligned(read_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"),
+                              _tokenizer_file("piece_bpe_32k.model"))
+    return alignment.document_scores(index, alignment.pair_counts(index))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: strict forms, and looser ones that a classifier accepts."""
+    found = personal_spans.find_personal_data(read_table(spark, data_dir, "documents"))
+    strict = F.filter("spans", lambda s: s["strict"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_spans.KINDS), F.sha2(written(strict), 256).alias("base_sha256"),
+                        written("spans").alias("spans"))
