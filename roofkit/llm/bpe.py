@@ -6,7 +6,8 @@ normalisation or added token reaches.
 
 A very long run cannot be split that way, and one pass over it costs more than
 in proportion to its length.  Its halves, and theirs in turn, are encoded on
-their own, the smallest pieces together in one parallel call.  Then the pieces
+their own, the smallest pieces together in one call, which runs in parallel where
+TOKENIZERS_PARALLELISM allows it.  Then the pieces
 are joined again: a window around the join is encoded anew and widened until it
 gives a token of the left piece and one of the right piece at the same places.
 Tokens between these two come from the window, the others from the pieces.
@@ -19,6 +20,7 @@ text; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -34,10 +36,10 @@ from roofkit.llm.texts import as_bytes, documents
 LEAF_CHARS = 4096
 #: A join must settle at least this many characters away: longer than any added token.
 GUARD_CHARS = 64
-CACHED_WORDS = 300_000
-TEXTS_AT_ONCE = 1000
+CACHED_WORDS = 100_000
+TEXTS_AT_ONCE = 300
 #: New words in one call; the tokenizer needs about a kilobyte for each of them.
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 5_000
 
 Token = tuple[int, int, int]
 
@@ -124,8 +126,10 @@ class WordEncoder:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(model: str) -> WordEncoder:
+    # a task has one core; more threads cost time and keep memory of their own
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(model)
 
 
