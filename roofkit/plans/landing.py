@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roofkit.functions.clean import element_count, to_double
+from roofkit.functions.clean import element_count, is_supported_version, to_double
 from roofkit.plans.buildings import building_polygon_edges
 from roofkit.plans.documents import (accepted_landed_documents, landed_documents,
                                      landed_rejections)
 from roofkit.plans.obstructions import obstruction_table
 from roofkit.plans.planes import TABLE_SLOT_COLUMNS, mounting_plane_rows, plane_weights
+from roofkit.plans.surveys import utc_date
+from roofkit.operators.dedupe import keep_one_per_key
 from roofkit.operators.describe import grouped_describe
-from roofkit.sources.landing import is_single_json_object, latest_deliveries
+from roofkit.sources.landing import is_single_json_object, latest_deliveries, parse_bodies
 from roofkit.sources.schema import STORED_DOCUMENT
 
 LANDING_PLANE_COLUMNS = ["path", "site_id", "building_pos", "plane_pos", "plane_id",
@@ -74,6 +76,31 @@ def delivery_report(target: DataFrame) -> DataFrame:
                          is_single_json_object("body").alias("parsed"))
 
 
+def daily_log(site_files: DataFrame) -> DataFrame:
+    """Per UTC day with deliveries: documents added, replaced, removed and rejected, and the table's size afterwards.
+
+    Of a path's deliveries on one day the latest counts.  Each is compared with the path's
+    delivery before it, so the only running total is the one over days.
+    """
+    files = site_files.withColumn("day", utc_date(F.col("landed_at")))
+    daily = parse_bodies(keep_one_per_key(files, ["path", "day"], order_col="landed_at"))
+    accepted = F.col("parsed") & is_supported_version("version")
+    states = daily.select("path", "day", accepted.alias("now"),
+                          F.when(accepted, plane_count(F.col("siteModel.buildings"))).otherwise(0).cast("long").alias("planes"))
+    path = Window.partitionBy("path").orderBy("day")
+    states = states.withColumns({"before": F.coalesce(F.lag("now").over(path), F.lit(False)),
+                                 "more_planes": F.col("planes") - F.coalesce(F.lag("planes").over(path), F.lit(0))})
+    days = states.groupBy("day").agg(
+        F.count_if(F.expr("now AND NOT before")).alias("added"), F.count_if(F.expr("now AND before")).alias("replaced"),
+        F.count_if(F.expr("before AND NOT now")).alias("removed"), F.count_if(F.expr("NOT now")).alias("rejected"),
+        F.sum("more_planes").alias("more_planes"))
+    # one row per day
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("day", "added", "replaced", "removed", "rejected",
+                       F.sum(F.col("added") - F.col("removed")).over(until).alias("documents"),
+                       F.sum("more_planes").over(until).alias("planes"))
+
+
 def mounting_planes(site_files: DataFrame) -> DataFrame:
     """The mounting-plane table built from landed files, numbers as doubles."""
     return mounting_planes_from_documents(accepted_landed_documents(site_files))
@@ -150,7 +177,9 @@ def unknown_field_paths(body: Column, schema: T.StructType = STORED_DOCUMENT) ->
     tree through objects and array elements on the binary value, reporting
     only the outermost unknown path.
     """
-    return F.array_distinct(_unknown_in(F.try_parse_json(body), schema, ""))
+    # a VARIANT takes no bare NaN or Infinity; the value does not matter here
+    plain = F.regexp_replace(body, r"([:\[,]\s*)-?(?:NaN|Infinity)(?=\s*[,\]}])", "$1null")
+    return F.array_distinct(_unknown_in(F.coalesce(F.try_parse_json(body), F.try_parse_json(plain)), schema, ""))
 
 
 def schema_drift(site_files: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def obstruction_elements(docs: DataFrame, *extra: Column) -> DataFrame:
             .where(F.col("o").isNotNull()))
 
 
-def _obstruction_values(docs: DataFrame) -> list[Column]:
+def obstruction_values(docs: DataFrame) -> list[Column]:
     radius_type = leaf_type(docs, "obstructions", "radius")
     coord_type = leaf_type(docs, "obstructions", "center", "x")
     return [F.col("obstruction_pos"),
@@ -44,7 +44,7 @@ def obstruction_rows(docs: DataFrame) -> DataFrame:
     """One row per obstruction with document fields, cleaned text and edge count."""
     key = document_key(docs)
     return obstruction_elements(docs).select(
-        key, *cleaned_document_columns(), *_obstruction_values(docs),
+        key, *cleaned_document_columns(), *obstruction_values(docs),
         element_count(F.col("o.ring.edges")).alias("edge_count"))
 
 
@@ -86,7 +86,7 @@ def obstruction_table(docs: DataFrame, keep_edgeless: bool = False) -> DataFrame
     if not keep_edgeless:
         docs = docs.where(has_any_obstruction_edge(docs))
     return (obstruction_elements(docs)
-            .select(key, *cleaned_document_columns(), *_obstruction_values(docs),
+            .select(key, *cleaned_document_columns(), *obstruction_values(docs),
                     F.explode_outer(_edge_slots(F.col("o"))).alias("s"))
             .select(key, *DOC_NAMES, *OBSTRUCTION_COLUMNS, F.col("s.edge_pos").alias("edge_pos"),
                     F.col("s.edge_id").alias("edge_id")))

@@ -141,7 +141,7 @@ def table_rows(p: Column) -> Column:
 
 # ------------------------------------------------------------------- tables
 
-def _plane_columns(docs: DataFrame) -> list[Column]:
+def plane_columns(docs: DataFrame) -> list[Column]:
     area_type = leaf_type(docs, "buildings", "mountingPlanes", "area")
     return [nullify_sentinels(F.col("p.id")).alias("plane_id"),
             double_of(F.col("p.area"), area_type).alias("area"),
@@ -155,14 +155,14 @@ def mounting_planes(docs: DataFrame) -> DataFrame:
     key = document_key(docs)
     return plane_rows(docs).select(
         key, *cleaned_document_columns(), "is_primary_building", "total_roof_area",
-        "building_pos", "plane_pos", *_plane_columns(docs))
+        "building_pos", "plane_pos", *plane_columns(docs))
 
 
 def _planes_with_plane(docs: DataFrame) -> DataFrame:
     key = document_key(docs)
     return plane_rows(docs).select(
         key, *cleaned_document_columns(), "is_primary_building", "total_roof_area",
-        "building_pos", "plane_pos", *_plane_columns(docs), "p")
+        "building_pos", "plane_pos", *plane_columns(docs), "p")
 
 
 TABLE_SLOT_COLUMNS = ["ring_kind", "ring_pos", "edge_pos", "edge_id", "winding_direction",

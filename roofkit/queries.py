@@ -20,12 +20,16 @@ from roofkit.plans import buildings as B
 from roofkit.plans import documents as D
 from roofkit.plans import features
 from roofkit.plans import flat as FL
-from roofkit.plans import joins
+from roofkit.plans import history, joins
 from roofkit.plans import landing as L
+from roofkit.plans import loading
 from roofkit.plans import obstructions as O
+from roofkit.plans import outlines, placement
 from roofkit.plans import planes as P
+from roofkit.plans import presence
 from roofkit.plans import relational as R
 from roofkit.plans import reports as Q
+from roofkit.plans import rewrite
 from roofkit.plans import stats as S
 from roofkit.plans import surveys
 from roofkit.plans.batch import nested_site_model_run as run_nested
@@ -210,6 +214,37 @@ def relational_model(spark: SparkSession, data_dir: str) -> DataFrame:
                               _target(spark, "relational_model", data_dir))
 
 
+def relational_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load keyed tables per entity; return the elements set aside, with the rule they break."""
+    return loading.load_relational_model(_accepted(spark, data_dir, geometry=False),
+                                         _target(spark, "relational_model_load", data_dir))
+
+
+def corrected_site_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site models as JSON documents with corrected angles, also written as text, one document a line."""
+    documents = _publish(spark, rewrite.corrected_documents(_accepted(spark, data_dir)), "corrected_documents", data_dir)
+    documents.select("document").write.mode("overwrite").text(_target(spark, "corrected_json", data_dir))
+    return documents
+
+
+def obstructions_on_planes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planes that each obstruction stands on, and whether they name it."""
+    return placement.obstructions_on_planes(_accepted(spark, data_dir))
+
+
+def repair_plane_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges of the repaired outlines of edited documents; planes beyond repair go to a table of their own."""
+    planes = _publish(spark, outlines.outlines(D.accepted_documents(read_table(spark, data_dir, SITE_EDITS))),
+                      "edited_outlines", data_dir)
+    _publish(spark, outlines.beyond_repair(planes), "outlines_beyond_repair", data_dir)
+    return outlines.repaired_edges(planes)
+
+
+def monthly_survey_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surveys, sites, plane area and landing delay per month of creation."""
+    return surveys.monthly_survey_report(_accepted(spark, data_dir, geometry=False))
+
+
 def version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored document: its version and whether the gate accepts it; rejected ones go to quarantine."""
     _publish(spark, D.rejected_documents(read_table(spark, data_dir, SITE_MODELS)), "rejected_documents", data_dir)
@@ -303,6 +338,11 @@ def landing_redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
                                      lambda target: L.merge_deliveries(target, files)))
 
 
+def daily_landing_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's deliveries changed in the table of landed documents."""
+    return L.daily_log(_site_files(spark, data_dir))
+
+
 def landing_mounting_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mounting-plane table built from landed JSON files; rejected files are quarantined."""
     files = _site_files(spark, data_dir)
@@ -350,6 +390,16 @@ def flat_latest_planes(spark: SparkSession, data_dir: str) -> DataFrame:
                    lambda current: FL.merge_plane_exports(current, exports))
 
 
+def plane_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported version of each plane with the time it was valid."""
+    return history.plane_version_history(_flat(spark, data_dir, ROOF_PLANES))
+
+
+def obstruction_presence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each exported obstruction is real, by its radius and as predicted without it."""
+    return presence.predict_presence(_flat(spark, data_dir, ROOF_OBSTRUCTIONS))
+
+
 def flat_distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported ring edges with exact repeats removed, one row per edge slot."""
     return FL.distinct_edges(_flat(spark, data_dir, ROOF_EDGES))

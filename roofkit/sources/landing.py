@@ -28,19 +28,18 @@ DOCUMENT_FIELDS = ["id", "installationId", "dateCreated", "version",
 def is_single_json_object(body: Column | str) -> Column:
     """True when the text is exactly one valid JSON object, white space around it allowed.
 
-    Spark's JSON functions stop at the end of the first value and accept single
-    quotes, so the text is also read as an element of an array, which rejects a
-    second value; as a member of an object, which rejects closing brackets after
-    it; and with single quotes and raw line breaks in strings ruled out.
+    The bare words NaN, Infinity and -Infinity are valid numbers.  Spark's JSON reader
+    stops at the end of the first value, so the text is also read as an element of an
+    array, which rejects a second value, and as a member of an object, which rejects
+    closing brackets after it.
     """
     body = F.col(body) if isinstance(body, str) else body
-    as_element = F.concat(F.lit("["), body, F.lit("]"))
-    as_member = F.concat(F.lit('{"d":'), body, F.lit(',"_end":1}'))
-    strict = F.from_json(body, "map<string,string>", {"allowSingleQuotes": "false"})
-    return F.coalesce(F.json_object_keys(body).isNotNull()
-                      & (F.json_array_length(as_element) == 1)
-                      & (F.json_object_keys(as_member) == F.array(F.lit("d"), F.lit("_end")))
-                      & strict.isNotNull(), F.lit(False))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+    as_element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", options)
+    as_member = F.from_json(F.concat(F.lit('{"d":'), body, F.lit(',"_end":1}')), "map<string,string>", options)
+    return F.coalesce(F.from_json(body, "map<string,string>", options).isNotNull()
+                      & (F.size(as_element) == 1)
+                      & (F.map_keys(as_member) == F.array(F.lit("d"), F.lit("_end"))), F.lit(False))
 
 
 def latest_deliveries(site_files: DataFrame) -> DataFrame:

@@ -127,9 +127,11 @@ def test_schema_drift(spark):
 def test_only_one_valid_object_is_a_document(spark):
     # made-up bodies, most of them damaged on purpose
     from roofkit.sources.landing import is_single_json_object
-    good = ['{"a": 1}', ' {"a": {"b": [1, "]"]}}\n', "{}", '{"a": 1, "a": 2}']
+    good = ['{"a": 1}', ' {"a": {"b": [1, "]"]}}\n', "{}", '{"a": 1, "a": 2}', '{"a": NaN}',
+            '{"a": [-Infinity, Infinity], "b": "NaN,"}']
     bad = ['{"a": 1}]', '{"a": 1}] junk', "{'a': 1}", '{"a": "x\ny"}', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}',
-           '[{"a": 1}]', '{"a": ', "", "null", '{"a": 1}, "x": {"b": 2}', None]
+           '[{"a": 1}]', '{"a": ', "", "null", '{"a": 1}, "x": {"b": 2}', None, '{"a": 1,}',
+           '{"a": 1 /* one */}', '{"a": nan}']
     df = spark.createDataFrame([(b,) for b in good + bad], "body string").withColumn("ok", is_single_json_object("body"))
     got = {r.body: r.ok for r in df.collect()}
     assert [b for b in good if not got[b]] == [] and [b for b in bad if got[b]] == []
@@ -142,6 +144,17 @@ def test_a_repeated_key_does_not_hide_unknown_fields(spark):
     assert [tuple(r) for r in schema_drift(files).collect()] == [("surveyTool", 1)]
 
 
+def test_a_number_without_value_is_valid(spark):
+    from roofkit.plans import landing
+    body = ('{"id": "a", "version": "v1", "surveyTool": NaN, "siteModel": {"buildings": [{"totalRoofArea": -Infinity, '
+            '"mountingPlanes": [{"area": NaN, "pitchAngle": NaN, "azimuthAngle": 100}]}]}}')
+    files = spark.sql("SELECT 'p' AS path, timestamp'2024-01-01' AS landed_at").selectExpr("*", f"'{body}' AS body")
+    assert [tuple(r) for r in landing.schema_drift(files).collect()] == [("surveyTool", 1)]
+    assert landing.quarantine(files).count() == 0
+    row, = landing.mounting_planes(files).collect()
+    assert (row.area, row.total_roof_area, row.pitch_angle, row.azimuth_angle) == (None, None, None, 100.0)
+
+
 def test_every_file_of_a_folder_is_read(spark, tmp_path):
     from roofkit.sources.landing import read_json_dir
     (tmp_path / "_later").mkdir()

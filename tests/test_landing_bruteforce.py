@@ -128,3 +128,26 @@ def test_landing_jobs_match_bruteforce(spark, scale):
     for (p, pos), radius in radii.items():
         o = arr(obj(accepted[p].get("siteModel")).get("obstructions"))[pos]
         assert radius == number(o.get("radius"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_daily_log(spark, scale):
+    folder = data_dir(scale)
+    rows = pq.read_table(f"{folder}/site_files.parquet").to_pylist()
+    table, want = {}, []
+    for day in sorted({r["landed_at"].date() for r in rows}):
+        today = {r["path"]: r for r in sorted(rows, key=lambda r: r["landed_at"]) if r["landed_at"].date() == day}
+        counts = dict.fromkeys(("added", "replaced", "removed", "rejected"), 0)
+        for path, r in today.items():
+            doc = parse(r["body"])
+            accepted = doc is not None and doc.get("version") in ("v1", "v2", "v3")
+            counts["rejected"] += not accepted
+            counts["added"] += accepted and path not in table
+            counts["replaced"] += accepted and path in table
+            counts["removed"] += not accepted and path in table
+            table.pop(path, None)
+            if accepted:
+                buildings = arr(obj(doc.get("siteModel")).get("buildings"))
+                table[path] = sum(len(arr(obj(b).get("mountingPlanes"))) for b in buildings)
+        want.append((day, *counts.values(), len(table), sum(table.values())))
+    assert sorted(map(tuple, q.daily_landing_log(spark, folder).collect())) == want
