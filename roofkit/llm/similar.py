@@ -95,15 +95,15 @@ class Index:
         self.lists: dict[int, list[int]] = {}
         self.sizes: dict[int, int] = {}
 
-    def add(self, number: int, tokens: list[int]) -> None:
-        """Add a text; numbers must ascend."""
-        self.sizes[number] = len(tokens)
+    def add(self, number: int, tokens: list[int], size: int) -> None:
+        """Add a text of ``size`` shingles by those that other texts may share; numbers must ascend."""
+        self.sizes[number] = size
         for token in tokens:
             self.lists.setdefault(token, []).append(number)
 
-    def linked(self, tokens: list[int]) -> list[int]:
-        """Numbers of the texts whose shingles share ``PERCENT`` of the union with ``tokens``."""
-        least = -(-PERCENT * len(tokens) // 100)
+    def linked(self, tokens: list[int], n_tokens: int) -> list[int]:
+        """Numbers of the texts whose shingles share ``PERCENT`` of the union with a text of ``n_tokens``."""
+        least = -(-PERCENT * n_tokens // 100)
         lists = [found for t in tokens if (found := self.lists.get(t))]
         if len(lists) < least:
             return []
@@ -114,7 +114,7 @@ class Index:
         for number, same in groupby(merge(*short)):
             count, size = sum(1 for _ in same), self.sizes[number]
             # what the intersection must reach for this pair of sizes
-            needed = -(-PERCENT * (len(tokens) + size) // (100 + PERCENT))
+            needed = -(-PERCENT * (n_tokens + size) // (100 + PERCENT))
             if count + n_long < needed or size < needed:
                 continue
             for i, found in enumerate(long):
@@ -144,15 +144,22 @@ class Groups:
         self.above[max(a, b)] = min(a, b)
 
 
+def shared_tokens(sets: list[np.ndarray]) -> list[list[int]]:
+    """For each set those of its shingles that another one has too, by number.  The others link nothing."""
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    shared = counts > 1
+    return [places[shared[places]].tolist() for places in (np.searchsorted(values, s).astype(np.int32) for s in sets)]
+
+
 def link_groups(sets: list[np.ndarray]) -> Groups:
     """Components of the texts' links."""
-    groups, heads, tokens = Groups(len(sets)), Index(), [s.tolist() for s in sets]
+    groups, heads, tokens, sizes = Groups(len(sets)), Index(), shared_tokens(sets), list(map(len, sets))
     for i, own in enumerate(tokens):
-        found = heads.linked(own)
+        found = heads.linked(own, sizes[i])
         for head in found:
             groups.join(i, head)
         if not found:
-            heads.add(i, own)
+            heads.add(i, own, sizes[i])
     tops = [groups.top(i) for i in range(len(sets))]
     if len(set(tops)) > 1:
         # a link between two components has an end outside the largest one
@@ -160,10 +167,10 @@ def link_groups(sets: list[np.ndarray]) -> Groups:
         largest = values[counts.argmax()]
         every = Index()
         for i, own in enumerate(tokens):
-            every.add(i, own)
+            every.add(i, own, sizes[i])
         for i, own in enumerate(tokens):
             if tops[i] != largest:
-                for other in every.linked(own):
+                for other in every.linked(own, sizes[i]):
                     groups.join(i, other)
     return groups
 
