@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -65,9 +66,11 @@ _BESIDE = frozenset("site page global top bottom left right upper lower primary
 _LONG = frozenset("comment comments replies disqus cookie cookies consent popup modal".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""\s(?:hidden(?=[\s=/>]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
+# What follows a tag's name; a quote opens a value only right after the equals sign.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*+"""
 _TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>|<(?P<raw>" + _RAW + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|"
-    r"<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<svg\b" + _ATTRIBUTES + r"(?<=/)>|<(?P<raw>" + _RAW + r")\b" + _ATTRIBUTES + r">.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|"
+    r"<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<more>" + _ATTRIBUTES + r")>", re.S | re.I)
 
 
 class Weights(NamedTuple):
@@ -149,7 +152,7 @@ def _read(page: str) -> tuple[list[Piece], list[tuple[str, int]]]:
     pieces: list[Piece] = []
     elements: list[tuple[str, int]] = [("", -1)]
     marks = [""]
-    stack = [(0, "")]
+    stack, open_names = [(0, "")], Counter()
     at, linked, titled = 0, False, False
     for token in _TOKENS.finditer(page):
         if token.start() > at:
@@ -170,16 +173,19 @@ def _read(page: str) -> tuple[list[Piece], list[tuple[str, int]]]:
             continue
         if not token["close"]:
             more = token["more"]
-            marks.append(_mark(name, more, any(n in ("article", "main") for _, n in stack)))
+            marks.append(_mark(name, more, open_names["article"] + open_names["main"] > 0))
             elements.append((name, stack[-1][0]))
             if not more.endswith("/"):
                 stack.append((len(elements) - 1, name))
+                open_names[name] += 1
             pieces.append(Piece(None, name, len(elements) - 1, False))
         else:
             pieces.append(Piece(None, name, stack[-1][0], False))
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][1] == name), None)
-            if depth:
-                del stack[depth:]
+            closed = open_names[name] == 0
+            while not closed:
+                inner = stack.pop()[1]
+                open_names[inner] -= 1
+                closed = inner == name
     if at < len(page):
         pieces.append(Piece(page[at:], "", stack[-1][0], False, linked))
     if any(marks):

@@ -316,3 +316,21 @@ def test_pipeline_keeps_columns(spark, tmp_path, docs):
         assert after.columns == now.columns, name
         now = after
     assert corpus_pipeline.run(spark, str(tmp_path)).where("n_tokens > 0").count() > 0
+
+
+@pytest.mark.parametrize("tag", ["<a href=/x title=it's>", '<a href=/x" title=y>', "<a title=\"a > b\" data-x='<p>'>", '<a = ">', "<a x='y\">"])
+def test_no_markup_stays_in_the_text(tag):
+    words = "plain words of an article that go on for a while " * 3
+    page = f"<html><body><article><p>{words}{tag}link</a> {words}</p></article></body></html>"
+    assert html.main_text(page) == f"{words}link {words}".strip()
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    from time import process_time
+
+    def seconds(depth):
+        page, start = "<div>" * depth + "some words " * 50 + "</section>" * depth + "</div>" * depth, process_time()
+        assert html.main_text(page).startswith("some words")
+        return process_time() - start
+    seconds(1000)
+    assert seconds(40_000) < 30 * max(seconds(4_000), 0.01)
