@@ -44,20 +44,21 @@ def merge_plane_exports(current: DataFrame | None, exports: DataFrame) -> DataFr
     return latest_planes(rows)
 
 
-def distinct_edges(roof_edges: DataFrame) -> DataFrame:
-    """One row per edge slot (plane_key, ring_kind, ring_pos, edge_pos).
+def distinct_edges(roof_edges: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per edge slot (plane_key, ring_kind, ring_pos, edge_pos), with ``columns`` or all.
 
-    Rows sharing a slot are identical copies, so whole rows are compared, by a
-    hash aggregate.  The shuffle is by plane, which joins and counts per plane
-    use again.
+    Rows sharing a slot are identical copies, so rows are compared by a hash aggregate
+    over what is asked for; other columns are neither read nor shuffled.  The shuffle is
+    by plane, which joins and counts per plane use again.
     """
-    return roof_edges.repartition("plane_key").distinct()
+    rows = roof_edges if columns is None else roof_edges.select(*EDGE_SLOT, *columns)
+    return rows.repartition("plane_key").distinct()
 
 
 def orphan_edges(edges: DataFrame, roof_planes: DataFrame) -> DataFrame:
     """Planes of the edge table that are missing from the plane table."""
     planes = roof_planes.select("plane_key").distinct()
-    return (distinct_edges(edges).join(planes, "plane_key", "left_anti")
+    return (distinct_edges(edges, ["site_id"]).join(planes, "plane_key", "left_anti")
             .groupBy("plane_key").agg(F.min("site_id").alias("site_id"),
                                       F.count(F.lit(1)).alias("edges")))
 
@@ -65,7 +66,7 @@ def orphan_edges(edges: DataFrame, roof_planes: DataFrame) -> DataFrame:
 def plane_ring_edges(roof_planes: DataFrame, roof_edges: DataFrame) -> DataFrame:
     """Current planes left-joined to their distinct exterior and interior edges."""
     planes = latest_planes(roof_planes).select("plane_key", "site_id", "plane_id")
-    rings = (distinct_edges(roof_edges).where(F.col("ring_kind").isin(*RING_KINDS))
+    rings = (distinct_edges(roof_edges, ["edge_id", "winding_direction"]).where(F.col("ring_kind").isin(*RING_KINDS))
              .select("plane_key", "ring_kind", "ring_pos", "edge_pos", "edge_id",
                      "winding_direction"))
     return planes.join(rings, "plane_key", "left").select(
@@ -84,7 +85,7 @@ def mounting_plane_table(roof_planes: DataFrame, roof_edges: DataFrame) -> DataF
         "plane_key", "site_id", "plane_id",
         nullify_sentinels("roof_material_type").alias("roof_material_type"), "area",
         "total_roof_area")
-    edges = distinct_edges(roof_edges)
+    edges = distinct_edges(roof_edges, ["edge_id", "penetration_id", "obstruction_id"])
     rings = edges.where(F.col("ring_kind").isin(*RING_KINDS)).select(
         "plane_key", "ring_kind", "ring_pos", "edge_pos", "edge_id")
     pens = edges.where(F.col("ring_kind") == "penetration").select(
@@ -103,7 +104,7 @@ KINDS = ("exterior", "interior", "penetration")
 
 def edge_counts(roof_edges: DataFrame) -> DataFrame:
     """Distinct edge slots per plane_key and ring kind, one row per plane_key."""
-    return distinct_edges(roof_edges).groupBy("plane_key").agg(
+    return distinct_edges(roof_edges, []).groupBy("plane_key").agg(
         *[F.count(F.when(F.col("ring_kind") == k, F.lit(1))).alias(f"{k}_edges") for k in KINDS])
 
 

@@ -23,7 +23,8 @@ ALL = [getattr(q, n) for n in dir(q) if not n.startswith("_") and callable(getat
                      "landing_quarantine", "mounting_plane_path_export", "json_dir_scan",
                      "mounting_plane_table", "building_polygon_edges", "obstruction_table",
                      "landing_mounting_planes", "landing_obstruction_table",
-                     "landing_building_edges", "landing_redelivery_merge", "flat_latest_planes")]
+                     "landing_building_edges", "landing_redelivery_merge", "flat_latest_planes",
+                     "relational_model_load", "corrected_site_documents", "repair_plane_outlines")]
 
 
 def plan_of(df) -> str:
@@ -67,3 +68,15 @@ def test_surveys_are_read_once(spark):
     df.collect()
     final = plan_of(df).split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("job,columns", [
+    (q.flat_material_stats, {"plane_key", "ring_kind", "ring_pos", "edge_pos"}),
+    (q.flat_plane_edge_counts, {"plane_key", "ring_kind", "ring_pos", "edge_pos"}),
+    (q.flat_plane_ring_edges, {"plane_key", "ring_kind", "ring_pos", "edge_pos", "edge_id", "winding_direction"}),
+    (q.flat_mounting_plane_table, {"plane_key", "ring_kind", "ring_pos", "edge_pos", "edge_id", "penetration_id",
+                                         "obstruction_id"})])
+def test_only_needed_edge_columns_are_read(spark, job, columns):
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan_of(job(spark, data_dir("sf0.01"))))
+    edges = [set(re.findall(r"(\w+)#", scan)) for scan in scans if "ring_kind" in scan]
+    assert edges and all(own == columns for own in edges)
