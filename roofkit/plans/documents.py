@@ -84,22 +84,30 @@ def landed_documents(site_files: DataFrame) -> DataFrame:
     return parse_bodies(latest_deliveries(site_files))
 
 
-def accepted_landed_documents(site_files: DataFrame) -> DataFrame:
-    """Landed paths whose latest body is one JSON object with a supported version."""
-    docs = landed_documents(site_files)
-    return docs.where(F.col("parsed") & is_supported_version("version"))
+def accepted_of(landed: DataFrame) -> DataFrame:
+    """Those of :func:`landed_documents` that are one JSON object with a supported version."""
+    return landed.where(F.col("parsed") & is_supported_version("version"))
 
 
-def landed_rejections(site_files: DataFrame) -> DataFrame:
-    """Rejected landed paths with a reason: ``malformed`` or ``unsupported_version``."""
-    docs = landed_documents(site_files)
+def rejections_of(landed: DataFrame) -> DataFrame:
+    """The others, with a reason: ``malformed`` or ``unsupported_version``."""
     reason = (F.when(~F.col("parsed"), F.lit("malformed"))
               .when(~is_supported_version("version"), F.lit("unsupported_version")))
-    return (docs.select("path", "landed_at", reason.alias("reason"),
-                        F.when(F.col("parsed"), F.col("version")).alias("version"))
+    return (landed.select("path", "landed_at", reason.alias("reason"),
+                          F.when(F.col("parsed"), F.col("version")).alias("version"))
             .where(F.col("reason").isNotNull()))
 
 
+def accepted_landed_documents(site_files: DataFrame) -> DataFrame:
+    """Landed paths whose latest body is one JSON object with a supported version."""
+    return accepted_of(landed_documents(site_files))
+
+
+def landed_rejections(site_files: DataFrame) -> DataFrame:
+    """Rejected landed paths with a reason."""
+    return rejections_of(landed_documents(site_files))
+
+
 # Reference SQL (DuckDB) used by the tests: accepted, distinct stored documents
 # and their buildings and planes, as common table expressions.
 ACCEPTED_DOCUMENTS_SQL = """

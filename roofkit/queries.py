@@ -9,7 +9,10 @@ output folder is given.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -321,14 +324,24 @@ def landing_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.json_scan(_site_files(spark, data_dir))
 
 
+@contextmanager
+def _parsed_files(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The latest landed documents, parsed once for all tables that are written in the block."""
+    docs = D.landed_documents(_site_files(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield docs
+    finally:
+        docs.unpersist()
+
+
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected files with their reason, written to the quarantine table.
 
     Accepted files go on to the landed document table.
     """
-    files = _site_files(spark, data_dir)
-    _publish(spark, D.accepted_landed_documents(files), "landing_documents", data_dir)
-    return _publish(spark, L.quarantine(files), "landing_quarantine", data_dir)
+    with _parsed_files(spark, data_dir) as docs:
+        _publish(spark, D.accepted_of(docs), "landing_documents", data_dir)
+        return _publish(spark, D.rejections_of(docs), "landing_quarantine", data_dir)
 
 
 def landing_redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,9 +358,9 @@ def daily_landing_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_mounting_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mounting-plane table built from landed JSON files; rejected files are quarantined."""
-    files = _site_files(spark, data_dir)
-    _publish(spark, L.quarantine(files), "landing_quarantine", data_dir)
-    return _publish(spark, L.mounting_planes(files), "landing_mounting_planes", data_dir)
+    with _parsed_files(spark, data_dir) as docs:
+        _publish(spark, D.rejections_of(docs), "landing_quarantine", data_dir)
+        return _publish(spark, L.mounting_planes_from_documents(D.accepted_of(docs)), "landing_mounting_planes", data_dir)
 
 
 def landing_obstruction_table(spark: SparkSession, data_dir: str) -> DataFrame:
