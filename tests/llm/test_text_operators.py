@@ -240,6 +240,19 @@ def test_fingerprints(docs, no_docs):
     assert merkle.compare_with_next(no_docs).count() == 0
 
 
+def test_edited_texts_and_likeness_equal_plain_version(spark):
+    texts = {i: t or "" for i, t, *_ in ROWS if i is not None}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in merkle.compare_with_next(rows).collect()}
+    ids, like = sorted(texts, reverse=True), lambda a, b: merkle.likeness(*(merkle.merkle_tree(t.encode()) for t in (a, b)))
+    for i, following in zip(ids, ids[1:] + ids[:1]):
+        text, other, n = texts[i], texts[following], len(texts[i]) // 3
+        edited = text[:len(text) - n] + other[:n]
+        assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert got[i].near_edited == pytest.approx(like(text, edited)) and got[i].near_next == pytest.approx(like(text, other))
+        assert (got[i].fingerprint == got[i].edited_fingerprint) == (text == edited)
+
+
 def test_an_edit_is_found_where_it_is():
     a = b"First line here.\nSecond one.\n\nThird part. It goes on.\nEnd."
     tree, changed = merkle.merkle_tree(a), merkle.merkle_tree(a.replace(b"goes", b"went"))
