@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roofkit.functions.clean import clamp, nullify_empty_arrays, nullify_sentinels, to_double
 from roofkit.operators.dedupe import keep_one_per_key
-from roofkit.operators.describe import approx_quartiles, grouped_describe, weighted_rank_quartiles
+from roofkit.operators.describe import approx_quartiles, grouped_describe, value_range, weighted_rank_quartiles
 from roofkit.operators.nested import (explode_with_position, flatten_array_column, flatten_struct,
                                       normalize_records, prefix_columns, prune_schema)
 
@@ -65,6 +66,38 @@ def test_describe_single_value_has_null_std(spark):
     assert r["x_count"] == 1 and r["x_std"] is None and r["x_p25"] == 5.0
 
 
+def test_dominant_group_with_free_values_is_exact(spark):
+    """Quartiles that share a range with many other values, in groups of very different size."""
+    rnd = random.Random(11)
+    groups = {"hot": [rnd.uniform(150.0, 150.02) for _ in range(4000)] + [rnd.uniform(-900, 900) for _ in range(3000)],
+              "below zero": [-rnd.random() for _ in range(501)], None: [rnd.gauss(0, 1e-5) for _ in range(300)],
+              "same": [0.1] * 7, "two": [3.0, 4.0]}
+    rows = [(g, x, rnd.randint(1, 3)) for g, xs in groups.items() for x in xs]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "g string, x double, w int")
+    got = {r["g"]: r for r in grouped_describe(df, ["g"], ["x"], weight="w").collect()}
+    assert set(got) == set(groups)
+    for g, r in got.items():
+        values = np.repeat([x for k, x, _ in rows if k == g], [w for k, _, w in rows if k == g])
+        assert r["x_count"] == len(values)
+        assert [r["x_min"], r["x_max"]] == [values.min(), values.max()]
+        assert [r["x_p25"], r["x_p50"], r["x_p75"]] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), rel=1e-12)
+        assert r["x_mean"] == pytest.approx(values.mean())
+        assert r["x_std"] == pytest.approx(0.0 if g == "same" else values.std(ddof=1), rel=1e-9, abs=0)
+
+
+def test_value_ranges_ascend_and_are_few(spark):
+    rnd = random.Random(5)
+    xs = [0.0, 5e-324, -5e-324, 1.7e308, -1.7e308, 1.0, 2.0, -2.0, float("inf"), float("-inf")]
+    xs += [s * 2.0 ** k * (1 + d) for k in range(-8, 9) for s in (1, -1) for d in (0, 1e-16, 2.3e-16, -1.2e-16)]
+    xs += [rnd.uniform(256, 512) for _ in range(30000)]
+    rows = spark.createDataFrame([(x,) for x in xs], "x double").select("x", value_range(F.col("x")).alias("r"))
+    got = sorted(tuple(r) for r in rows.collect())
+    assert all(r <= x for x, r in got)
+    assert [r for _, r in got] == sorted(r for _, r in got)
+    assert len({r for x, r in got if 256 <= x < 512}) <= 4096
+
+
 @pytest.mark.parametrize("fn", ["sketch", "rank"])
 def test_quartiles_within_rank_tolerance(spark, fn):
     rnd = random.Random(3)
