@@ -1,9 +1,10 @@
 """Removal of byte strings that an earlier document, or the same one, has already.
 
-Each byte in a string of 100 bytes that starts earlier too is removed.  Suffixes
-are put in order by their first 100 bytes; of those alike in these, all but the
-one that starts first are repeats.  How much longer a repeat is does not matter,
-so no lengths are computed.
+Each byte in a string of 100 bytes that starts earlier too is removed.  The longest
+previous factor of a place is the longest string there that also starts earlier.
+In suffix order its earlier match is the nearest suffix before or after that starts
+at a smaller position.  Places whose factor reaches 100 bytes are repeats, and the
+first copy, having no earlier match, stays.  Lengths are followed up to 100 bytes.
 
 One suffix array of all texts would be far larger than the texts.  Only strings
 around repeated anchors (see ``passages``) can repeat, and equal strings have
@@ -37,6 +38,7 @@ from roofkit.llm.texts import unpacked
 WINDOW = 100
 ANCHOR = 24
 BYTES_AT_ONCE = 1_000_000
+COMPARED_AT_ONCE = 500_000
 FREQUENT = 10_000
 _TO_48 = np.uint64(16)
 _UNITS = np.random.default_rng(1).integers(0, 2 ** 64, 256, np.uint64)
@@ -142,40 +144,77 @@ def _ranks(high: np.ndarray, low: np.ndarray | None = None) -> np.ndarray:
     return ranks
 
 
-def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
-    """Place of each suffix in suffix order, by its first ``depth`` bytes; the end counts as zero bytes.
+def suffix_ranks(text: np.ndarray, depth: int) -> list[tuple[int, np.ndarray]]:
+    """Place of each suffix in suffix order by its first 8 bytes, 16, and so on to ``depth``.
 
-    Ranks by 8 bytes give those by 16, and so on; the last step overlaps.
+    The end counts as zero bytes.  Ranks by 8 bytes give those by 16; the last step overlaps.
     """
-    padded = np.concatenate([text, np.zeros(depth + 8, np.uint8)])
+    padded = np.concatenate([text, np.zeros(2 * depth + 8, np.uint8)])
     first = np.lib.stride_tricks.sliding_window_view(padded, 8)
     ranks = _ranks(np.ascontiguousarray(first).view(">u8").ravel().astype(np.uint64))
-    known = 8
+    known, levels = 8, [(8, ranks.astype(np.uint32))]
     while known < depth:
         step = min(known, depth - known)
         ranks = _ranks(ranks[:-step], ranks[step:])
         known += step
-    return ranks[:len(text)]
+        levels.append((known, ranks.astype(np.uint32)))
+    return levels
 
 
-def repeats_earlier(text: np.ndarray, group: np.ndarray, starts: np.ndarray, doc: np.ndarray, place: np.ndarray,
-                    depth: int = WINDOW) -> np.ndarray:
-    """Whether the longest previous factor of each start, within its group, has ``depth`` bytes.
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """Index of the nearest smaller value before each one, or -1.
 
-    Suffixes alike in ``depth`` bytes lie together in suffix order and there by
-    position.  So the nearest smaller position before a suffix that is not the
-    first of its kind is one of its kind, and all after it are larger or share
-    less.
+    What lies between a value and its candidate is not smaller, so a candidate
+    that is not smaller either hands on its own.
     """
-    ranks = suffix_ranks(text, depth)[starts]
-    order = np.lexsort((place, doc, ranks, group))
-    kind = np.zeros(len(order), bool)
-    kind[1:] = (np.diff(ranks[order]) == 0) & (np.diff(group[order]) == 0)
-    head = np.maximum.accumulate(np.where(kind, 0, np.arange(len(order))))
-    earlier = (doc[order] != doc[order[head]]) | (place[order] != place[order[head]])
-    found = np.zeros(len(order), bool)
-    found[order] = kind & earlier
-    return found
+    near = np.arange(-1, len(values) - 1)
+    open_ = np.arange(len(values))
+    while len(open_):
+        candidate = near[open_]
+        open_ = open_[(candidate >= 0) & (values[candidate] >= values[open_])]
+        near[open_] = near[near[open_]]
+    return near
+
+
+def _common_length(text: np.ndarray, levels: list[tuple[int, np.ndarray]], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Length of the common beginning of the suffixes at ``a`` and ``b``, up to the deepest level."""
+    depth, ranks = levels[-1]
+    length = np.where(ranks[a] == ranks[b], depth, 0)
+    rest = np.flatnonzero(length == 0)
+    a, b, n = a[rest], b[rest], np.zeros(len(rest), np.int64)
+    for size, ranks in levels[-2::-1]:
+        n += size * (ranks[a + n] == ranks[b + n])
+    same = np.ones(len(rest), bool)
+    for _ in range(7):
+        same &= text[np.minimum(a + n, len(text) - 1)] == text[np.minimum(b + n, len(text) - 1)]
+        n += same
+    length[rest] = n
+    return length
+
+
+def previous_factors(text: np.ndarray, group: np.ndarray, starts: np.ndarray, doc: np.ndarray, place: np.ndarray,
+                     depth: int = WINDOW) -> np.ndarray:
+    """Length, up to ``depth``, of the longest previous factor of each start within its group.
+
+    ``starts`` are offsets in ``text`` with ``depth`` bytes to follow; ``doc`` and ``place`` tell which is earlier.
+    """
+    by_position = np.lexsort((place, doc))
+    position = np.empty(len(starts), np.int64)
+    position[by_position] = np.cumsum((np.diff(doc[by_position], prepend=-1) != 0)
+                                      | (np.diff(place[by_position], prepend=-1) != 0))
+    levels = suffix_ranks(text, depth)
+    order = np.lexsort((position, levels[-1][1][starts], group))
+    position, group, at = position[order], group[order], starts[order]
+    before = previous_smaller(position)
+    after = len(order) - 1 - previous_smaller(position[::-1])[::-1]
+    longest = np.zeros(len(order), np.int64)
+    for match in (before, after):
+        found = np.flatnonzero((match >= 0) & (match < len(order)))
+        found = found[group[match[found]] == group[found]]
+        longest[found] = np.maximum(longest[found], _common_length(text, levels, at[found], at[match[found]]))
+    lengths = np.empty(len(order), np.int64)
+    lengths[order] = longest
+    return lengths
 
 
 def _compared(groups: list[list[tuple]]) -> Iterator[tuple]:
@@ -187,14 +226,14 @@ def _compared(groups: list[list[tuple]]) -> Iterator[tuple]:
     of = np.repeat(np.arange(len(rows)), counts)
     within = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
     group, doc, start = (np.array([r[i] for r in rows], np.int64) for i in (0, 1, 3))
-    found = repeats_earlier(text, group[of], begin[of] + within, doc[of], start[of] + within)
+    found = previous_factors(text, group[of], begin[of] + within, doc[of], start[of] + within) >= WINDOW
     for i in np.unique(of[found]):
         first = int(np.searchsorted(of, i))
         for a, n in zip(*runs(found[first:first + counts[i]])):
             yield rows[i][1], rows[i][2], rows[i][3] + int(a), int(n)
 
 
-def _previous_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows that repeat an earlier one, from surroundings sorted by anchor, text and position."""
     groups: list[list[tuple]] = []
     held, anchor, last, first = 0, None, None, None
@@ -205,7 +244,7 @@ def _previous_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 out.append((doc, part, start, n))
                 continue
             if key != anchor:
-                if held > BYTES_AT_ONCE:
+                if held > COMPARED_AT_ONCE:
                     out.extend(_compared([g for g in groups if len(g) > 1]))
                     groups, held = [], 0
                 elif groups and len(groups[-1]) == 1:
@@ -267,6 +306,6 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
               .select("doc", "part", "text", "places", "frequent", "copied").mapInArrow(
                   _surroundings, "doc long, part long, start int, n int, anchor long, around binary"))
     found = (around.repartition("anchor").sortWithinPartitions("anchor", "around", "doc", "start")
-             .mapInArrow(_previous_factors, "doc long, part long, start int, n int"))
+             .mapInArrow(_repeats, "doc long, part long, start int, n int"))
     return (with_texts(texts, removed_windows(found, copies), "left")
             .select("doc_id", _without("text", "runs").alias("r")).select("doc_id", "r.*"))

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -85,6 +86,24 @@ def test_repeated_strings(docs, no_docs, frequent):
     assert suffix_arrays.drop_repeated_strings(no_docs).count() == 0
 
 
+def test_lengths_of_previous_factors():
+    """Every length against a search by hand, in groups of made-up texts with many repeats and odd bytes."""
+    rnd = random.Random(8)
+    depth = 20
+    texts = [bytes(rnd.choice(b"ab\0") for _ in range(rnd.randint(depth, 60))) for _ in range(12)]
+    texts += [texts[2], b"a" * 50, texts[5][:30] + b"b" * 40, texts[2]]
+    docs = [rnd.randint(-3, 9) for _ in texts]
+    entries = [(t % 2, d, i, text, i + sum(map(len, texts[:t])))
+               for t, (d, text) in enumerate(zip(docs, texts)) for i in range(len(text) - depth + 1)]
+    common = lambda a, b: next((k for k in range(depth) if a[k] != b[k]), depth)
+    want = [max((common(text[i:], t[k:]) for h, e, k, t, _ in entries if h == g and (e, k) < (d, i)), default=0)
+            for g, d, i, text, _ in entries]
+    group, doc, place, start = (np.array([e[c] for e in entries]) for c in (0, 1, 2, 4))
+    got = suffix_arrays.previous_factors(np.frombuffer(b"".join(texts), np.uint8), group, start, doc, place, depth)
+    assert got.tolist() == want
+    assert max(want) == depth and len(set(want)) > 5
+
+
 def test_a_common_phrase_does_not_gather_its_surroundings(spark, monkeypatch):
     # invented texts around one phrase
     rnd = random.Random(6)
