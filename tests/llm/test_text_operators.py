@@ -86,6 +86,14 @@ def test_repeated_strings(docs, no_docs, frequent):
     assert suffix_arrays.drop_repeated_strings(no_docs).count() == 0
 
 
+def test_windows_that_share_one_hash_are_told_apart():
+    start, same = np.arange(2), np.array([7, 7], np.uint64)
+    rows = [(1, 10, start, same, np.array([1, 2], np.uint64)), (2, 20, start, same, np.array([3, 2], np.uint64))]
+    got = [r for batch in word_windows._settled(rows) for r in batch.to_pylist()]
+    assert sorted((r["doc"], r["start"], r["settled"]) for r in got) == [
+        (1, 0, False), (1, 1, False), (2, 0, False), (2, 1, True)]
+
+
 def test_lengths_of_previous_factors():
     """Every length against a search by hand, in groups of made-up texts with many repeats and odd bytes."""
     rnd = random.Random(8)
