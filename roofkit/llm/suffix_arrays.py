@@ -192,18 +192,14 @@ def _common_length(text: np.ndarray, levels: list[tuple[int, np.ndarray]], a: np
     return length
 
 
-def previous_factors(text: np.ndarray, group: np.ndarray, starts: np.ndarray, doc: np.ndarray, place: np.ndarray,
+def previous_factors(text: np.ndarray, group: np.ndarray, starts: np.ndarray, position: np.ndarray,
                      depth: int = WINDOW) -> np.ndarray:
     """Length, up to ``depth``, of the longest previous factor of each start within its group.
 
-    ``starts`` are offsets in ``text`` with ``depth`` bytes to follow; ``doc`` and ``place`` tell which is earlier.
+    ``starts`` are offsets in ``text`` with ``depth`` bytes to follow; a smaller ``position`` is earlier.
     """
-    by_position = np.lexsort((place, doc))
-    position = np.empty(len(starts), np.int64)
-    position[by_position] = np.cumsum((np.diff(doc[by_position], prepend=-1) != 0)
-                                      | (np.diff(place[by_position], prepend=-1) != 0))
     levels = suffix_ranks(text, depth)
-    order = np.lexsort((position, levels[-1][1][starts], group))
+    order = np.lexsort((position, (group << 32) | levels[-1][1][starts].astype(np.int64)))
     position, group, at = position[order], group[order], starts[order]
     before = previous_smaller(position)
     after = len(order) - 1 - previous_smaller(position[::-1])[::-1]
@@ -226,7 +222,8 @@ def _compared(groups: list[list[tuple]]) -> Iterator[tuple]:
     of = np.repeat(np.arange(len(rows)), counts)
     within = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
     group, doc, start = (np.array([r[i] for r in rows], np.int64) for i in (0, 1, 3))
-    found = previous_factors(text, group[of], begin[of] + within, doc[of], start[of] + within) >= WINDOW
+    position = (np.unique(doc, return_inverse=True)[1].astype(np.int64) << 32) + start
+    found = previous_factors(text, group[of], begin[of] + within, position[of] + within) >= WINDOW
     for i in np.unique(of[found]):
         first = int(np.searchsorted(of, i))
         for a, n in zip(*runs(found[first:first + counts[i]])):

@@ -107,7 +107,8 @@ def test_lengths_of_previous_factors():
     want = [max((common(text[i:], t[k:]) for h, e, k, t, _ in entries if h == g and (e, k) < (d, i)), default=0)
             for g, d, i, text, _ in entries]
     group, doc, place, start = (np.array([e[c] for e in entries]) for c in (0, 1, 2, 4))
-    got = suffix_arrays.previous_factors(np.frombuffer(b"".join(texts), np.uint8), group, start, doc, place, depth)
+    position = doc * 1000 + place
+    got = suffix_arrays.previous_factors(np.frombuffer(b"".join(texts), np.uint8), group, start, position, depth)
     assert got.tolist() == want
     assert max(want) == depth and len(set(want)) > 5
 
