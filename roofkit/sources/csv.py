@@ -4,6 +4,10 @@ Tables are written with a header into a folder, replacing earlier output,
 with null as an empty field.  Options keep text exact: quotes are escaped by
 doubling, leading and trailing spaces are kept, and timestamps carry
 microseconds and their offset so that they read back equal.
+
+Text may hold line breaks, so a reader cannot start in the middle of a file:
+each file is read whole by one task.  Files therefore hold a limited number of
+rows, however many rows a writing task has.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+ROWS_PER_FILE = 50_000
 
 _OPTIONS = {
     "header": "true",
@@ -40,7 +45,7 @@ def _flat(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header, replacing what the folder held."""
-    _flat(df).write.mode("overwrite").options(**_OPTIONS).csv(path)
+    _flat(df).write.mode("overwrite").options(**_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
