@@ -170,3 +170,38 @@ def test_every_file_of_a_folder_is_read(spark, tmp_path):
 
     assert str(rows(scan)) == str(rows(landed))
     assert scan.count() == len(bodies)
+
+
+def test_hidden_folders_at_any_depth_are_read_once(spark, tmp_path):
+    from roofkit.sources.landing import read_json_dir
+    names = ["a", "_b", ".c/d", "e/_f/g/h", "_i/.j/k", "l=1/_m=2/n", "_o=3", "p._COPYING_"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("{}")
+    read = [r["path"].split(f"{tmp_path}/")[-1] for r in read_json_dir(spark, str(tmp_path)).collect()]
+    assert sorted(read) == sorted(names)
+
+
+def test_listing_a_folder_takes_no_call_per_file(spark, tmp_path, monkeypatch):
+    from roofkit.sources.landing import read_json_dir
+    client = spark.sparkContext._gateway._gateway_client
+    send, calls = client.send_command, []
+
+    def counted(command, *args, **kwargs):
+        if not command.startswith("m\n"):  # not the release of objects, which comes at any time
+            calls.append(command)
+        return send(command, *args, **kwargs)
+
+    monkeypatch.setattr(client, "send_command", counted)
+
+    def calls_for(n):
+        folder = tmp_path / str(n)
+        folder.mkdir()
+        for i in range(n):
+            (folder / f"{i}.json").write_text("{}")
+        calls.clear()
+        read_json_dir(spark, str(folder))
+        return len(calls)
+
+    calls_for(1)
+    assert calls_for(200) <= calls_for(2) + 20
